@@ -1,9 +1,11 @@
-"""Comparing Spark results with DuckDB's over the same Parquet files."""
+"""Independent ways to compute what the jobs should return: DuckDB and NumPy."""
 
+from collections.abc import Callable
 from pathlib import Path
 
 import duckdb
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
@@ -55,3 +57,21 @@ def rows_of(df: DataFrame, *columns: str) -> list[tuple]:
     """The rows as tuples, sorted with nulls first."""
     rows = [tuple(row) for row in (df.select(*columns) if columns else df).collect()]
     return sorted(rows, key=lambda row: [(value is not None, value) for value in row])
+
+
+def least_squares(
+    train: pd.DataFrame, inputs: list[str], label: str
+) -> Callable[[pd.DataFrame], np.ndarray]:
+    """The prediction function of a least-squares fit with an intercept; nulls count as 0."""
+    numbers = train[inputs].fillna(0).astype(float)
+    centre, scale = numbers.mean(), numbers.std().replace(0, 1)
+
+    def design(rows: pd.DataFrame) -> np.ndarray:
+        return ((rows[inputs].fillna(0) - centre) / scale).assign(constant=1.0).to_numpy()
+
+    weights, *_ = np.linalg.lstsq(design(train), train[label])
+    return lambda rows: design(rows) @ weights
+
+
+def root_mean_square(errors) -> float:
+    return float(np.sqrt(np.mean(np.square(errors))))

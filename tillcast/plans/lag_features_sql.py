@@ -54,19 +54,15 @@ SELECT c.id, {_MODEL_INPUTS}
 FROM requests c {lag_joins("cells")}
 """
 
-_PRICE_LAGS = ", ".join(
-    f"l{lag}.{key}_avg_item_price AS {key}_avg_item_price_lag_{lag}"
+_PRICE_LAG_FIGURES = "UNION ALL".join(
+    f"""
+SELECT '{price}_lag_{lag}' AS column_name, count(l{lag}.{price}) AS value_count,
+       count(*) - value_count AS null_count, median(l{lag}.{price}) AS fill_value
+FROM cells c {lag_joins("cells", [lag])}
+WHERE c.date_block_num BETWEEN 13 AND 33
+"""
     for lag in (1, 2, 3, 6)
-    for key in _KEYS
+    for price in (f"{key}_avg_item_price" for key in _KEYS)
 )
 
-APPROX_LAG_FILL_MEDIANS = f"""
-WITH cells AS ({_ENCODED_CELLS}),
-lags AS (
-    SELECT {_PRICE_LAGS} FROM cells c {lag_joins("cells")}
-    WHERE c.date_block_num BETWEEN 13 AND 33)
-SELECT column_name, count(price) AS value_count, count(*) - count(price) AS null_count,
-       median(price) AS fill_value
-FROM lags UNPIVOT INCLUDE NULLS (price FOR column_name IN (COLUMNS(*)))
-GROUP BY ALL
-"""
+APPROX_LAG_FILL_MEDIANS = f"WITH cells AS ({_ENCODED_CELLS}) {_PRICE_LAG_FIGURES}"

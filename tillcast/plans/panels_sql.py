@@ -1,5 +1,7 @@
 """The results of ``panels`` in plain DuckDB SQL, which the tests compare them with."""
 
+from collections.abc import Sequence
+
 
 def active_cells(sales: str) -> str:
     """Every cell of the active grid of the table ``sales``, with its units and mean price."""
@@ -13,13 +15,13 @@ def active_cells(sales: str) -> str:
     GROUP BY ALL"""
 
 
-def lag_joins(cells: str) -> str:
-    """Joins from the row ``c`` to the same pair's ``cells`` 1, 2, 3 and 6 months earlier."""
+def lag_joins(cells: str, lags: Sequence[int] = (1, 2, 3, 6)) -> str:
+    """Joins from the row ``c`` to the same pair's ``cells`` in earlier months."""
     return "".join(
         f"""
     LEFT JOIN {cells} l{lag} ON l{lag}.date_block_num = c.date_block_num - {lag}
          AND l{lag}.shop_id = c.shop_id AND l{lag}.item_id = c.item_id"""
-        for lag in (1, 2, 3, 6)
+        for lag in lags
     )
 
 
