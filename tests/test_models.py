@@ -7,9 +7,10 @@ import pytest
 
 from tests.comparing import least_squares, rows_of
 from tillcast.models.early_stopping import best_round, fit_with_early_stopping
+from tillcast.models.fitted import with_features
 from tillcast.models.presets import BoostedTrees, ExtraTrees, LeastSquares, RandomForest, preset
 from tillcast.models.registry import ModelStore, RunLog
-from tillcast.models.training import Errors, fit_model, predict, split_errors
+from tillcast.models.training import Errors, fit_model, split_errors
 from tillcast.models.tuning import TreeNode, pruned_errors, read_trees, search_grid
 from tillcast.sources.scratch import materialize
 from tillcast.sources.tables import report_table
@@ -42,12 +43,12 @@ def test_models_learn_from_the_training_split_only(rows, settings):
     assert split_errors(model, rows).validation_rmse < 1.1
     poisoned = rows.selectExpr("* EXCEPT (label)", "if(split = 'train', label, 1e6) AS label")
     again = fit_model(settings, poisoned, INPUTS)
-    first, second = (rows_of(predict(fitted, rows), "id", "prediction") for fitted in (model, again))
+    first, second = (rows_of(fitted.predict(rows), "id", "prediction") for fitted in (model, again))
     assert np.allclose(first, second)
 
 
 def test_randomised_trees_differ_and_are_bounded_in_size(rows):
-    forest = fit_model(ExtraTrees(trees=4, max_leaves=20), rows, INPUTS).stages[-1]
+    forest = fit_model(ExtraTrees(trees=4, max_leaves=20), rows, INPUTS).ensemble
     assert len({tree.toDebugString.split("\n", 1)[1] for tree in forest.trees}) == 4
     assert all(tree.numNodes < 2 * 20 for tree in forest.trees)
 
@@ -63,7 +64,7 @@ def test_a_boosting_round_removes_the_learning_rates_share_of_the_residual(spark
 def test_least_squares_is_exact_with_large_ids_and_collinear_inputs(rows):
     table = rows.selectExpr("*", f"id + {2**50} AS item", "2 * slope - step AS twin", "1 AS fixed")
     model = fit_model(LeastSquares(), table, [*INPUTS, "item", "twin", "fixed"])
-    scored = predict(model, table).toArrow().to_pandas()
+    scored = model.predict(table).toArrow().to_pandas()
     exact = least_squares(scored[scored.split == "train"], ["step", "slope", "noise", "id"], "label")
     assert scored.prediction.to_numpy() == pytest.approx(exact(scored), abs=1e-6)
 
@@ -111,9 +112,9 @@ def test_gamma_is_a_drop_in_summed_squared_error(spark):
     records = [("train", a, b, 10.0 * a + b) for a in (0, 1) for b in (0, 1)]
     table = report_table(spark, records, "split string, a int, b int, label double")
     settings = BoostedTrees(rounds=2, max_depth=1, min_child_weight=1, subsample=1, colsample=1)
-    assembler, booster = fit_model(settings, table, ["a", "b"]).stages
+    booster = fit_model(settings, table, ["a", "b"]).ensemble
     assert [tree.error_drop for tree in read_trees(booster)] == pytest.approx([100, 1])
-    errors = pruned_errors(booster, assembler.transform(table), [0.9, 1.1, 101])
+    errors = pruned_errors(booster, with_features(table, ["a", "b"]), [0.9, 1.1, 101])
     assert list(errors.values()) == pytest.approx([0.35, 0.5, np.std([0, 1, 10, 11])])
 
 
@@ -129,14 +130,14 @@ def test_grid_search_ranks_every_combination_like_separate_fits(rows):
 
 
 def test_a_stored_model_predicts_as_before_and_names_are_kept_apart(spark, rows, tmp_path):
-    store = ModelStore(spark, str(tmp_path), "random_forest")
+    store = ModelStore(spark, str(tmp_path), RandomForest())
     assert store.load_newest() is None
     store.save(fit_model(RandomForest(trees=1, max_depth=1), rows, INPUTS))
     newest = store.save(fit_model(RandomForest(trees=2), rows, INPUTS))
     loaded = store.load_newest()
     assert (newest.version, loaded.version) == (2, 2)
-    assert rows_of(predict(loaded.model, rows)) == rows_of(predict(newest.model, rows))
-    assert ModelStore(spark, str(tmp_path), "linear").load_newest() is None
+    assert rows_of(loaded.model.predict(rows)) == rows_of(newest.model.predict(rows))
+    assert ModelStore(spark, str(tmp_path), LeastSquares()).load_newest() is None
 
 
 def test_runs_are_recorded_in_order(spark, tmp_path):

@@ -6,9 +6,8 @@ after which any range of months can be fitted or scored without touching the dat
 
 import dataclasses
 import itertools
-import json
 import math
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
@@ -16,6 +15,7 @@ from pyspark.sql import functions as F
 
 from tillcast.columns import BLOCK, UNITS, lag_name
 from tillcast.functions.demand import log_demand
+from tillcast.models.fitted import LinearModel
 from tillcast.timeline import LAGS
 
 # Directions in which the inputs vary less than this, relative to the strongest, count as collinear.
@@ -27,24 +27,13 @@ def lagged_log_demand(lag: int) -> Column:
     return log_demand(F.coalesce(lag_name(UNITS, lag), F.lit(0)))
 
 
-@dataclasses.dataclass(frozen=True)
-class Autoregression:
-    intercept: float
-    coefficients: dict[int, float]
-
-    def predict(self, earlier: Mapping[int, Column]) -> Column:
-        """The prediction, given the log demand at each lag."""
-        terms = (weight * earlier[lag] for lag, weight in self.coefficients.items())
-        return sum(terms, F.lit(self.intercept))
+def log_demand_name(lag: int) -> str:
+    return lag_name("log_demand", lag)
 
-    def to_json(self) -> str:
-        return json.dumps(dataclasses.asdict(self))
 
-    @classmethod
-    def from_json(cls, text: str) -> "Autoregression":
-        fields = json.loads(text)
-        coefficients = {int(lag): weight for lag, weight in fields["coefficients"].items()}
-        return cls(fields["intercept"], coefficients)
+def with_log_demand(rows: DataFrame, lags: Iterable[int] = LAGS) -> DataFrame:
+    """Add the model's inputs to rows that have the unit lags."""
+    return rows.withColumns({log_demand_name(lag): lagged_log_demand(lag) for lag in lags})
 
 
 @dataclasses.dataclass(frozen=True)
@@ -57,7 +46,7 @@ class Moments:
     def rows(self) -> int:
         return round(self.sums[0, 0])
 
-    def fit(self) -> tuple[Autoregression, bool]:
+    def fit(self) -> tuple[LinearModel, bool]:
         """A least-squares solution, and whether it is the only one."""
         norms = np.sqrt(np.diag(self.sums)[:-1])
         norms[norms == 0] = 1
@@ -67,10 +56,11 @@ class Moments:
             rcond=COLLINEARITY_TOLERANCE,
         )
         intercept, *weights = (solution / norms).tolist()
-        return Autoregression(intercept, dict(zip(LAGS, weights, strict=True))), rank == len(norms)
+        model = LinearModel(intercept, dict(zip(map(log_demand_name, LAGS), weights, strict=True)))
+        return model, rank == len(norms)
 
-    def rmse(self, model: Autoregression) -> float:
-        residual = np.array([model.intercept, *map(model.coefficients.get, LAGS), -1.0])
+    def rmse(self, model: LinearModel) -> float:
+        residual = np.array([model.intercept, *model.weights.values(), -1.0])
         return math.sqrt(max(residual @ self.sums @ residual, 0.0) / self.rows)
 
 

@@ -1,21 +1,34 @@
 """The four regression models, their default settings, and how each maps to MLlib."""
 
+from abc import ABC, abstractmethod
+from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import ClassVar
 
-from pyspark.ml import Estimator
-from pyspark.ml.feature import StandardScaler
+from pyspark.ml import Predictor
 from pyspark.ml.regression import GBTRegressor, LinearRegression, RandomForestRegressor
+from pyspark.sql import DataFrame
 
-FEATURES = "features"
+from tillcast.models.fitted import FEATURES, LinearModel, TreeModel, with_features
 
 # MLlib fits each boosted tree after the first to the gradient of squared error, which is twice the
 # residual.
 GRADIENT_SCALE = 2
 
 
+class TreeEnsemble(ABC):
+    model_type: ClassVar = TreeModel
+
+    @abstractmethod
+    def estimator(self) -> Predictor: ...
+
+    def fit(self, train: DataFrame, inputs: Sequence[str], label: str) -> TreeModel:
+        vectors = with_features(train, inputs).select(FEATURES, label)
+        return TreeModel(list(inputs), self.estimator().setLabelCol(label).fit(vectors))
+
+
 @dataclass(frozen=True)
-class RandomForest:
+class RandomForest(TreeEnsemble):
     """Bootstrapped trees in which every input is eligible at every split."""
 
     name: ClassVar[str] = "random_forest"
@@ -23,25 +36,23 @@ class RandomForest:
     max_depth: int = 7
     seed: int = 0
 
-    def stages(self, label: str) -> list[Estimator]:
-        forest = RandomForestRegressor(
-            labelCol=label,
+    def estimator(self) -> Predictor:
+        return RandomForestRegressor(
             numTrees=self.trees,
             maxDepth=self.max_depth,
             featureSubsetStrategy="all",
             seed=self.seed,
         )
-        return [forest]
 
 
 @dataclass(frozen=True)
-class ExtraTrees:
+class ExtraTrees(TreeEnsemble):
     """Deep trees grown on all rows, each split chosen among a few randomly drawn candidates.
 
     MLlib cannot draw random thresholds, so the candidates are a random subset of the inputs at
     coarse cut points. A full tree of depth 20 has a million leaves, and the model is broadcast for
-    scoring; ``max_leaves`` bounds it, for any amount of data, by keeping at least that fraction of
-    the rows in a leaf.
+    scoring. ``max_leaves`` bounds it for any amount of data: a leaf keeps at least one in that many
+    rows.
     """
 
     name: ClassVar[str] = "extra_trees"
@@ -51,9 +62,8 @@ class ExtraTrees:
     cut_points: int = 15
     max_leaves: int = 20_000
 
-    def stages(self, label: str) -> list[Estimator]:
-        forest = RandomForestRegressor(
-            labelCol=label,
+    def estimator(self) -> Predictor:
+        return RandomForestRegressor(
             numTrees=self.trees,
             maxDepth=self.max_depth,
             bootstrap=False,
@@ -63,11 +73,10 @@ class ExtraTrees:
             seed=self.seed,
             cacheNodeIds=True,
         )
-        return [forest]
 
 
 @dataclass(frozen=True)
-class BoostedTrees:
+class BoostedTrees(TreeEnsemble):
     """Gradient boosting on squared error. ``min_child_weight`` is the least rows in a leaf."""
 
     name: ClassVar[str] = "boosted_trees"
@@ -79,9 +88,8 @@ class BoostedTrees:
     learning_rate: float = 0.3
     seed: int = 0
 
-    def stages(self, label: str) -> list[Estimator]:
-        booster = GBTRegressor(
-            labelCol=label,
+    def estimator(self) -> Predictor:
+        return GBTRegressor(
             maxIter=self.rounds,
             maxDepth=self.max_depth,
             minInstancesPerNode=self.min_child_weight,
@@ -90,23 +98,25 @@ class BoostedTrees:
             stepSize=self.learning_rate / GRADIENT_SCALE,
             seed=self.seed,
         )
-        return [booster]
 
 
 @dataclass(frozen=True)
 class LeastSquares:
-    """Ordinary least squares with an intercept, solved from one pass of normal equations."""
+    """Ordinary least squares with an intercept, solved from the normal equations."""
 
     name: ClassVar[str] = "linear"
-
-    def stages(self, label: str) -> list[Estimator]:
-        # Centring first keeps the equations accurate when ids are large. The tight tolerance only
-        # matters for collinear inputs, where MLlib iterates on the small system, not on the data.
-        centre = StandardScaler(inputCol=FEATURES, outputCol="centred", withMean=True)
-        regression = LinearRegression(
-            featuresCol="centred", labelCol=label, solver="normal", maxIter=10_000, tol=1e-14
-        )
-        return [centre, regression]
+    model_type: ClassVar = LinearModel
+
+    def fit(self, train: DataFrame, inputs: Sequence[str], label: str) -> LinearModel:
+        # Any row lies near enough to the others to serve as the centre, and costs no pass.
+        some_row = train.first()
+        centres = {name: float(some_row[name] or 0) for name in inputs}
+        # The tight tolerance only matters for collinear inputs. MLlib then iterates on the small
+        # system of equations, not on the data.
+        regression = LinearRegression(labelCol=label, solver="normal", maxIter=10_000, tol=1e-14)
+        fitted = regression.fit(with_features(train, inputs, centres).select(FEATURES, label))
+        weights = dict(zip(inputs, fitted.coefficients.toArray().tolist(), strict=True))
+        return LinearModel(fitted.intercept, weights, centres)
 
 
 ModelSettings = RandomForest | ExtraTrees | BoostedTrees | LeastSquares

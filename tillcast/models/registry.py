@@ -5,9 +5,9 @@ import json
 import logging
 from datetime import UTC, datetime
 
-from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 
+from tillcast.models.fitted import FittedModel
 from tillcast.models.presets import ModelSettings
 from tillcast.models.training import Errors
 from tillcast.sources import files
@@ -24,24 +24,28 @@ RUN_SCHEMA = (
 
 @dataclasses.dataclass(frozen=True)
 class StoredModel:
-    model: PipelineModel
+    model: FittedModel
     version: int
 
 
 class ModelStore:
-    """The versions of one named model, in ``OUTPUT/models/NAME``."""
+    """The versions of one kind of model, in ``OUTPUT/models/NAME``."""
 
-    def __init__(self, spark: SparkSession, output_dir: str, name: str):
-        self.versions = Versions(spark, f"{output_dir}/models/{name}")
+    def __init__(self, spark: SparkSession, output_dir: str, settings: ModelSettings):
+        self.spark = spark
+        self.model_type = settings.model_type
+        self.versions = Versions(spark, f"{output_dir}/models/{settings.name}")
 
-    def save(self, model: PipelineModel) -> StoredModel:
+    def save(self, model: FittedModel) -> StoredModel:
         with self.versions.create() as version:
-            model.save(f"{version.path}/model")
+            model.save(self.spark, version.path)
         return StoredModel(model, version.number)
 
     def load_newest(self) -> StoredModel | None:
         version = self.versions.latest()
-        return version and StoredModel(PipelineModel.load(f"{version.path}/model"), version.number)
+        if version is None:
+            return None
+        return StoredModel(self.model_type.load(self.spark, version.path), version.number)
 
 
 class RunLog:

@@ -1,16 +1,16 @@
-"""Fitting a model on the training split of a feature table, and applying it."""
+"""Fitting a model on the training split of a feature table, and measuring its errors."""
 
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillcast.columns import LABEL, PREDICTION, SPLIT, TRAIN, VALIDATION
 from tillcast.functions.demand import rmse
-from tillcast.models.presets import FEATURES, ModelSettings
+from tillcast.models.fitted import FittedModel
+from tillcast.models.presets import ModelSettings
+from tillcast.session import WIDE_ROW_SETTINGS, default_settings
 from tillcast.sources.scratch import shared_folder
 
 # Each task of a tree learner returns statistics for every open node, however few rows it holds.
@@ -39,36 +39,23 @@ def split_rows(rows: DataFrame, split: str, rows_per_task: int = MIN_ROWS_PER_TA
     return selected.coalesce(max(1, count // rows_per_task))
 
 
-def assembler(inputs: Sequence[str]) -> VectorAssembler:
-    """Packs the inputs, ids included, into a vector of plain numbers."""
-    return VectorAssembler(inputCols=list(inputs), outputCol=FEATURES)
-
-
 def fit_model(
     settings: ModelSettings, rows: DataFrame, inputs: Sequence[str], label: str = LABEL
-) -> PipelineModel:
-    """Fit on the training split of ``rows``, with null inputs as 0.
+) -> FittedModel:
+    """Fit on the training split of ``rows``.
 
     ``rows`` should be a stored table: MLlib reads it more than once, and after losing an executor
     must find the same rows in the same order.
     """
     # MLlib cuts the lineage of its iterations only if a checkpoint folder is set.
     shared_folder(rows.sparkSession)
-    train = split_rows(rows, TRAIN).select(*inputs, label).fillna(0, list(inputs))
-    return Pipeline(stages=[assembler(inputs), *settings.stages(label)]).fit(train)
-
-
-def model_inputs(model: PipelineModel) -> list[str]:
-    return model.stages[0].getInputCols()
-
-
-def predict(model: PipelineModel, rows: DataFrame) -> DataFrame:
-    """Add ``prediction``. Null inputs become 0, as in training."""
-    return model.transform(rows.fillna(0, model_inputs(model))).select(*rows.columns, PREDICTION)
+    with default_settings(rows.sparkSession, WIDE_ROW_SETTINGS):
+        return settings.fit(split_rows(rows, TRAIN), inputs, label)
 
 
-def split_errors(model: PipelineModel, rows: DataFrame, label: str = LABEL) -> Errors:
+def split_errors(model: FittedModel, rows: DataFrame, label: str = LABEL) -> Errors:
     """The model's error on the training and the validation split, from one pass."""
     error = rmse(F.col(PREDICTION), F.col(label))
-    by_split = dict(predict(model, rows).groupBy(SPLIT).agg(error).collect())
+    with default_settings(rows.sparkSession, WIDE_ROW_SETTINGS):
+        by_split = dict(model.predict(rows).groupBy(SPLIT).agg(error).collect())
     return Errors(by_split.get(TRAIN), by_split.get(VALIDATION))

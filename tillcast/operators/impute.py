@@ -15,8 +15,8 @@ from tillcast.operators.sketches import approx_quantiles
 
 def fill_constants(df: DataFrame, values: Mapping[str, float | None]) -> DataFrame:
     """Fill each column that ``values`` has a number for."""
-    known = {column: values[column] for column in df.columns if values.get(column) is not None}
-    return df.fillna(known) if known else df
+    known = [column for column in df.columns if values.get(column) is not None]
+    return df.withColumns({column: F.coalesce(column, F.lit(values[column])) for column in known})
 
 
 def fill_median(df: DataFrame, columns: Sequence[str]) -> DataFrame:

@@ -6,7 +6,7 @@ Inputs have at most one row per key and block, so a key holds no more rows than
 import itertools
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillcast.columns import BLOCK, lag_name
@@ -16,14 +16,13 @@ def with_calendar_lags(
     df: DataFrame, keys: Sequence[str], columns: Sequence[str], lags: Sequence[int]
 ) -> DataFrame:
     """Add the lags of ``columns``; they are null where the key has no row in the earlier month."""
-    by_month = Window.partitionBy(*keys).orderBy(F.col(BLOCK).cast("bigint"))
-    values = F.first(F.struct(*columns))
-    earlier = [values.over(by_month.rangeBetween(-lag, -lag)).alias(f"_lag{lag}") for lag in lags]
+    by_month = f"PARTITION BY {', '.join(keys)} ORDER BY bigint({BLOCK})"
     lagged = (
-        f"_lag{lag}.{column} AS {lag_name(column, lag)}"
+        f"first({column}) OVER ({by_month} RANGE BETWEEN {lag} PRECEDING AND {lag} PRECEDING) "
+        f"AS {lag_name(column, lag)}"
         for lag, column in itertools.product(lags, columns)
     )
-    return df.select("*", *earlier).selectExpr(*df.columns, *lagged)
+    return df.selectExpr("*", *lagged)
 
 
 def lags_as_of(

@@ -4,7 +4,7 @@ The feed is delivered at least once. Each merge stores the ids of its records in
 change as its rows, so repeating or restarting it counts nothing twice.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillcast.columns import BLOCK, CELL, ITEM, SHOP, UNITS, lag_name
@@ -75,29 +75,40 @@ class LagPanelTable:
         records = materialize(self.table.unmerged(feed))
         reached = sorted({block + lag for block in _blocks_of(records) for lag in (0, *LAGS)})
         consulted = sorted({block - lag for block in reached for lag in (0, *LAGS)})
-        stored = self.table.read()
-        grid = _grid_with(stored.where(F.col(BLOCK).isin(consulted)), records)
-        fresh = grid.expand(LAGS, F.col(BLOCK).isin(reached))
-
-        values = F.struct(*UNIT_COLUMNS)
-        before = stored.where(F.col(BLOCK).isin(reached)).select(*CELL, values.alias("before"))
-        differing = fresh.join(before, CELL, "left").where(~values.eqNullSafe(F.col("before")))
-        action = F.when(F.col("before").isNull(), INSERTED).otherwise(UPDATED)
+        grid = _before_and_after(self.table.read().where(F.col(BLOCK).isin(consulted)), records)
+        panel = grid.expand(LAGS, F.col(BLOCK).isin(reached))
+
+        before = F.array(*(_units_before(lag) for lag in (0, *LAGS)))
+        differing = panel.where(~F.array(UNIT_COLUMNS).eqNullSafe(before))
+        action = F.when(_units_before(0).isNull(), INSERTED).otherwise(UPDATED)
         changes = materialize(differing.select(*CELL, *UNIT_COLUMNS, action.alias(ACTION)))
         if reached:
             self.table.upsert(changes, records=records)
         return changes
 
 
-def _grid_with(panel: DataFrame, records: DataFrame) -> Grid:
-    """The grid behind a stored panel, plus new records. Its zeros only mark who was active."""
-    rows = panel.select(*CELL, UNITS).union(records.select(*CELL, UNITS))
-    return Grid(
-        cells=monthly_units(rows.where(F.col(UNITS) != 0)),
-        item_months=rows.select(BLOCK, ITEM).distinct(),
-        shop_months=materialize(rows.select(BLOCK, SHOP).distinct()),
+def _before_and_after(panel: DataFrame, records: DataFrame) -> Grid:
+    """The grid behind a stored panel plus new records, with measures that recall the old panel.
+
+    One expansion then gives both states of every cell, so the two panels need not be joined.
+    """
+    stored = F.col("stored")
+    rows = panel.select(*CELL, UNITS, F.lit(True).alias("stored")).union(
+        records.select(*CELL, UNITS, F.lit(False))
     )
 
+    def months(key: str) -> DataFrame:
+        return rows.groupBy(BLOCK, key).agg(F.max(stored).alias(f"{key}_stored"))
+
+    sold = rows.where(F.col(UNITS) != 0).groupBy(CELL)
+    cells = sold.agg(F.sum(UNITS).alias(UNITS), F.sum(F.when(stored, F.col(UNITS))).alias("before"))
+    return Grid(cells, months(ITEM), materialize(months(SHOP)))
+
+
+def _units_before(lag: int) -> Column:
+    item_stored, shop_stored = (F.col(lag_name(f"{key}_stored", lag)) for key in (ITEM, SHOP))
+    return F.when(item_stored & shop_stored, F.col(lag_name("before", lag)))
+
 
 def monthly_sales_upsert(
     spark: SparkSession, data_dir: str, *, output_dir: str | None = None, deliveries: int = 2

@@ -37,7 +37,7 @@ PRICE_MEASURES = [f"{level}_avg_{PRICE}" for level in LEVELS]
 
 LAG_COLUMNS = [lag_name(measure, lag) for lag in LAGS for measure in MEASURES]
 PRICE_LAGS = [lag_name(measure, lag) for lag in LAGS for measure in PRICE_MEASURES]
-UNIT_LAGS = [column for column in LAG_COLUMNS if column not in PRICE_LAGS]
+NO_UNITS = {column: 0 for column in LAG_COLUMNS if column not in PRICE_LAGS}
 MODEL_INPUTS = [SHOP, ITEM, BLOCK, CATEGORY, *LAG_COLUMNS]
 
 
@@ -67,7 +67,7 @@ class LagFeatures:
     def training(self) -> DataFrame:
         """Split, ``MODEL_INPUTS`` and log label of every training and validation cell."""
         panel = self.grid.expand(LAGS, self.timeline.in_a_split())
-        filled = fill_constants(panel, self._medians).fillna(0, UNIT_LAGS)
+        filled = fill_constants(panel, self._medians | NO_UNITS)
         return filled.select(
             self.timeline.split().alias(SPLIT), *MODEL_INPUTS, log_demand(F.col(UNITS)).alias(LABEL)
         )
@@ -86,7 +86,7 @@ class LagFeatures:
         )
         lagged = priced.lags_for(with_category(requests, self.products), block, LAGS)
         rows = materialize(lagged.withColumn(BLOCK, F.lit(block)).select(REQUEST_ID, *MODEL_INPUTS))
-        return fill_median(rows, PRICE_LAGS).fillna(0, UNIT_LAGS)
+        return fill_constants(fill_median(rows, PRICE_LAGS), NO_UNITS)
 
 
 def _encoded_grid(sales: DataFrame, products: DataFrame) -> Grid:

@@ -1,18 +1,41 @@
-"""Spark sessions for the command line and for tests."""
+"""Spark sessions, and the settings that the jobs work best with."""
+
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
+# Whole-stage code for a feature table of 40 and more columns is one huge method, which the JVM
+# compiles late or never. Such operators run two to three times faster on their own small methods.
+WIDE_ROW_SETTINGS = {"spark.sql.codegen.maxFields": "32"}
+
+SESSION_SETTINGS = {
+    "spark.ui.enabled": "false",
+    "spark.ui.showConsoleProgress": "false",
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Recording the call site of every column expression makes wide tables slow to plan.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    **WIDE_ROW_SETTINGS,
+}
+
 
-def create_session(master: str | None = None, settings: dict[str, str] | None = None) -> SparkSession:
+def create_session(
+    master: str | None = None, settings: Mapping[str, str] | None = None
+) -> SparkSession:
     """Start or reuse a session. Sizing is left to ``spark-submit`` and ``settings``."""
-    builder = SparkSession.builder.appName("tillcast").config(
-        map={
-            "spark.ui.enabled": "false",
-            "spark.ui.showConsoleProgress": "false",
-            "spark.sql.adaptive.enabled": "true",
-            "spark.sql.adaptive.skewJoin.enabled": "true",
-            "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-            **(settings or {}),
-        }
-    )
+    builder = SparkSession.builder.appName("tillcast")
+    builder = builder.config(map={**SESSION_SETTINGS, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()
+
+
+@contextmanager
+def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply those ``settings`` that the session leaves open, for the ``with`` block only."""
+    unset = [key for key in settings if spark.conf.get(key, None) is None]
+    for key in unset:
+        spark.conf.set(key, settings[key])
+    try:
+        yield
+    finally:
+        for key in unset:
+            spark.conf.unset(key)

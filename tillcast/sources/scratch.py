@@ -6,6 +6,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillcast.session import WIDE_ROW_SETTINGS, default_settings
 from tillcast.sources import files
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
@@ -37,13 +38,14 @@ def job_folder(spark: SparkSession, output_dir: str | None) -> str:
     return output_dir or f"{shared_folder(spark)}/tillcast-jobs/{uuid.uuid4().hex}"
 
 
-def materialize(df: DataFrame) -> DataFrame:
-    """Compute ``df`` once and continue from a Parquet copy of it.
+def materialize(df: DataFrame, path: str | None = None) -> DataFrame:
+    """Compute ``df`` once and continue from a Parquet copy, at a new ``path`` if it is to be kept.
 
     This cuts the lineage like ``checkpoint()``, but later steps can also prune columns, push
     filters down and plan joins from the table's true size.
     """
     spark = df.sparkSession
-    path = scratch_path(spark)
-    df.write.parquet(path)
+    path = path or scratch_path(spark)
+    with default_settings(spark, WIDE_ROW_SETTINGS):
+        df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)

@@ -7,13 +7,13 @@ No job uses a watermark: shops may resend or correct any month at any time, and
 count. State therefore only grows, and is kept in RocksDB rather than on the heap.
 """
 
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader
 
 from tillcast.columns import RECORD_ID
+from tillcast.session import default_settings
 from tillcast.sources.schemas import ddl
 from tillcast.sources.scratch import job_folder
 from tillcast.sources.stored_tables import KeyedTable
@@ -86,22 +86,9 @@ def run_stream(stream: DataFrame, folder: str, write: BatchWriter) -> None:
         .option("checkpointLocation", f"{folder}/checkpoint")
         .trigger(availableNow=True)
     )
-    with _defaults(stream.sparkSession, STATE_SETTINGS):
+    with default_settings(stream.sparkSession, STATE_SETTINGS):
         query = writer.start()
     try:
         query.awaitTermination()
     finally:
         query.stop()
-
-
-@contextmanager
-def _defaults(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
-    """Apply the settings that the session leaves open; a query copies them when it starts."""
-    unset = [key for key in settings if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, settings[key])
-    try:
-        yield
-    finally:
-        for key in unset:
-            spark.conf.unset(key)

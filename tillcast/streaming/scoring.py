@@ -4,11 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillcast.columns import MONTH_UNITS, PAIR, UNITS
 from tillcast.functions.demand import units_from_log
-from tillcast.models.autoregression import Autoregression, lagged_log_demand
+from tillcast.models.autoregression import with_log_demand
+from tillcast.models.fitted import LinearModel
 from tillcast.operators.joins import attach
 from tillcast.operators.lags import lags_as_of
 from tillcast.plans.simple_models import fit_autoregression, unit_grid
-from tillcast.sources import files
 from tillcast.sources.schemas import ddl
 from tillcast.sources.stored_tables import AppendTable
 from tillcast.sources.tables import read_table
@@ -21,22 +21,20 @@ class StoredScorer:
     """An autoregression together with the recent units of every pair, as stored at ``path``."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self.model = Autoregression.from_json(files.read_text(spark, f"{path}/model.json"))
+        self.model = LinearModel.load(spark, path)
         self.recent_units = spark.read.parquet(f"{path}/recent_units")
 
     @staticmethod
     def build(sales: DataFrame, timeline: Timeline, path: str) -> None:
         grid = unit_grid(sales, timeline)
         train_blocks = range(timeline.first_train_block, timeline.first_validation_block)
-        model = fit_autoregression(grid, train_blocks)
-        files.write_text(sales.sparkSession, f"{path}/model.json", model.to_json())
+        fit_autoregression(grid, train_blocks).save(sales.sparkSession, path)
         recent_units = lags_as_of(grid.cells, PAIR, [UNITS], LAGS, timeline.forecast_block)
         recent_units.write.parquet(f"{path}/recent_units")
 
     def answer(self, requests: DataFrame) -> DataFrame:
-        prediction = self.model.predict({lag: lagged_log_demand(lag) for lag in LAGS})
-        known = attach(requests, self.recent_units, PAIR, stored=True)
-        return known.withColumn(MONTH_UNITS, units_from_log(prediction))
+        inputs = with_log_demand(attach(requests, self.recent_units, PAIR, stored=True))
+        return inputs.withColumn(MONTH_UNITS, units_from_log(self.model.prediction()))
 
 
 def stream_request_scoring(
