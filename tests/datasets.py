@@ -122,10 +122,12 @@ def awkward_tables() -> dict[str, list[tuple]]:
     def sale(block: int) -> tuple:
         shop, item = rng.choice(shops), rng.choice(items)
         day = date(2013 + block // 12, block % 12 + 1, 1) + timedelta(rng.randrange(-2, 28))
-        price = rng.choice([None, 0.0, -1.0, 400000.0, *(rng.randrange(1, 40) / 4 for _ in range(30))])
+        usual_prices = [rng.randrange(1, 40) / 4 for _ in range(30)]
+        price = rng.choice([None, 0.0, -1.0, 400000.0, *usual_prices])
         units = rng.choice([-2, 0, 1, 1, 1, 1, 2, 2, 3, 5, 20, 21, 2**31 - 1])
-        unpriced = item == 3 or (shop == 2 and block >= 32)
-        return (day if rng.random() > 0.03 else None, block, shop, item, None if unpriced else price, units)
+        if item == 3 or (shop == 2 and block >= 32):
+            price = None
+        return (day if rng.random() > 0.03 else None, block, shop, item, price, units)
 
     blocks = [block for block in range(-2, 37) if block not in (7, 20, 31)]
     sales = [sale(block) for block in blocks for _ in range(rng.choice([5, 25, 70]))]
@@ -140,7 +142,9 @@ def awkward_tables() -> dict[str, list[tuple]]:
     feed += [(1, sent, None, 30, 555, 556, 1.0, 0)] + rng.choices(feed, k=20) + feed[:1] * 40
     rng.shuffle(feed)
 
-    pairs = [(shop, item) for shop in [*shops[1:], 555] for item in [*items[:-1], 556, 557] if item != 6]
+    requested_items = [item for item in [*items[:-1], 556, 557] if item != 6]
+    pairs = [(shop, item) for shop in [*shops[1:], 555] for item in requested_items]
+    pairs += pairs[20:26] * 3
     listed_items = [*items[:-2], 557]
     return {
         "daily_sales": sales,
@@ -151,6 +155,6 @@ def awkward_tables() -> dict[str, list[tuple]]:
         ],
         "item_categories": [(0, "Zero"), (1, None), (2, "books"), (2**36, "Books"), (5, "unused")],
         "shops": list(zip(shops[:-1], reversed(AWKWARD_NAMES[:6]), strict=True)),
-        "forecast_requests": [(2**34 - 3 * n, *pair) for n, pair in enumerate(pairs + pairs[20:26] * 3)],
+        "forecast_requests": [(2**34 - 3 * n, *pair) for n, pair in enumerate(pairs)],
         "sales_csv_lines": [*numbered_lines(CSV_DELIVERIES), ("headless.csv", 2, ",18,1,2,1,1")],
     }

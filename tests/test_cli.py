@@ -21,8 +21,9 @@ def test_keyword_arguments_become_typed_options():
 def test_a_result_is_shown_or_saved_but_never_overwritten(spark, sample_dir, tmp_path, capsys):
     main(["earliest_sales_preview", sample_dir])
     assert "row_no" in capsys.readouterr().out
-    saving = ["earliest_sales_preview", sample_dir, "--rows", "3", "--save-to", str(tmp_path / "top")]
+    target = str(tmp_path / "top")
+    saving = ["earliest_sales_preview", sample_dir, "--rows", "3", "--save-to", target]
     main(saving)
-    assert spark.read.parquet(str(tmp_path / "top")).count() == 3
+    assert spark.read.parquet(target).count() == 3
     with pytest.raises(Exception, match="already exists"):
         main(saving)

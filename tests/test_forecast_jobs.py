@@ -8,6 +8,7 @@ import pytest
 
 from tests.comparing import assert_matches_sql, root_mean_square, rows_of, run_sql
 from tests.datasets import awkward_tables, write_tables
+from tillcast.columns import REQUEST
 from tillcast.models.presets import BoostedTrees, ExtraTrees, LeastSquares, RandomForest
 from tillcast.models.registry import RunLog
 from tillcast.models.tuning import BOOSTING_GRID
@@ -29,7 +30,7 @@ def mean_label_errors(sql: str, label: str, data_dir: str) -> dict[str, float]:
 
 def checked_forecast(spark, result, data_dir, output_dir, scoring_sql) -> pd.DataFrame:
     """Check what holds for every forecast, and return it beside its inputs."""
-    assert_matches_sql(result.select("id", "shop_id", "item_id"), "FROM forecast_requests", data_dir)
+    assert_matches_sql(result.select(REQUEST), "FROM forecast_requests", data_dir)
     last_run = RunLog(spark, output_dir).read().orderBy("run_no").tail(1)[0]
     published = read_forecast(spark, last_run.forecast_path)
     assert rows_of(published) == rows_of(result, "id", "item_cnt_month")
@@ -46,7 +47,9 @@ def lag_output(tmp_path_factory):
     return str(tmp_path_factory.mktemp("lag"))
 
 
-@pytest.mark.parametrize("job", [lag_forecast.lag_forecast_run, lag_forecast.lag_extra_trees_forecast])
+@pytest.mark.parametrize(
+    "job", [lag_forecast.lag_forecast_run, lag_forecast.lag_extra_trees_forecast]
+)
 def test_lag_forests_beat_the_mean(spark, larger_sample_dir, lag_output, job):
     result = job(spark, larger_sample_dir, output_dir=lag_output)
     forecast = checked_forecast(spark, result, larger_sample_dir, lag_output, LAG_SCORING_FEATURES)
@@ -159,6 +162,14 @@ def test_the_curve_ends_twenty_rounds_after_its_best(spark, sample_dir):
     assert list(curve.index[curve.is_best]) == [best]
 
 
+def test_rolling_holdout_predictions_cover_every_labelled_row(spark, sample_dir):
+    result = rolling_forecast.rolling_holdout_predictions(spark, sample_dir)
+    labels = result.drop("prediction")
+    expected = f"SELECT {', '.join(labels.columns)} FROM ({ROLLING_TRAINING_FEATURES})"
+    assert_matches_sql(labels, expected, sample_dir)
+    assert result.toArrow().to_pandas().prediction.between(1, 20).all()
+
+
 def test_baseline_forecast_beats_the_mean(spark, sample_dir, tmp_path):
     result = baseline.baseline_forecast_run(spark, sample_dir, output_dir=str(tmp_path))
     forecast = checked_forecast(spark, result, sample_dir, str(tmp_path), BASELINE_SCORING_FEATURES)

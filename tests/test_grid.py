@@ -22,10 +22,11 @@ def units(spark):
 def random_units(shops: int, items: int, cells: int) -> dict[tuple, int]:
     rng = random.Random(3)
     blocks = [0, 1, 2, 4, 5]
-    return {
-        (rng.choice(blocks), rng.randrange(shops) - 5, rng.randrange(items) << 40): rng.randrange(-1, 9)
+    keys = [
+        (rng.choice(blocks), rng.randrange(shops) - 5, rng.randrange(items) << 40)
         for _ in range(cells)
-    }
+    ]
+    return {key: rng.randrange(-1, 9) for key in keys}
 
 
 def as_table(spark, units: dict[tuple, int]):

@@ -24,8 +24,10 @@ def largest_partition(df) -> int:
 
 @pytest.mark.parametrize("how", ["left", "inner", "semi", "anti"])
 def test_attach_equals_a_plain_join(spark, either_size, how):
-    rows = spark.range(0, 90, 1, 6).selectExpr("id", "element_at(array(7, NULL, id), int(id % 3) + 1) key")
-    lookup = report_table(spark, [(7, "hot"), (2, "cold"), (None, "null")], "key bigint, name string")
+    hot_null_or_unique = "element_at(array(7, NULL, id), int(id % 3) + 1) AS key"
+    rows = spark.range(0, 90, 1, 6).selectExpr("id", hot_null_or_unique)
+    names = [(7, "hot"), (2, "cold"), (None, "null")]
+    lookup = report_table(spark, names, "key bigint, name string")
     assert rows_of(attach(rows, lookup, ["key"], how)) == rows_of(rows.join(lookup, "key", how))
 
 
@@ -48,18 +50,17 @@ def test_rows_are_numbered_within_groups_with_nulls_last(spark, either_size):
     rng = random.Random(1)
     rows = [(rng.choice("aab"), rng.choice([None, 5, 5, rng.randrange(99)])) for _ in range(300)]
     table = report_table(spark, rows, "part string, value int")
+    rows.sort(key=lambda row: (row[1] is None, row[1]))
     expected = [
         (number, *row)
         for part in "ab"
-        for number, row in enumerate(
-            sorted((row for row in rows if row[0] == part), key=lambda row: (row[1] is None, row[1]))
-        )
+        for number, row in enumerate(row for row in rows if row[0] == part)
     ]
     numbered = number_rows(table, ["value"], "place", groups=["part"], start=0)
     assert rows_of(numbered) == sorted(expected)
 
 
-def test_sorted_files_are_balanced_and_ordered_by_name(spark, nothing_is_small, configure, tmp_path):
+def test_sorted_files_are_even_and_ordered_by_name(spark, nothing_is_small, configure, tmp_path):
     configure({"spark.sql.shuffle.partitions": "12"})
     numbered = number_rows(skewed(spark, "7"), ["key"], "place", path=str(tmp_path / "sorted"))
     parts = [pq.read_table(file)["key"].to_pylist() for file in sorted(tmp_path.glob("*/part-*"))]

@@ -62,11 +62,20 @@ def test_rollover_equals_a_run_on_the_combined_history(spark, sample_dir, tmp_pa
         for job in (lag_training_features, lag_scoring_features)
     )
     result = lag_forecast.forecast_month_rollover(spark, sample_dir)
-    assert training.groupby("split").date_block_num.max().to_dict() == {"train": 33, "validation": 34}
+    last_blocks = training.groupby("split").date_block_num.max()
+    assert last_blocks.to_dict() == {"train": 33, "validation": 34}
     assert result.select("date_block_num").distinct().collect() == [(35,)]
     assert_exact_forecast(result, training, scoring)
 
 
+def test_listed_coefficients_reproduce_the_fit(spark, sample_dir):
+    train = sql_frame(LAG_TRAINING_FEATURES, sample_dir).query("split == 'train'").fillna(0)
+    terms = pd.Series(dict(lag_models.linear_model_coefficients(spark, sample_dir).collect()))
+    predicted = train.assign(intercept=1)[terms.index] @ terms
+    exact = least_squares(train, MODEL_INPUTS, "label")
+    assert predicted.to_numpy() == pytest.approx(exact(train), abs=1e-6)
+
+
 def test_errors_by_segment(spark, awkward_dir):
     rows = sql_frame(LAG_TRAINING_FEATURES, awkward_dir)
     model = least_squares(rows[rows.split == "train"], MODEL_INPUTS, "label")

@@ -15,7 +15,7 @@ from tillcast.models.tuning import TreeNode, pruned_errors, read_trees, search_g
 from tillcast.sources.scratch import materialize
 from tillcast.sources.tables import report_table
 
-INPUTS = ["step", "slope", "noise", "sparse"]
+INPUTS = ["step", "slope", "noise", "blank"]
 SHORT_BOOSTING = BoostedTrees(rounds=4, max_depth=2, min_child_weight=20)
 
 
@@ -29,7 +29,7 @@ def rows(spark):
         label = 4.0 * (step >= 5) + 3 * slope + rng.normal(scale=0.3)
         split = "validation" if number % 3 == 0 else "train"
         records.append((number, split, step, slope, rng.random(), None, label))
-    schema = "id int, split string, step int, slope double, noise double, sparse double, label double"
+    schema = "id int, split string, step int, slope double, noise double, blank int, label double"
     return materialize(report_table(spark, records, schema).coalesce(1))
 
 
@@ -65,7 +65,8 @@ def test_least_squares_is_exact_with_large_ids_and_collinear_inputs(rows):
     table = rows.selectExpr("*", f"id + {2**50} AS item", "2 * slope - step AS twin", "1 AS fixed")
     model = fit_model(LeastSquares(), table, [*INPUTS, "item", "twin", "fixed"])
     scored = model.predict(table).toArrow().to_pandas()
-    exact = least_squares(scored[scored.split == "train"], ["step", "slope", "noise", "id"], "label")
+    train = scored[scored.split == "train"]
+    exact = least_squares(train, ["step", "slope", "noise", "id"], "label")
     assert scored.prediction.to_numpy() == pytest.approx(exact(scored), abs=1e-6)
 
 

@@ -65,17 +65,20 @@ def test_encodings_average_daily_rows_not_months(sales, table):
 
 def test_scope_tests_shop_and_item_separately(sales, table, either_size):
     requests = table("forecast_requests", [(0, 0, 0), (1, 9, 1), (2, 0, 0)])
-    assert rows_of(in_forecast_scope(sales, requests)) == [row for row in EIGHT_SALES if row[2] == 0]
+    sales_of_shop_0 = [row for row in EIGHT_SALES if row[2] == 0]
+    assert rows_of(in_forecast_scope(sales, requests)) == sales_of_shop_0
 
 
 def test_unlisted_items_have_no_totals(sales, table, either_size):
     totals = listed_totals(sales, table("products", [(1, "B", 5)]))
-    assert rows_of(totals, "item_id", "item_category_id", "units") == [(1, 5, -1), (1, 5, 2), (1, 5, 25)]
+    found = rows_of(totals, "item_id", "item_category_id", "units")
+    assert found == [(1, 5, -1), (1, 5, 2), (1, 5, 25)]
 
 
 def test_denormalizing_keeps_unlisted_ids(sales, table):
     products = table("products", [(1, "B", 5)])
-    detailed = denormalize(sales, products, table("item_categories", []), table("shops", [(0, "n")]))
+    shops = table("shops", [(0, "n")])
+    detailed = denormalize(sales, products, table("item_categories", []), shops)
     assert set(rows_of(detailed, "item_name", "item_category_name", "shop_name")) == {
         (None, None, "n"),
         ("B", None, "n"),
@@ -123,7 +126,8 @@ def test_target_means_ignore_validation_labels(spark):
     )
     encoded = with_target_means(rows, rows.where("train"), "label", {"shop_mean": ["shop_id"]})
     encoded = with_pair_target_mean(encoded, "label", F.col("train"), "pair_mean")
-    assert rows_of(encoded, "shop_id", "shop_mean", "pair_mean") == [*[(1, 3, 3)] * 3, (2, None, None)]
+    means = rows_of(encoded, "shop_id", "shop_mean", "pair_mean")
+    assert means == [(1, 3, 3), (1, 3, 3), (1, 3, 3), (2, None, None)]
 
 
 def test_codes_follow_code_points_across_tables(spark, either_size):
@@ -131,5 +135,6 @@ def test_codes_follow_code_points_across_tables(spark, either_size):
     first = report_table(spark, [(1, "b"), (2, "B"), (3, emoji), (4, "b")], "id int, title string")
     second = report_table(spark, [("",), (wide_letter,), ("B",)], "title string")
     vocabulary = build_vocabulary([first, second], ["title"])
-    assert rows_of(vocabulary, "code", "name") == list(enumerate(["", "B", "b", wide_letter, emoji]))
+    in_order = ["", "B", "b", wide_letter, emoji]
+    assert rows_of(vocabulary, "code", "name") == list(enumerate(in_order))
     assert rows_of(encode_names(first, vocabulary, ["title"])) == [(1, 2), (2, 1), (3, 4), (4, 2)]

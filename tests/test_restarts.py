@@ -4,7 +4,7 @@ import pytest
 
 from tests.comparing import assert_matches_sql
 from tests.datasets import CSV_DELIVERIES, awkward_tables, write_table, write_tables
-from tillcast.plans.incremental import LagPanelTable, lag_panel_refresh, monthly_sales_upsert
+from tillcast.plans.incremental import LagPanelTable, lag_panel_refresh, merge_monthly_sales
 from tillcast.plans.incremental_sql import MONTHLY_SALES_UPSERT, SALES_WITH_FEED
 from tillcast.plans.panels_sql import unit_lags
 from tillcast.sources import files
@@ -77,7 +77,8 @@ def test_a_stream_resumes_without_losing_or_recounting(spark, tmp_path, job, tab
 def test_each_request_is_answered_once_by_the_one_stored_model(spark, tmp_path):
     deliveries = Deliveries(tmp_path, "forecast_requests")
     answers = deliveries.run_with_interruptions(spark, scoring.stream_request_scoring)
-    assert_matches_sql(answers.drop("item_cnt_month"), "FROM forecast_requests", deliveries.data_dir)
+    answered = answers.drop("item_cnt_month")
+    assert_matches_sql(answered, "FROM forecast_requests", deliveries.data_dir)
     assert len(list(tmp_path.rglob("model.json"))) == 1
 
 
@@ -106,7 +107,7 @@ def test_csv_files_are_picked_up_from_a_folder_once_each(spark, tmp_path):
 
 def test_merged_monthly_totals_equal_a_rebuild(spark, tmp_path):
     deliveries = Deliveries(tmp_path, "sales_feed")
-    merged = deliveries.run_with_interruptions(spark, monthly_sales_upsert)
+    merged = deliveries.run_with_interruptions(spark, merge_monthly_sales)
     assert_matches_sql(merged, MONTHLY_SALES_UPSERT, deliveries.data_dir)
 
 

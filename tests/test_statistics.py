@@ -39,7 +39,8 @@ def test_an_even_count_has_an_interpolated_median(spark):
 
 def test_a_group_without_values_is_left_for_the_mean(spark):
     rows = [(1, 1), (1, 2), (1, None), (2, 9), (3, None)]
-    by_group = fill_group_median(report_table(spark, rows, "shop int, units int"), ["units"], ["shop"])
+    table = report_table(spark, rows, "shop int, units int")
+    by_group = fill_group_median(table, ["units"], ["shop"])
     assert rows_of(by_group) == [(1, 1), (1, 1.5), (1, 2), (2, 9), (3, None)]
     assert rows_of(fill_mean(by_group, ["units"]))[-1] == (3, 13.5 / 4)
 

@@ -67,10 +67,12 @@ def test_a_failed_upsert_changes_nothing(spark, tmp_path, rows):
 
 
 def test_a_second_delivery_leaves_the_first_untouched(spark, tmp_path):
-    def forecast(units):
-        return report_table(spark, [(2**60, 1, units)], "id bigint, shop int, item_cnt_month double")
+    def publish(units):
+        schema = "id bigint, shop_id int, item_cnt_month double"
+        forecast = report_table(spark, [(2**60, 1, units)], schema)
+        return publish_forecast(forecast, str(tmp_path), "trial")
 
-    first, second = (publish_forecast(forecast(units), str(tmp_path), "trial") for units in (1.5, 2.5))
+    first, second = publish(1.5), publish(2.5)
     assert [Path(path).name for path in (first, second)] == ["trial-000001", "trial-000002"]
     [file] = Path(first).glob("*.csv")
     assert file.read_text() == f"ID,item_cnt_month\n{2**60},1.5\n"

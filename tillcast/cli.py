@@ -43,7 +43,8 @@ def build_parser(jobs: dict[str, Job]) -> argparse.ArgumentParser:
     commands = parser.add_subparsers(dest="job", metavar="JOB", required=True)
     for name, job in sorted(jobs.items()):
         description = inspect.getdoc(job)
-        command = commands.add_parser(name, help=description.splitlines()[0], description=description)
+        summary = description.splitlines()[0]
+        command = commands.add_parser(name, help=summary, description=description)
         command.add_argument("data_dir", help="folder that holds the input tables")
         for parameter in _options(job):
             _add_option(command, parameter)
@@ -62,7 +63,8 @@ def _options(job: Job) -> list[inspect.Parameter]:
 
 def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter) -> None:
     value_type, *_ = typing.get_args(parameter.annotation) or [parameter.annotation]
-    reading = {"action": argparse.BooleanOptionalAction} if value_type is bool else {"type": value_type}
+    is_switch = value_type is bool
+    reading = {"action": argparse.BooleanOptionalAction} if is_switch else {"type": value_type}
     flag = "--" + parameter.name.replace("_", "-")
     command.add_argument(flag, default=parameter.default, help="default: %(default)s", **reading)
 

@@ -17,7 +17,8 @@ PERIOD_KEY = ["key_name", "key_value", BLOCK]
 
 def item_and_shop_totals(sales: DataFrame) -> DataFrame:
     """Totals of every item and every shop per block, in one aggregation; works on streams too."""
-    return sum_sales(sales.unpivot([BLOCK, PRICE, UNITS], PAIR, "key_name", "key_value"), PERIOD_KEY)
+    keyed = sales.unpivot([BLOCK, PRICE, UNITS], PAIR, "key_name", "key_value")
+    return sum_sales(keyed, PERIOD_KEY)
 
 
 def encode_periods(totals: DataFrame, products: DataFrame) -> DataFrame:
@@ -47,7 +48,7 @@ def with_target_means(
 
 
 def with_pair_target_mean(df: DataFrame, label: str, fit_on: Column, name: str) -> DataFrame:
-    """``with_target_means`` for the pairs of a monthly table, on the shuffle of its other windows."""
+    """``with_target_means`` for the pairs of a monthly table, sharing its windows' shuffle."""
     return df.withColumn(name, F.avg(F.when(fit_on, F.col(label))).over(Window.partitionBy(PAIR)))
 
 

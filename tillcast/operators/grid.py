@@ -8,6 +8,7 @@ produced last, inside the task that consumes them.
 import math
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
+from typing import Self
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -43,7 +44,7 @@ class Grid:
     shop_months: DataFrame
 
     @classmethod
-    def active(cls, cells: DataFrame) -> "Grid":
+    def active(cls, cells: DataFrame) -> Self:
         """The shops and items that have a row of ``cells`` in each block."""
         cells = materialize(cells)
         return cls(
@@ -51,7 +52,7 @@ class Grid:
         )
 
     @classmethod
-    def gap_free(cls, cells: DataFrame, last_block: int, item_columns: Sequence[str] = ()) -> "Grid":
+    def gap_free(cls, cells: DataFrame, last_block: int, item_columns: Sequence[str] = ()) -> Self:
         """All shops and all items of ``cells`` in every block from 0 to ``last_block``.
 
         ``item_columns`` are attributes of the item, which the added cells take over.

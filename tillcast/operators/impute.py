@@ -46,7 +46,9 @@ def fill_group_median(df: DataFrame, columns: Sequence[str], groups: Sequence[st
     return attach(df, per_group, groups).withColumns(filled).select(df.columns)
 
 
-def fill_approx_group_median(df: DataFrame, column: str, groups: Sequence[str], name: str):
+def fill_approx_group_median(
+    df: DataFrame, column: str, groups: Sequence[str], name: str
+) -> DataFrame:
     """Add ``name``: the column's value, or else the approximate median of the row's group.
 
     Only the rows that lack a value go through the join; the rest are never shuffled.

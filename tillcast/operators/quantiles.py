@@ -8,6 +8,7 @@ only the files that contain a wanted rank are searched.
 import functools
 import operator
 from collections.abc import Mapping, Sequence
+from typing import Self
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -54,7 +55,7 @@ class Distribution:
         )
 
     @classmethod
-    def of(cls, df: DataFrame, columns: Sequence[str], groups: Sequence[str] = ()):
+    def of(cls, df: DataFrame, columns: Sequence[str], groups: Sequence[str] = ()) -> Self:
         return cls(stack_values(df, columns, groups), groups)
 
     def quantiles(self, probabilities: Mapping[str, float]) -> DataFrame:

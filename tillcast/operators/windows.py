@@ -24,10 +24,13 @@ def with_next_value(df: DataFrame, column: str, name: str, keys: Sequence[str] =
     return df.withColumn(name, F.lead(column).over(by_month(keys)))
 
 
-def with_row_lags(df: DataFrame, column: str, count: int = 3, keys: Sequence[str] = PAIR):
+def with_row_lags(
+    df: DataFrame, column: str, count: int = 3, keys: Sequence[str] = PAIR
+) -> DataFrame:
     """Add the values of the ``count`` rows before, which are 0 before the series starts."""
     names = enumerate(shifted_names(column, count), start=1)
-    return df.withColumns({name: F.lag(column, rows, 0).over(by_month(keys)) for rows, name in names})
+    series = by_month(keys)
+    return df.withColumns({name: F.lag(column, rows, 0).over(series) for rows, name in names})
 
 
 def with_trend(df: DataFrame, column: str, name: str, count: int = 3) -> DataFrame:
@@ -36,7 +39,9 @@ def with_trend(df: DataFrame, column: str, name: str, count: int = 3) -> DataFra
     return df.withColumn(name, F.expr(f"({difference}) / {count + 1}"))
 
 
-def with_rolling_stats(df: DataFrame, column: str, size: int = 3, keys: Sequence[str] = PAIR):
+def with_rolling_stats(
+    df: DataFrame, column: str, size: int = 3, keys: Sequence[str] = PAIR
+) -> DataFrame:
     """Add min, max, mean and sample standard deviation (0 for one row) of the last ``size`` rows.
 
     They are arithmetic on ``lag`` values, which is several times cheaper than a sliding frame.
@@ -46,7 +51,8 @@ def with_rolling_stats(df: DataFrame, column: str, size: int = 3, keys: Sequence
     mean = f"{column}_mean"
     count = " + ".join(f"int({value} IS NOT NULL)" for value in values)
     total = " + ".join(f"coalesce({value}, 0)" for value in values)
-    squares = " + ".join(f"coalesce(({value} - {mean}) * ({value} - {mean}), 0)" for value in values)
+    deviations = (f"coalesce({value} - {mean}, 0)" for value in values)
+    squares = " + ".join(f"{deviation} * {deviation}" for deviation in deviations)
     return df.withColumns(earlier).selectExpr(
         *df.columns,
         f"least({', '.join(values)}) AS {column}_min",
@@ -58,7 +64,7 @@ def with_rolling_stats(df: DataFrame, column: str, size: int = 3, keys: Sequence
 
 def with_recent_demand(df: DataFrame, keys: Sequence[str] = PAIR) -> DataFrame:
     """Add rolling statistics, row lags and trend of ``item_cnt``."""
-    lagged = with_row_lags(with_rolling_stats(df, "item_cnt", keys=keys), "item_cnt", keys=keys)
+    lagged = with_rolling_stats(with_row_lags(df, "item_cnt", keys=keys), "item_cnt", keys=keys)
     return with_trend(lagged, "item_cnt", "item_trend")
 
 

@@ -53,7 +53,8 @@ def _pair_checks(table: str, pairs: DataFrame, products: DataFrame, shops: DataF
     for name, key in (("unlisted_item", ITEM), ("unlisted_shop", SHOP)):
         faults[name] = F.sum(F.when(F.col(f"{key}_listed").isNull(), F.col("rows")))
     marked = _with_listed(_with_listed(materialize(pairs), products, ITEM), shops, SHOP)
-    return tally(marked, {f"{table}_{name}": count for name, count in faults.items()}, F.sum("rows"))
+    checks = {f"{table}_{name}": count for name, count in faults.items()}
+    return tally(marked, checks, F.sum("rows"))
 
 
 def _with_listed(rows: DataFrame, dimension: DataFrame, key: str) -> DataFrame:

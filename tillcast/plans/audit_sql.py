@@ -24,7 +24,8 @@ _CHECKS = {
 }
 
 INPUT_INTEGRITY_AUDIT = "\nUNION ALL\n".join(
-    f"SELECT '{name}' AS check_name, count(*) AS checked_rows, {failing} AS failing_rows FROM {table}"
+    f"SELECT '{name}' AS check_name, count(*) AS checked_rows, {failing} AS failing_rows "
+    f"FROM {table}"
     for table, checks in _CHECKS.items()
     for name, failing in checks.items()
 )
@@ -34,8 +35,10 @@ WITH pairs AS (
     SELECT shop_id, item_id, count(DISTINCT date_block_num) AS months,
            max(date_block_num) AS last_block
     FROM daily_sales GROUP BY ALL),
-by_shop AS (SELECT shop_id, list(DISTINCT date_block_num) AS shop_blocks FROM daily_sales GROUP BY 1),
-by_item AS (SELECT item_id, list(DISTINCT date_block_num) AS item_blocks FROM daily_sales GROUP BY 1)
+by_shop AS (
+    SELECT shop_id, list(DISTINCT date_block_num) AS shop_blocks FROM daily_sales GROUP BY 1),
+by_item AS (
+    SELECT item_id, list(DISTINCT date_block_num) AS item_blocks FROM daily_sales GROUP BY 1)
 SELECT id, shop_id, item_id,
        CASE WHEN months IS NOT NULL THEN 'pair'
             WHEN shop_blocks IS NOT NULL AND item_blocks IS NOT NULL THEN 'shop_and_item'
@@ -43,8 +46,8 @@ SELECT id, shop_id, item_id,
             WHEN shop_blocks IS NOT NULL THEN 'shop_only'
             ELSE 'none' END AS history,
        coalesce(months, 0) AS months_sold, last_block,
-       coalesce(len(list_intersect(list_intersect(shop_blocks, item_blocks), [33, 32, 31, 28])), 0)::INT
-           AS lags_available
+       coalesce(len(list_intersect(list_intersect(shop_blocks, item_blocks), [33, 32, 31, 28])),
+                0)::INT AS lags_available
 FROM forecast_requests LEFT JOIN pairs USING (shop_id, item_id)
 LEFT JOIN by_shop USING (shop_id) LEFT JOIN by_item USING (item_id)
 """

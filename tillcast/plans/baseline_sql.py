@@ -37,7 +37,8 @@ _STATS_AND_CODES = """
        (SELECT code FROM codes WHERE column_name = 'item_name' AND name = item_name)
            AS item_name_code,
        item_category_id,
-       (SELECT code FROM codes WHERE column_name = 'item_category_name' AND name = item_category_name)
+       (SELECT code FROM codes
+        WHERE column_name = 'item_category_name' AND name = item_category_name)
            AS item_category_name_code,
        (SELECT code FROM codes WHERE column_name = 'shop_name' AND name = shop_name)
            AS shop_name_code"""

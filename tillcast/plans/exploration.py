@@ -1,6 +1,6 @@
 """Getting to know a history before modelling it: ranges, distributions, outliers and sizes."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillcast.columns import (
@@ -18,9 +18,16 @@ from tillcast.columns import (
 )
 from tillcast.functions.calendar import block_month, block_of
 from tillcast.operators.dimensions import in_forecast_scope
-from tillcast.operators.profile import box_stats, breakdown, describe_values, joint_histograms
+from tillcast.operators.monthly import MONTH_STATS
+from tillcast.operators.profile import (
+    box_stats,
+    breakdown,
+    describe,
+    describe_values,
+    joint_histograms,
+)
 from tillcast.operators.quantiles import stack_values
-from tillcast.operators.screening import has_positive_totals, verdict
+from tillcast.operators.screening import has_positive_totals, is_within_limits, verdict
 from tillcast.operators.sketches import approx_describe, estimate_grid_size
 from tillcast.operators.stacking import tally
 from tillcast.operators.windows import with_next_value
@@ -52,10 +59,10 @@ def sales_numeric_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sales_date_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show the dates that each month's records cover; the row without a block is for all of them."""
+    """Show the dates that each month's records cover; the row without a block covers them all."""
     days = read_table(spark, data_dir, "daily_sales").groupBy(BLOCK, DATE).count()
 
-    def records(condition):
+    def records(condition: Column) -> Column:
         return F.coalesce(F.sum(F.when(condition, F.col("count"))), F.lit(0))
 
     coverage = [
@@ -72,7 +79,8 @@ def sales_date_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sales_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sum and average monthly units by month of the year, by category and by shop."""
-    dimensions = {"month": block_month(F.col(BLOCK)), "category": F.col(CATEGORY), "shop": F.col(SHOP)}
+    month = block_month(F.col(BLOCK))
+    dimensions = {"month": month, "category": F.col(CATEGORY), "shop": F.col(SHOP)}
     return breakdown(_months_with_sales(spark, data_dir), "item_cnt", dimensions)
 
 
@@ -93,20 +101,37 @@ def monthly_outlier_screen(spark: SparkSession, data_dir: str) -> DataFrame:
     return months.select(*CELL, "item_cnt", PRICE, verdict().alias("verdict"))
 
 
-def split_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def monthly_stage_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Describe the monthly statistics at each stage of screening, to see what each rule removes.
+
+    The stages are all months in scope, those with positive totals, and those within the limits too.
+    """
+    stages = F.array(
+        F.lit("scoped"),
+        F.when(has_positive_totals(), "positive"),
+        F.when(has_positive_totals() & is_within_limits(), "kept"),
+    )
+    months = scoped_months(*read_tables(spark, data_dir, *INPUT_TABLES))
+    staged = months.withColumn("stage", F.explode(stages)).where("stage IS NOT NULL")
+    return describe(staged, MONTH_STATS, ["stage"])
+
+
+def split_row_counts(
+    spark: SparkSession, data_dir: str, *, forecast_block: int = FORECAST_BLOCK
+) -> DataFrame:
     """Count what scoping leaves of the sales, and how selling months divide among the splits."""
     sales, products, requests = read_tables(spark, data_dir, *INPUT_TABLES)
     daily = sales.select(F.lit(False).alias("scoped")).union(
         in_forecast_scope(sales, requests).select(F.lit(True))
     )
     series = with_next_value(selling_months(sales, products, requests), "item_cnt", MONTH_UNITS)
-    split = F.when(F.col(MONTH_UNITS).isNotNull(), rolling_timeline().split())
+    split = F.when(F.col(MONTH_UNITS).isNotNull(), rolling_timeline(forecast_block).split())
     daily_stages = {"all_sales": F.count_if(~F.col("scoped")), "scoped_sales": F.count_if("scoped")}
     series_stages = {
         "series": F.count("*"),
         TRAIN: F.count_if(split == TRAIN),
         VALIDATION: F.count_if(split == VALIDATION),
-        "test": F.count_if(F.col(BLOCK) == FORECAST_BLOCK - 1),
+        "test": F.count_if(F.col(BLOCK) == forecast_block - 1),
     }
     counts = tally(daily, daily_stages, total=daily_stages["all_sales"]).union(
         tally(series, series_stages, total=series_stages["series"])

@@ -4,6 +4,7 @@ from tillcast.plans.records_sql import SALES_IN_FORECAST_SCOPE
 from tillcast.plans.rolling_features_sql import (
     ROLLING_WINDOW_FEATURES,
     SCOPED_MONTHS,
+    SELLING_MONTHS,
     SUMMARY_STATISTICS,
 )
 
@@ -75,6 +76,17 @@ SELECT date_block_num, shop_id, item_id, item_cnt, item_price,
 FROM ({SCOPED_MONTHS})
 """
 
+MONTHLY_STAGE_PROFILE = f"""
+WITH staged AS (
+    SELECT 'scoped' AS stage, * FROM ({SCOPED_MONTHS})
+    UNION ALL SELECT 'positive', * FROM ({_MONTHS_WITH_SALES})
+    UNION ALL SELECT 'kept', * FROM ({SELLING_MONTHS}))
+SELECT stage, column_name, {SUMMARY_STATISTICS}
+FROM staged UNPIVOT INCLUDE NULLS (
+    value FOR column_name IN (item_price, mean_item_price, item_cnt, mean_item_cnt, transactions))
+GROUP BY ALL
+"""
+
 SPLIT_ROW_COUNTS = f"""
 WITH series AS ({ROLLING_WINDOW_FEATURES}),
 labelled AS (FROM series WHERE item_cnt_month IS NOT NULL),

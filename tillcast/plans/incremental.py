@@ -35,7 +35,8 @@ class MonthlySalesTable:
     """Totals per cell. ``merge_action`` says what the feed has done to a cell of the history."""
 
     def __init__(self, spark: SparkSession, root: str):
-        self.table = KeyedTable(spark, root, f"{CELL_SCHEMA}, {TOTALS_SCHEMA}, {ACTION} string", CELL)
+        schema = f"{CELL_SCHEMA}, {TOTALS_SCHEMA}, {ACTION} string"
+        self.table = KeyedTable(spark, root, schema, CELL)
 
     def build(self, sales: DataFrame) -> None:
         self.table.upsert(sum_sales(sales).withColumn(ACTION, F.lit(UNCHANGED)))
@@ -110,21 +111,26 @@ def _units_before(lag: int) -> Column:
     return F.when(item_stored & shop_stored, F.col(lag_name("before", lag)))
 
 
-def monthly_sales_upsert(
-    spark: SparkSession, data_dir: str, *, output_dir: str | None = None, deliveries: int = 2
+def merge_monthly_sales(
+    spark: SparkSession, data_dir: str, *, output_dir: str | None = None
 ) -> DataFrame:
-    """Merge the feed into the stored monthly table, building that first if it does not exist.
-
-    The feed is applied ``deliveries`` times; any after the first finds nothing new.
-    """
+    """Merge the feed into the stored monthly table, building that first if it does not exist."""
     monthly = MonthlySalesTable(spark, f"{job_folder(spark, output_dir)}/monthly_sales")
     if not monthly.table.exists():
         monthly.build(read_table(spark, data_dir, "daily_sales"))
-    for _ in range(deliveries):
-        monthly.merge(read_table(spark, data_dir, "sales_feed"))
+    monthly.merge(read_table(spark, data_dir, "sales_feed"))
     return monthly.read()
 
 
+def monthly_sales_upsert(
+    spark: SparkSession, data_dir: str, *, output_dir: str | None = None
+) -> DataFrame:
+    """Merge the feed into the monthly table twice, as a retry would; the second adds nothing."""
+    output_dir = job_folder(spark, output_dir)
+    merge_monthly_sales(spark, data_dir, output_dir=output_dir)
+    return merge_monthly_sales(spark, data_dir, output_dir=output_dir)
+
+
 def lag_panel_refresh(
     spark: SparkSession, data_dir: str, *, output_dir: str | None = None
 ) -> DataFrame:

@@ -12,7 +12,8 @@ def _whole(column: str, data_type: str) -> str:
 
 SALES_CSV_INGEST = rf"""
 WITH cut AS (
-    SELECT *, [trim(f, ' "' || chr(13) || chr(65279)) FOR f IN string_split(line_text, ',')] AS fields
+    SELECT *, [trim(f, ' "' || chr(13) || chr(65279)) FOR f IN string_split(line_text, ',')]
+              AS fields
     FROM sales_csv_lines),
 headers AS (SELECT file_name, fields AS names FROM cut WHERE line_no = 1),
 texts AS (
@@ -26,14 +27,16 @@ typed AS (
               try_strptime(date_text, '%d.%m.%Y')::DATE, NULL) AS sale_date,
            {_whole("date_block_num", "INT")}, {_whole("shop_id", "BIGINT")},
            {_whole("item_id", "BIGINT")},
-           TRY_CAST(regexp_extract(item_price_text, '^-?[0-9]+(\.[0-9]+)?$') AS DOUBLE) AS item_price,
+           TRY_CAST(regexp_extract(item_price_text, '^-?[0-9]+(\.[0-9]+)?$') AS DOUBLE)
+               AS item_price,
            {_whole("item_cnt_day", "INT")}
     FROM texts)
 SELECT file_name, line_no,
        CASE WHEN NOT good_header THEN 'bad_header'
             WHEN NOT complete THEN 'field_count'
             WHEN date_text <> '' AND sale_date IS NULL THEN 'bad_date'
-            WHEN date_block_num IS NULL OR shop_id IS NULL OR item_id IS NULL OR item_cnt_day IS NULL
+            WHEN date_block_num IS NULL OR shop_id IS NULL OR item_id IS NULL
+                 OR item_cnt_day IS NULL
                  OR (item_price_text <> '' AND isfinite(item_price) IS NOT TRUE) THEN 'bad_number'
             ELSE 'ok' END AS status,
        if(status = 'ok', sale_date, NULL) AS sale_date,

@@ -23,6 +23,11 @@ from tillcast.sources.tables import read_table, read_tables
 from tillcast.timeline import FORECAST_BLOCK, LAGS
 
 
+def monthly_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Roll all daily sales up to units, mean price and number of records per cell."""
+    return as_monthly_sales(sum_sales(read_table(spark, data_dir, "daily_sales")))
+
+
 def monthly_sales_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Roll the daily sales of listed items up to sums, means and record counts per cell."""
     totals = listed_totals(*read_tables(spark, data_dir, "daily_sales", "products"))
@@ -37,15 +42,17 @@ def period_encodings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def active_month_panel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pair each month's active shops with its active items, with zeros where nothing sold."""
-    monthly = as_monthly_sales(sum_sales(read_table(spark, data_dir, "daily_sales")))
-    return Grid.active(monthly.select(*CELL, UNITS, PRICE)).expand().drop(SHOP_GROUP)
+    monthly = monthly_sales(spark, data_dir).select(*CELL, UNITS, PRICE)
+    return Grid.active(monthly).expand().drop(SHOP_GROUP)
 
 
-def full_month_panel(spark: SparkSession, data_dir: str) -> DataFrame:
+def full_month_panel(
+    spark: SparkSession, data_dir: str, *, forecast_block: int = FORECAST_BLOCK
+) -> DataFrame:
     """Give every shop and item in forecast scope a row in every month of history."""
     tables = read_tables(spark, data_dir, "daily_sales", "products", "forecast_requests")
     monthly = as_monthly_stats(scoped_totals(*tables)).drop(CATEGORY)
-    panel = Grid.gap_free(monthly, FORECAST_BLOCK - 1).expand()
+    panel = Grid.gap_free(monthly, forecast_block - 1).expand()
     return panel.withColumns(block_calendar(F.col(BLOCK))).select(
         *CELL, "year", "month", *MONTH_STATS
     )

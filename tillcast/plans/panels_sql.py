@@ -50,6 +50,12 @@ def encodings(sales: str) -> str:
 IN_SCOPE = """shop_id IN (SELECT shop_id FROM forecast_requests)
       AND item_id IN (SELECT item_id FROM forecast_requests)"""
 
+MONTHLY_SALES = """
+SELECT date_block_num, shop_id, item_id, sum(item_cnt_day)::BIGINT AS item_cnt_day,
+       avg(item_price) AS item_price, count(*) AS transactions
+FROM daily_sales GROUP BY ALL
+"""
+
 MONTHLY_SALES_STATS = """
 SELECT date_block_num, shop_id, item_id, item_category_id,
        coalesce(sum(item_price), 0) AS item_price, avg(item_price) AS mean_item_price,

@@ -1,8 +1,8 @@
 """Features of the rolling forecast, which follows each pair along the months in which it sold.
 
 A *selling month* is a month of a listed item in forecast scope with 1 to 20 units at a plausible
-price. ``item_price`` is the sum of the month's daily prices, and the label ``item_cnt_month`` is the
-units of the pair's next selling month, however much later that is.
+price. ``item_price`` is the sum of the month's daily prices, and the label ``item_cnt_month`` is
+the units of the pair's next selling month, however much later that is.
 """
 
 from collections.abc import Sequence
@@ -87,7 +87,8 @@ def scoped_months(sales: DataFrame, products: DataFrame, requests: DataFrame) ->
 
 
 def selling_months(sales: DataFrame, products: DataFrame, requests: DataFrame) -> DataFrame:
-    return scoped_months(sales, products, requests).where(has_positive_totals() & is_within_limits())
+    months = scoped_months(sales, products, requests)
+    return months.where(has_positive_totals() & is_within_limits())
 
 
 def with_windows_and_label(series: DataFrame, keys: Sequence[str] = PAIR) -> DataFrame:
@@ -102,8 +103,8 @@ class RollingFeatures:
         sales: DataFrame,
         products: DataFrame,
         requests: DataFrame,
-        features: Sequence[str] = tuple(MODEL_INPUTS),
         forecast_block: int = FORECAST_BLOCK,
+        features: Sequence[str] = tuple(MODEL_INPUTS),
     ):
         self.requests = requests
         self.features = list(features)
@@ -139,29 +140,36 @@ def carry_latest(requests: DataFrame, monthly: DataFrame, columns: Sequence[str]
     return materialize(attach(requests, newest, PAIR).select(*REQUEST, "source_block", *columns))
 
 
-def rolling_training_features(spark: SparkSession, data_dir: str) -> DataFrame:
+def rolling_training_features(
+    spark: SparkSession, data_dir: str, *, forecast_block: int = FORECAST_BLOCK
+) -> DataFrame:
     """Build the rolling forecast's training and validation table: ten inputs and the label."""
-    return RollingFeatures(*read_tables(spark, data_dir, *INPUT_TABLES)).training()
+    return RollingFeatures(*read_tables(spark, data_dir, *INPUT_TABLES), forecast_block).training()
 
 
-def rolling_scoring_features(spark: SparkSession, data_dir: str) -> DataFrame:
+def rolling_scoring_features(
+    spark: SparkSession, data_dir: str, *, forecast_block: int = FORECAST_BLOCK
+) -> DataFrame:
     """Give every request the ten inputs of the rolling forecast, also for pairs that never sold."""
-    return RollingFeatures(*read_tables(spark, data_dir, *INPUT_TABLES)).scoring()
+    return RollingFeatures(*read_tables(spark, data_dir, *INPUT_TABLES), forecast_block).scoring()
 
 
-def rolling_full_feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
+def rolling_full_feature_table(
+    spark: SparkSession, data_dir: str, *, forecast_block: int = FORECAST_BLOCK
+) -> DataFrame:
     """Build all 23 rolling features for training, validation and scoring rows in one table.
 
     Features describe the month before the one predicted, so scoring rows carry the calendar of the
     last month of history.
     """
-    features = RollingFeatures(*read_tables(spark, data_dir, *INPUT_TABLES), ALL_FEATURES)
+    tables = read_tables(spark, data_dir, *INPUT_TABLES)
+    features = RollingFeatures(*tables, forecast_block, ALL_FEATURES)
     labelled = features.training().withColumns(block_calendar(F.col(BLOCK)))
     scoring = features.scoring().withColumns(
         {
             SPLIT: F.lit(SCORING),
-            BLOCK: F.lit(FORECAST_BLOCK),
-            **block_calendar(F.lit(FORECAST_BLOCK - 1)),
+            BLOCK: F.lit(forecast_block),
+            **block_calendar(F.lit(forecast_block - 1)),
         }
     )
     numbers = (f"double({feature}) AS {feature}" for feature in ALL_FEATURES)
@@ -170,9 +178,11 @@ def rolling_full_feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def rolling_feature_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+def rolling_feature_profile(
+    spark: SparkSession, data_dir: str, *, forecast_block: int = FORECAST_BLOCK
+) -> DataFrame:
     """Describe each model input per split, to show whether scoring rows resemble training rows."""
-    features = RollingFeatures(*read_tables(spark, data_dir, *INPUT_TABLES))
+    features = RollingFeatures(*read_tables(spark, data_dir, *INPUT_TABLES), forecast_block)
     scoring = features.scoring().withColumn(SPLIT, F.lit(SCORING))
     rows = features.training().unionByName(scoring, allowMissingColumns=True)
     return describe(rows, MODEL_INPUTS, [SPLIT])
@@ -191,9 +201,12 @@ def price_history_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_price_features(prices, history=prices).select(*prices.columns, *PRICE_FEATURES)
 
 
-def target_mean_encodings(spark: SparkSession, data_dir: str) -> DataFrame:
+def target_mean_encodings(
+    spark: SparkSession, data_dir: str, *, forecast_block: int = FORECAST_BLOCK
+) -> DataFrame:
     """Encode shop, item, pair, year and month by their mean label in the training months."""
-    features = RollingFeatures(*read_tables(spark, data_dir, *INPUT_TABLES), list(TARGET_MEANS))
+    tables = read_tables(spark, data_dir, *INPUT_TABLES)
+    features = RollingFeatures(*tables, forecast_block, list(TARGET_MEANS))
     return features.labelled.select(SPLIT, *CELL, "year", "month", MONTH_UNITS, *TARGET_MEANS)
 
 
@@ -214,10 +227,12 @@ def item_median_scoring_fill(spark: SparkSession, data_dir: str) -> DataFrame:
     return fill_mean(by_item, columns)
 
 
-def zero_filled_rolling_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compute the window features on the gap-free panel, where a month without sales counts as 0."""
+def zero_filled_rolling_features(
+    spark: SparkSession, data_dir: str, *, forecast_block: int = FORECAST_BLOCK
+) -> DataFrame:
+    """Compute the window features on the gap-free panel, where a month without sales is a 0."""
     monthly = scoped_months(*read_tables(spark, data_dir, *INPUT_TABLES))
     cells = monthly.select(*CELL, CATEGORY, "item_cnt", PRICE)
-    panel = Grid.gap_free(cells, FORECAST_BLOCK - 1, item_columns=[CATEGORY]).expand()
+    panel = Grid.gap_free(cells, forecast_block - 1, item_columns=[CATEGORY]).expand()
     features = with_windows_and_label(panel.where(is_within_limits()), [ITEM, SHOP_GROUP, SHOP])
     return features.select(*CELL, CATEGORY, "item_cnt", *RECENT_DEMAND, MONTH_UNITS)

@@ -10,7 +10,8 @@ FROM ({CALENDAR_UNIT_LAGS}) WHERE date_block_num BETWEEN 13 AND 33
 """
 
 LAST_MONTH_FORECAST = """
-SELECT id, shop_id, item_id, least(greatest(coalesce(sum(item_cnt_day), 0), 0), 20) AS item_cnt_month
+SELECT id, shop_id, item_id,
+       least(greatest(coalesce(sum(item_cnt_day), 0), 0), 20) AS item_cnt_month
 FROM forecast_requests
 LEFT JOIN (FROM daily_sales WHERE date_block_num = 33) USING (shop_id, item_id)
 GROUP BY ALL

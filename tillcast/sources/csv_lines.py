@@ -1,8 +1,8 @@
 """Daily sales from untrusted CSV deliveries, in which every file has its own header.
 
 Spark's CSV reader applies one header to all files and cannot say which line broke which rule. Here
-lines are rows ``(file_name, line_no, line_text)`` and each is joined to its file's layout, so a very
-large file is still parsed by many tasks.
+lines are rows ``(file_name, line_no, line_text)`` and each is joined to its file's layout, so a
+very large file is still parsed by many tasks.
 """
 
 from pyspark.sql import Column, DataFrame, Window

@@ -30,7 +30,8 @@ def shared_folder(spark: SparkSession) -> str:
 
 def scratch_path(spark: SparkSession) -> str:
     """An unused path for data that is needed only until the application ends."""
-    return files.create_temporary_folder(spark, f"{shared_folder(spark)}/tillcast-scratch") + "/data"
+    folder = files.create_temporary_folder(spark, f"{shared_folder(spark)}/tillcast-scratch")
+    return f"{folder}/data"
 
 
 def job_folder(spark: SparkSession, output_dir: str | None) -> str:

@@ -57,7 +57,7 @@ class KeyedTable(_VersionedTable):
         self.keys = keys
 
     def upsert(self, rows: DataFrame, tag: str = "", records: DataFrame | None = None) -> None:
-        """Insert or replace ``rows``, noting in the same change which feed ``records`` they hold."""
+        """Insert or replace ``rows``, noting in the same change the feed ``records`` they hold."""
         versions = self.versions.complete()
         if tag and any(version.tag == tag for version in versions):
             return
@@ -81,7 +81,8 @@ class KeyedTable(_VersionedTable):
 
     def unmerged(self, feed: DataFrame) -> DataFrame:
         """One copy of each record in ``feed`` that no earlier upsert has noted."""
-        noted = [v for v in self.versions.complete() if files.exists(self.spark, f"{v.path}/records")]
+        versions = self.versions.complete()
+        noted = [v for v in versions if files.exists(self.spark, f"{v.path}/records")]
         merged = self._read(noted, "records", f"{RECORD_ID} bigint")
         return feed.dropDuplicates([RECORD_ID]).join(merged, RECORD_ID, "anti")
 

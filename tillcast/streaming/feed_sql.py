@@ -1,4 +1,4 @@
-"""The final results of the ``feed`` jobs in plain DuckDB SQL, which the tests compare them with."""
+"""The final results of ``feed`` in plain DuckDB SQL, which the tests compare them with."""
 
 from tillcast.plans.panels_sql import encodings
 from tillcast.plans.simple_models_sql import LAST_MONTH_FORECAST

@@ -9,6 +9,7 @@ count. State therefore only grows, and is kept in RocksDB rather than on the hea
 
 from collections.abc import Callable
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader
 
@@ -54,9 +55,21 @@ def stream_table(
 
 
 def stream_feed(spark: SparkSession, data_dir: str, where: Column | None = None) -> DataFrame:
-    """The sales feed, or its records that meet ``where``, each once however often it is delivered."""
+    """The feed's records, or those that meet ``where``, each once however often it is delivered.
+
+    Stateful deduplication has no map-side step, so a sender stuck resending one record would flood
+    a single task. Copies within an Arrow batch are therefore dropped before the shuffle.
+    """
+
+    # Nested, so that it is sent by value and the executors need not have this package.
+    def thin_out(batches):
+        for batch in batches:
+            _, first_places = np.unique(batch[RECORD_ID].to_numpy(), return_index=True)
+            yield batch.take(first_places)
+
     feed = stream_table(spark, data_dir, "sales_feed")
-    return (feed if where is None else feed.where(where)).dropDuplicates([RECORD_ID])
+    selected = feed if where is None else feed.where(where)
+    return selected.mapInArrow(thin_out, feed.schema).dropDuplicates([RECORD_ID])
 
 
 def keep_current(aggregate: DataFrame, keys: list[str], folder: str) -> DataFrame:
@@ -73,7 +86,7 @@ def run_stream(stream: DataFrame, folder: str, write: BatchWriter) -> None:
     """
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        # State is committed by computing the batch, which must happen once even if it is not stored.
+        # Computing the batch commits the state, so it happens once even if nothing is stored.
         batch.persist().count()
         try:
             write(batch, f"batch-{batch_id}")

@@ -14,9 +14,11 @@ from tillcast.operators.monthly import (
     roll_up,
     sum_sales,
 )
+from tillcast.operators.sizing import is_small
 from tillcast.operators.windows import latest_rows, with_recent_demand
 from tillcast.plans.ingest import SalesIntake
 from tillcast.sources.csv_lines import number_lines, read_raw_lines
+from tillcast.sources.scratch import materialize
 from tillcast.sources.stored_tables import KeyedTable
 from tillcast.streaming.runner import (
     file_source,
@@ -56,8 +58,10 @@ def stream_pair_recent_features(
 
     def revise(changed_months: DataFrame, tag: str) -> None:
         months.upsert(changed_months, tag)
-        touched = changed_months.select(PAIR).distinct()
+        touched = materialize(changed_months.select(PAIR).distinct())
         selling = months.read().where(F.col(UNITS).between(1, MAX_UNITS))
+        if is_small(touched):
+            selling = selling.join(F.broadcast(touched), PAIR, "semi")
         # A pair left without such a month keeps one row of nulls, which replaces its old features.
         series = touched.join(selling.withColumnRenamed(UNITS, "item_cnt"), PAIR, "left")
         features.upsert(latest_rows(with_recent_demand(series)), tag)
@@ -81,7 +85,8 @@ def stream_csv_monthly_totals(
     folder = stream_folder(spark, output_dir, "csv_monthly_totals")
     keys = [BLOCK, SHOP]
     intake = SalesIntake(spark, folder)
-    totals = KeyedTable(spark, f"{folder}/table", f"{BLOCK} int, {SHOP} bigint, {TOTALS_SCHEMA}", keys)
+    schema = f"{BLOCK} int, {SHOP} bigint, {TOTALS_SCHEMA}"
+    totals = KeyedTable(spark, f"{folder}/table", schema, keys)
 
     def add(lines: DataFrame, tag: str) -> None:
         added = sum_sales(intake.take_in(lines, tag), keys)

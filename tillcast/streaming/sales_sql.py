@@ -1,17 +1,14 @@
-"""The final results of the ``sales`` jobs in plain DuckDB SQL, which the tests compare them with."""
+"""The final results of ``sales`` in plain DuckDB SQL, which the tests compare them with."""
 
 from tillcast.plans.ingest_sql import SALES_CSV_INGEST
+from tillcast.plans.panels_sql import MONTHLY_SALES
 from tillcast.plans.rolling_features_sql import PAIR_WINDOWS, RECENT_DEMAND
 
-STREAM_MONTHLY_SALES = """
-SELECT date_block_num, shop_id, item_id, sum(item_cnt_day)::BIGINT AS item_cnt_day,
-       avg(item_price) AS item_price, count(*) AS transactions
-FROM daily_sales GROUP BY ALL
-"""
+STREAM_MONTHLY_SALES = MONTHLY_SALES
 
 STREAM_PAIR_RECENT_FEATURES = f"""
 WITH months AS (
-    SELECT date_block_num, shop_id, item_id, item_cnt_day AS item_cnt FROM ({STREAM_MONTHLY_SALES})),
+    SELECT date_block_num, shop_id, item_id, item_cnt_day AS item_cnt FROM ({MONTHLY_SALES})),
 features AS (SELECT *, {RECENT_DEMAND} FROM months WHERE item_cnt BETWEEN 1 AND 20 {PAIR_WINDOWS})
 SELECT shop_id, item_id, date_block_num, item_cnt, item_cnt_shifted1, item_cnt_shifted2,
        item_cnt_shifted3, item_cnt_mean, item_cnt_std, item_trend
