@@ -1,8 +1,10 @@
 import os
+from contextlib import ExitStack
 
 import pytest
 
 from tests.datasets import awkward_tables, write_tables
+from tests.settings import NOTHING_IS_SMALL, configured
 from tillcast.session import create_session
 
 
@@ -38,31 +40,13 @@ def awkward_dir(tmp_path_factory):
 @pytest.fixture
 def configure(spark):
     """Change Spark settings for one test."""
-    previous = {}
-
-    def change(settings):
-        for key, value in settings.items():
-            previous.setdefault(key, spark.conf.get(key, None))
-            spark.conf.set(key, value)
-
-    yield change
-    for key, value in previous.items():
-        if value is None:
-            spark.conf.unset(key)
-        else:
-            spark.conf.set(key, value)
+    with ExitStack() as stack:
+        yield lambda settings: stack.enter_context(configured(spark, settings))
 
 
 @pytest.fixture
 def nothing_is_small(configure):
-    """Take the code paths for tables that cannot be broadcast or held by one task."""
-    configure(
-        {
-            "spark.sql.autoBroadcastJoinThreshold": "-1",
-            "spark.sql.adaptive.coalescePartitions.enabled": "false",
-            "spark.sql.shuffle.partitions": "4",
-        }
-    )
+    configure(NOTHING_IS_SMALL)
 
 
 @pytest.fixture(params=["small", "large"])

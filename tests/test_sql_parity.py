@@ -1,27 +1,31 @@
-"""Every job whose result SQL can state is compared with that SQL, row for row."""
+"""Every job whose result SQL can state is compared with that SQL, row for row.
+
+On tables this small a job mostly waits for Spark to plan it, so the selected jobs of a data set are
+run side by side before the first comparison.
+"""
 
 import importlib
 import importlib.util
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
-from tests.comparing import assert_matches_sql
+from tests.comparing import assert_same_rows, run_sql
 from tests.datasets import write_tables
+from tests.settings import NOTHING_IS_SMALL, configured
 from tillcast.cli import find_jobs
 from tillcast.sources.schemas import TABLES
 
-
-def jobs_with_sql():
-    """The SQL of ``module.job`` is the constant ``JOB`` in ``module_sql``."""
-    for name, job in find_jobs().items():
-        sql_module = f"{job.__module__}_sql"
-        if importlib.util.find_spec(sql_module):
-            sql = getattr(importlib.import_module(sql_module), name.upper(), None)
-            if sql:
-                yield pytest.param(job, sql, id=name)
+JOBS = find_jobs()
+DATA_SETS = {"sample_dir": {}, "awkward_dir": NOTHING_IS_SMALL, "empty_dir": {}}
 
 
-each_job = pytest.mark.parametrize("job, sql", list(jobs_with_sql()))
+def sql_of(name: str) -> str | None:
+    """The SQL of ``module.job`` is the constant ``JOB`` in ``module_sql``."""
+    module = f"{JOBS[name].__module__}_sql"
+    if importlib.util.find_spec(module) is None:
+        return None
+    return getattr(importlib.import_module(module), name.upper(), None)
 
 
 @pytest.fixture(scope="module")
@@ -29,16 +33,21 @@ def empty_dir(tmp_path_factory):
     return write_tables(tmp_path_factory.mktemp("empty"), dict.fromkeys(TABLES, []))
 
 
-@each_job
-def test_sample_tables(spark, sample_dir, job, sql):
-    assert_matches_sql(job(spark, sample_dir), sql, sample_dir)
+@pytest.fixture(scope="module", params=DATA_SETS)
+def finished_runs(request, spark):
+    """The data folder, and a finished future with the result of each selected job."""
+    data_dir = request.getfixturevalue(request.param)
+    tests = (test for test in request.session.items if test.module is request.module)
+    names = sorted({test.callspec.params["name"] for test in tests})
 
+    def run(name):
+        return JOBS[name](spark, data_dir).toArrow()
 
-@each_job
-def test_awkward_tables_without_broadcasts(spark, nothing_is_small, awkward_dir, job, sql):
-    assert_matches_sql(job(spark, awkward_dir), sql, awkward_dir)
+    with configured(spark, DATA_SETS[request.param]), ThreadPoolExecutor(8) as pool:
+        return data_dir, {name: pool.submit(run, name) for name in names}
 
 
-@each_job
-def test_empty_tables(spark, empty_dir, job, sql):
-    assert_matches_sql(job(spark, empty_dir), sql, empty_dir)
+@pytest.mark.parametrize("name", [name for name in JOBS if sql_of(name)])
+def test_job_matches_its_sql(finished_runs, name):
+    data_dir, runs = finished_runs
+    assert_same_rows(runs[name].result(), run_sql(sql_of(name), data_dir))

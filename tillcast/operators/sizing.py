@@ -4,19 +4,23 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillcast.sources.scratch import materialize
 
+# The compressed input that keeps a task busy when each of its rows is expensive.
+BYTES_PER_BUSY_TASK = 100_000
+
 
 def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-def is_small(df: DataFrame) -> bool:
-    """Whether the size of ``df`` is within ``spark.sql.autoBroadcastJoinThreshold``.
+def estimated_bytes(df: DataFrame) -> int:
+    """Spark's own estimate, from the sizes of the files read; no job runs."""
+    return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
-    The size is Spark's own estimate from the sizes of the files read, so no job runs.
-    """
-    size = df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+
+def is_small(df: DataFrame) -> bool:
+    """Whether ``df`` is within ``spark.sql.autoBroadcastJoinThreshold``."""
     limit = df.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return int(str(size)) <= limit
+    return estimated_bytes(df) <= limit
 
 
 def measured(df: DataFrame) -> DataFrame:
@@ -26,3 +30,12 @@ def measured(df: DataFrame) -> DataFrame:
     written out; its files then tell the true size.
     """
     return df if is_small(df) else materialize(df)
+
+
+def spread_if_small(df: DataFrame, *keys: str) -> DataFrame:
+    """Hash a small input over several tasks, ahead of work that multiplies its size or cost.
+
+    Spark would read it with one task. A large input has enough splits and is left as it is.
+    """
+    tasks = min(estimated_bytes(df) // BYTES_PER_BUSY_TASK, shuffle_partitions(df.sparkSession))
+    return df.repartition(tasks, *keys) if tasks > 1 and is_small(df) else df

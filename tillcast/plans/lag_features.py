@@ -1,7 +1,6 @@
 """Features of the lag forecast: 40 calendar lags on the grid of active shops and items."""
 
 import dataclasses
-from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,6 +25,7 @@ from tillcast.operators.impute import fill_constants, fill_median
 from tillcast.operators.joins import attach
 from tillcast.operators.monthly import as_encodings, roll_up, sum_sales
 from tillcast.operators.quantiles import COLUMN_NAME, MEDIAN, Distribution
+from tillcast.operators.sizing import spread_if_small
 from tillcast.sources.scratch import materialize
 from tillcast.sources.tables import read_tables, report_table
 from tillcast.timeline import FORECAST_BLOCK, LAGS, Timeline
@@ -53,39 +53,35 @@ class LagFeatures:
         self.timeline = timeline
         self.grid = _encoded_grid(sales, products)
 
-    @cached_property
-    def prices(self) -> Distribution:
-        """Price lags of the training and validation cells, and prices of all cells past warm-up."""
-        blocks_by_lag = {0: self.timeline.past_warm_up()}
-        blocks_by_lag |= dict.fromkeys(LAGS, self.timeline.in_a_split())
+    def price_lags(self) -> Distribution:
+        """The price lags of the training and validation cells, before filling."""
+        blocks_by_lag = dict.fromkeys(LAGS, self.timeline.in_a_split())
         return Distribution(self.grid.values(PRICE_MEASURES, blocks_by_lag))
 
-    @cached_property
-    def _medians(self) -> dict[str, float]:
-        return self.prices.medians()
-
     def training(self) -> DataFrame:
         """Split, ``MODEL_INPUTS`` and log label of every training and validation cell."""
         panel = self.grid.expand(LAGS, self.timeline.in_a_split())
-        filled = fill_constants(panel, self._medians | NO_UNITS)
-        return filled.select(
+        return fill_constants(panel, self.price_lags().medians() | NO_UNITS).select(
             self.timeline.split().alias(SPLIT), *MODEL_INPUTS, log_demand(F.col(UNITS)).alias(LABEL)
         )
 
     def scoring(self, requests: DataFrame) -> DataFrame:
         """Id and ``MODEL_INPUTS`` of every request, for the month to forecast.
 
-        A cell that was on the grid without a price takes the grid's median; a lag from off the grid
-        takes the median of the requests.
+        A cell that was on the grid without a price takes the median of all cells past the warm-up;
+        a lag from off the grid takes the median of the requests.
         """
-        block = self.timeline.forecast_block
+        prices = self.grid.values(PRICE_MEASURES, {0: self.timeline.past_warm_up()})
+        medians = Distribution(prices).medians()
         priced = dataclasses.replace(
             self.grid,
-            item_months=fill_constants(self.grid.item_months, self._medians),
-            shop_months=fill_constants(self.grid.shop_months, self._medians),
+            item_months=fill_constants(self.grid.item_months, medians),
+            shop_months=fill_constants(self.grid.shop_months, medians),
         )
-        lagged = priced.lags_for(with_category(requests, self.products), block, LAGS)
-        rows = materialize(lagged.withColumn(BLOCK, F.lit(block)).select(REQUEST_ID, *MODEL_INPUTS))
+        block = self.timeline.forecast_block
+        requests = with_category(spread_if_small(requests, REQUEST_ID), self.products)
+        lagged = priced.lags_for(requests, block, LAGS).withColumn(BLOCK, F.lit(block))
+        rows = materialize(lagged.select(REQUEST_ID, *MODEL_INPUTS))
         return fill_constants(fill_median(rows, PRICE_LAGS), NO_UNITS)
 
 
@@ -151,7 +147,7 @@ def approx_lag_fill_medians(
     cell_count = F.coalesce(sizes.agg(F.sum("grid_cells")).scalar(), F.lit(0))
     value_count = F.coalesce("value_count", F.lit(0))
     names = report_table(spark, zip(PRICE_LAGS), f"{COLUMN_NAME} string")
-    return names.join(features.prices.quantiles(MEDIAN), COLUMN_NAME, "left").select(
+    return names.join(features.price_lags().quantiles(MEDIAN), COLUMN_NAME, "left").select(
         COLUMN_NAME,
         value_count.alias("value_count"),
         (cell_count - value_count).alias("null_count"),

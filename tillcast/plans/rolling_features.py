@@ -36,6 +36,7 @@ from tillcast.operators.monthly import MONTH_STATS, as_monthly_stats
 from tillcast.operators.prices import PRICE_FEATURES, with_price_features
 from tillcast.operators.profile import describe
 from tillcast.operators.screening import has_positive_totals, is_within_limits
+from tillcast.operators.sizing import spread_if_small
 from tillcast.operators.windows import (
     latest_rows,
     shifted_names,
@@ -112,7 +113,9 @@ class RollingFeatures:
         split = F.when(F.col(MONTH_UNITS).isNotNull(), rolling_timeline(forecast_block).split())
         series = with_windows_and_label(selling_months(sales, products, requests))
         series = series.withColumns({SPLIT: split, **block_calendar(F.col(BLOCK))})
-        series = materialize(with_pair_target_mean(series, MONTH_UNITS, in_train, "shop_item_mean"))
+        series = with_pair_target_mean(series, MONTH_UNITS, in_train, "shop_item_mean")
+        unused = {CATEGORY, *ALL_FEATURES} - {PRICE, "item_cnt", *features}
+        series = materialize(series.drop(*unused))
 
         rows = series.where(F.col(SPLIT).isNotNull())
         missing = set(features) - set(rows.columns)
@@ -137,7 +140,8 @@ class RollingFeatures:
 def carry_latest(requests: DataFrame, monthly: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Store each request with ``columns`` of its pair's newest month, named by ``source_block``."""
     newest = latest_rows(monthly.select(*CELL, *columns)).withColumnRenamed(BLOCK, "source_block")
-    return materialize(attach(requests, newest, PAIR).select(*REQUEST, "source_block", *columns))
+    carried = attach(spread_if_small(requests, REQUEST_ID), newest, PAIR)
+    return materialize(carried.select(*REQUEST, "source_block", *columns))
 
 
 def rolling_training_features(

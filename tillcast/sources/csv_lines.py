@@ -17,6 +17,7 @@ from tillcast.functions.parsing import (
     parse_whole_number,
 )
 from tillcast.operators.joins import attach
+from tillcast.operators.sizing import spread_if_small
 from tillcast.sources.schemas import TABLES, csv_header
 from tillcast.sources.scratch import materialize
 
@@ -54,7 +55,8 @@ def parse_sales_lines(lines: DataFrame) -> DataFrame:
     Other statuses name the first rule broken: ``bad_header``, ``field_count``, ``bad_date`` or
     ``bad_number``.
     """
-    body = lines.where((F.col("line_no") > 1) & (F.btrim("line_text", F.lit(" \r")) != ""))
+    is_record = (F.col("line_no") > 1) & (F.btrim("line_text", F.lit(" \r")) != "")
+    body = spread_if_small(lines.where(is_record), "file_name", "line_no")
     cut = attach(body, _layouts(lines), ["file_name"]).withColumn("fields", _fields())
     texts = cut.withColumns(
         {

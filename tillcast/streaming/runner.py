@@ -14,14 +14,16 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader
 
 from tillcast.columns import RECORD_ID
+from tillcast.operators.sizing import shuffle_partitions
 from tillcast.session import default_settings
 from tillcast.sources.schemas import ddl
 from tillcast.sources.scratch import job_folder
 from tillcast.sources.stored_tables import KeyedTable
 from tillcast.sources.tables import locate_inputs
 
-# A backlog is worked off in micro-batches of this size, which bounds the cost of a retry.
-MAX_BATCH_BYTES = 16 * 2**30
+# A backlog is worked off in micro-batches of this much input per shuffle partition, which keeps
+# the cluster busy and bounds the cost of a retry.
+BATCH_BYTES_PER_TASK = 128 * 2**20
 
 STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -39,19 +41,21 @@ def stream_folder(spark: SparkSession, output_dir: str | None, name: str) -> str
     return f"{job_folder(spark, output_dir)}/streams/{name}"
 
 
-def file_source(spark: SparkSession, batch_bytes: int | None = MAX_BATCH_BYTES) -> DataStreamReader:
-    reader = spark.readStream
-    return reader.option("maxBytesPerTrigger", batch_bytes) if batch_bytes else reader
+def file_source(spark: SparkSession, single_batch: bool = False) -> DataStreamReader:
+    if single_batch:
+        return spark.readStream
+    limit = BATCH_BYTES_PER_TASK * shuffle_partitions(spark)
+    return spark.readStream.option("maxBytesPerTrigger", limit)
 
 
 def stream_table(
-    spark: SparkSession, data_dir: str, table: str, batch_bytes: int | None = MAX_BATCH_BYTES
+    spark: SparkSession, data_dir: str, table: str, single_batch: bool = False
 ) -> DataFrame:
     """Read ``TABLE.parquet`` as a stream: a folder that files are added to, or a single file."""
     name = f"{table}.parquet"
     locate_inputs(spark, data_dir, {table: [name]})
     # A file source takes folders and patterns only; braces make a pattern of a plain name.
-    return file_source(spark, batch_bytes).schema(ddl(table)).parquet(f"{data_dir}/{{{name}}}")
+    return file_source(spark, single_batch).schema(ddl(table)).parquet(f"{data_dir}/{{{name}}}")
 
 
 def stream_feed(spark: SparkSession, data_dir: str, where: Column | None = None) -> DataFrame:

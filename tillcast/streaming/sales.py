@@ -97,8 +97,8 @@ def stream_csv_monthly_totals(
         source = read_raw_lines(file_source(spark), f"{data_dir}/{raw_files}")
         run_stream(source, folder, lambda raw_lines, tag: add(number_lines(raw_lines), tag))
     else:
-        # One batch per run: a size limit could part a CSV file's lines from its header.
-        run_stream(stream_table(spark, data_dir, "sales_csv_lines", batch_bytes=None), folder, add)
+        # A size limit on batches could part a CSV file's lines from its header.
+        run_stream(stream_table(spark, data_dir, "sales_csv_lines", single_batch=True), folder, add)
     return totals.read().select(
         *keys, F.col("records").alias("record_count"), "units", mean_price().alias("avg_item_price")
     )
