@@ -37,7 +37,9 @@ def test_the_expanded_grid_is_never_shuffled(spark, sample_dir, explain, job):
     assert not re.search("Cartesian|NestedLoop|Python", plan)
 
 
-def test_the_widest_projection_is_compiled_in_any_session(spark, sample_dir, configure, explain):
+def test_the_widest_projection_is_compiled_in_any_session(
+    spark, either_size, sample_dir, configure, explain
+):
     configure({"spark.sql.codegen.maxFields": "100", "spark.sql.adaptive.enabled": "false"})
     code = explain(lag_features.lag_training_features(spark, sample_dir), "codegen")
     assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", code))) < JIT_LIMIT

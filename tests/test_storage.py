@@ -40,11 +40,11 @@ def test_a_repeated_append_adds_nothing(spark, tmp_path, rows):
     assert rows_of(table.read()) == [(1, "one"), (1, "two")]
 
 
-def test_the_newest_row_of_each_key_wins_across_snapshots(spark, tmp_path, rows, monkeypatch):
+def test_the_newest_row_of_each_key_wins(spark, either_size, tmp_path, rows, monkeypatch):
     monkeypatch.setattr(stored_tables, "SNAPSHOT_INTERVAL", 3)
     table = KeyedTable(spark, str(tmp_path), SCHEMA, ["key"])
     expected = {}
-    for step, keys in enumerate([(1, 2, 3), (2, 4), (2, 3), (5,), (1, 5)]):
+    for step, keys in enumerate([(1, 2, 3), (2, 4), (2, 3), (5,), (), (1, 5)]):
         changes = dict.fromkeys(keys, f"step {step}")
         table.upsert(rows(*changes.items()), f"step-{step}")
         table.upsert(rows((1, "replayed")), "step-0")

@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillcast.columns import BLOCK, CELL, ITEM, PAIR, SHOP, lag_name
+from tillcast.operators.impute import fill_constants
 from tillcast.operators.joins import attach
 from tillcast.operators.lags import lags_as_of, with_calendar_lags
 from tillcast.operators.quantiles import stack_values
@@ -65,12 +66,17 @@ class Grid:
             cells.select(SHOP).distinct().withColumn(BLOCK, every_block),
         )
 
-    def expand(self, lags: Sequence[int] = (), blocks: Column | None = None) -> DataFrame:
+    def expand(
+        self,
+        lags: Sequence[int] = (),
+        blocks: Column | None = None,
+        fills: Mapping[str, float] | None = None,
+    ) -> DataFrame:
         """One row per cell, with all measures and their ``lags``.
 
-        ``blocks`` is a condition that picks the months to return; lags still reach the others. The
-        result is partitioned by item and ``SHOP_GROUP``, and keeps the latter as a column so that a
-        window over pairs can name it and run without a shuffle.
+        ``blocks`` is a condition that picks the months to return; lags still reach the others.
+        ``fills`` gives columns a value in place of null. Without it, the result is known to be
+        partitioned by item and ``SHOP_GROUP``, so a window that names both needs no shuffle.
         """
         shop_count = self.shop_months.agg(F.count_distinct(SHOP)).first()[0]
         group_count = max(1, math.ceil(shop_count / SHOPS_PER_GROUP))
@@ -78,6 +84,8 @@ class Grid:
         items = _lagged(self._packed(group_count), ITEM, lags)
         if blocks is not None:
             shops, items = shops.where(blocks), items.where(blocks)
+        if fills:
+            shops, items = _prefilled(shops, lags, fills), _prefilled(items, lags, fills)
         panel = attach(items, shops, [BLOCK, SHOP_GROUP], "inner")
         unpacked = (
             f"try_element_at({lag_name('_sold', lag)}, {SHOP}).{name} AS {lag_name(name, lag)}"
@@ -85,7 +93,7 @@ class Grid:
             for name in _measures(self.cells)
         )
         return panel.selectExpr("*", *unpacked).selectExpr(
-            *CELL, SHOP_GROUP, *self._on_grid_measures((0, *lags))
+            *CELL, SHOP_GROUP, *self._on_grid_measures((0, *lags), fills or {})
         )
 
     def lags_for(self, pairs: DataFrame, block: int, lags: Sequence[int]) -> DataFrame:
@@ -94,7 +102,7 @@ class Grid:
         for key, months in self._sides().items():
             marked = months.withColumn(_ACTIVE[key], F.lit(True))
             rows = attach(rows, lags_as_of(marked, [key], _measures(marked), lags, block), [key])
-        return rows.selectExpr(*pairs.columns, *self._on_grid_measures(lags))
+        return rows.selectExpr(*pairs.columns, *self._on_grid_measures(lags, {}))
 
     def values(self, measures: Sequence[str], blocks_by_lag: Mapping[int, Column]) -> DataFrame:
         """The values that lags of item and shop measures take on the panel, for a ``Distribution``.
@@ -155,15 +163,21 @@ class Grid:
             *(F.max(measure).alias(measure) for measure in _measures(self.item_months)),
         )
 
-    def _on_grid_measures(self, lags: Sequence[int]) -> Iterator[str]:
-        """SQL for each measure and lag: null off the grid, 0 for a cell on it that has no row."""
+    def _on_grid_measures(self, lags: Sequence[int], fills: Mapping[str, float]) -> Iterator[str]:
+        """SQL for each measure and lag; a cell that is on the grid without a row has 0."""
+
+        def provided(condition: str, value: str, name: str) -> str:
+            fill = fills.get(name, "NULL")
+            literal = f"{fill!r}D" if isinstance(fill, float) else fill
+            return f"if({condition}, {value}, {literal}) AS {name}"
+
         for lag in lags:
             active = {key: lag_name(flag, lag) for key, flag in _ACTIVE.items()}
             for key, months in self._sides().items():
                 for name in (lag_name(measure, lag) for measure in _measures(months)):
-                    yield f"if({active[_PARTNER[key]]}, {name}, NULL) AS {name}"
+                    yield provided(active[_PARTNER[key]], name, name)
             for name in (lag_name(measure, lag) for measure in _measures(self.cells)):
-                yield f"if({active[ITEM]} AND {active[SHOP]}, coalesce({name}, 0), NULL) AS {name}"
+                yield provided(" AND ".join(active.values()), f"coalesce({name}, 0)", name)
 
 
 def _measures(df: DataFrame) -> list[str]:
@@ -179,3 +193,14 @@ def _lagged(months: DataFrame, key: str, lags: Sequence[int]) -> DataFrame:
     marked = months.withColumn(_ACTIVE[key], F.lit(True))
     series = [column for column in (key, SHOP_GROUP) if column in months.columns]
     return with_calendar_lags(marked, series, _measures(marked), lags)
+
+
+def _prefilled(side: DataFrame, lags: Sequence[int], fills: Mapping[str, float]) -> DataFrame:
+    """Fill one side's nulls before the expansion, so that no null check runs for every cell.
+
+    ``coalesce`` moves no row here. It keeps these fills out of the expansion's generated method,
+    which for a wide panel would grow too long for the JVM to compile.
+    """
+    inactive = {lag_name(flag, lag): False for flag in _ACTIVE.values() for lag in lags}
+    filled = fill_constants(side, {**fills, **inactive})
+    return filled.coalesce(shuffle_partitions(side.sparkSession))

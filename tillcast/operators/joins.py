@@ -4,10 +4,14 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import AtomicType
 
 from tillcast.operators.sizing import is_small, measured, shuffle_partitions
 from tillcast.sources.scratch import materialize
 
+# A hot key is cut into pieces of a quarter of a task's share, which hash evenly over the tasks.
+PIECES_PER_TASK = 4
+
 
 def attach(
     rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "left", stored: bool = False
@@ -24,26 +28,39 @@ def attach(
 
 
 def salted_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
-    """Shuffle join that spreads every key with more than one task's share of ``rows``.
-
-    One pass over the key columns finds those keys. There are fewer of them than shuffle
-    partitions, which bounds their broadcast. The salt is the partition a row comes from, which
-    also separates identical rows and is the same when a lost task runs again.
-    """
+    """Shuffle join that cuts the rows of each hot key into pieces and copies its lookup to each."""
     keys = list(keys)
-    counts = rows.groupBy(keys).count()
-    share = F.col("count") / counts.agg(F.sum("count")).scalar()
-    tasks_filled = F.ceil(share * shuffle_partitions(rows.sparkSession)).cast("int")
-    hot_keys = materialize(counts.select(*keys, tasks_filled.alias("_tasks")).where("_tasks > 1"))
+    hot_keys = _hot_keys(rows, keys)
 
     def salted(side: DataFrame, salt: Column) -> DataFrame:
         marked = side.join(F.broadcast(hot_keys), keys, "left")
-        return marked.withColumn("_salt", salt).drop("_tasks")
+        return marked.withColumn("_salt", salt).drop("_pieces")
 
-    tasks = F.coalesce("_tasks", F.lit(1))
-    spread = salted(rows, F.spark_partition_id() % tasks)
-    replicated = salted(lookup, F.explode(F.sequence(F.lit(0), tasks - 1)))
+    pieces = F.coalesce("_pieces", F.lit(1))
     # Rows with a null key match nothing, so any salt will do to keep them out of a single task.
     keyless = F.expr(" OR ".join(f"{key} IS NULL" for key in keys))
-    salt = F.when(keyless, F.spark_partition_id()).otherwise(F.col("_salt"))
-    return spread.withColumn("_salt", salt).join(replicated, [*keys, "_salt"], how).drop("_salt")
+    scatter = _scatter(rows)
+    spread = salted(rows, F.when(keyless, scatter).otherwise(F.pmod(scatter, pieces)))
+    replicated = salted(lookup, F.explode(F.sequence(F.lit(0), pieces - 1)))
+    return spread.join(replicated, [*keys, "_salt"], how).drop("_salt")
+
+
+def _hot_keys(rows: DataFrame, keys: list[str]) -> DataFrame:
+    """The keys that need more than one piece, from one pass over the key columns.
+
+    Each holds a minimum share of all rows, so there are fewer than ``PIECES_PER_TASK`` of them for
+    every shuffle partition, whatever the data. That bounds their broadcast.
+    """
+    counts = rows.groupBy(keys).count()
+    share = F.col("count") / counts.agg(F.sum("count")).scalar()
+    pieces = F.ceil(share * PIECES_PER_TASK * shuffle_partitions(rows.sparkSession)).cast("int")
+    return materialize(counts.select(*keys, pieces.alias("_pieces")).where("_pieces > 1"))
+
+
+def _scatter(rows: DataFrame) -> Column:
+    """A number that differs from row to row, yet is the same when a lost task runs again.
+
+    The partition that a row comes from is part of it, to separate identical rows too.
+    """
+    plain = [field.name for field in rows.schema if isinstance(field.dataType, AtomicType)]
+    return F.hash(F.spark_partition_id(), *plain)

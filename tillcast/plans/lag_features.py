@@ -60,8 +60,8 @@ class LagFeatures:
 
     def training(self) -> DataFrame:
         """Split, ``MODEL_INPUTS`` and log label of every training and validation cell."""
-        panel = self.grid.expand(LAGS, self.timeline.in_a_split())
-        return fill_constants(panel, self.price_lags().medians() | NO_UNITS).select(
+        fills = self.price_lags().medians() | NO_UNITS
+        return self.grid.expand(LAGS, self.timeline.in_a_split(), fills).select(
             self.timeline.split().alias(SPLIT), *MODEL_INPUTS, log_demand(F.col(UNITS)).alias(LABEL)
         )
 

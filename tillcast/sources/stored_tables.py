@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillcast.columns import RECORD_ID
+from tillcast.operators.sizing import is_small
 from tillcast.operators.stacking import union_all
 from tillcast.operators.windows import latest_rows
 from tillcast.sources import files
@@ -30,7 +31,9 @@ class _VersionedTable:
     def exists(self) -> bool:
         return self.versions.latest() is not None
 
-    def _read(self, versions: list[Version], part: str = "rows", schema: str | None = None):
+    def _read(
+        self, versions: list[Version], part: str = "rows", schema: str | None = None
+    ) -> DataFrame:
         schema = schema or self.schema
         if not versions:
             return report_table(self.spark, [], schema)
@@ -50,7 +53,7 @@ class AppendTable(_VersionedTable):
 
 
 class KeyedTable(_VersionedTable):
-    """A table with one row per key. An upsert writes only the rows that change."""
+    """A table with one row per key, which is never null. An upsert writes only what changes."""
 
     def __init__(self, spark: SparkSession, root: str, schema: str, keys: list[str]):
         super().__init__(spark, root, schema)
@@ -93,4 +96,13 @@ class KeyedTable(_VersionedTable):
         return latest_rows(rows, self.keys, "_version").drop("_version")
 
     def _overlay(self, rows: DataFrame, newer: DataFrame) -> DataFrame:
-        return newer.unionByName(rows.join(newer.select(self.keys), self.keys, "anti"))
+        """Replace and add rows. Only those within reach of the changes' first key are shuffled."""
+        replaced = newer.select(self.keys)
+        if is_small(replaced):
+            return newer.unionByName(rows.join(F.broadcast(replaced), self.keys, "anti"))
+        low, high = replaced.agg(F.min(self.keys[0]), F.max(self.keys[0])).first()
+        if low is None:
+            return rows
+        reached = F.col(self.keys[0]).between(low, high)
+        kept = rows.where(reached).join(replaced, self.keys, "anti")
+        return union_all([newer, kept, rows.where(~reached)])
