@@ -66,6 +66,10 @@ def test_a_stored_boosted_model_is_reused_without_retraining(spark, larger_sampl
     assert rows_of(first.forecast) == rows_of(second.forecast)
     assert second.forecast_path.endswith("boosted_trees-000002")
 
+    on_log_scale = job.run(BoostedTrees(rounds=5), retrain=False, invert_target=False)
+    units, logs = (rows_of(run.forecast, "item_cnt_month") for run in (first, on_log_scale))
+    assert np.allclose(units, np.expm1(logs).clip(0, 20))
+
 
 def test_models_are_ranked_and_recorded(spark, larger_sample_dir, lag_output, tmp_path):
     rows = LagJob(spark, larger_sample_dir, lag_output).features().training

@@ -77,7 +77,10 @@ class ExtraTrees(TreeEnsemble):
 
 @dataclass(frozen=True)
 class BoostedTrees(TreeEnsemble):
-    """Gradient boosting on squared error. ``min_child_weight`` is the least rows in a leaf."""
+    """Gradient boosting on squared error. ``min_child_weight`` is the least rows in a leaf.
+
+    MLlib starts from the first tree at full weight; the learning rate applies to all later ones.
+    """
 
     name: ClassVar[str] = "boosted_trees"
     rounds: int = 500

@@ -36,7 +36,9 @@ def split_rows(rows: DataFrame, split: str, rows_per_task: int = MIN_ROWS_PER_TA
     count = selected.count()
     if not count:
         raise ValueError(f"The history has no rows in the months of the {split} split")
-    return selected.coalesce(max(1, count // rows_per_task))
+    tasks = max(1, count // rows_per_task)
+    keeps_all_busy = tasks >= rows.sparkSession.sparkContext.defaultParallelism
+    return selected if keeps_all_busy else selected.coalesce(tasks)
 
 
 def fit_model(

@@ -4,9 +4,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillcast.columns import CATEGORY, CELL, ITEM, SHOP
-from tillcast.operators.joins import attach
+from tillcast.operators.joins import attach, salted_join
 from tillcast.operators.monthly import sum_sales
 from tillcast.operators.sizing import is_small, measured
+from tillcast.sources.scratch import materialize
 
 
 def with_category(rows: DataFrame, products: DataFrame) -> DataFrame:
@@ -25,14 +26,12 @@ def denormalize(
     return detailed.select(*rows.columns, "item_name", CATEGORY, "item_category_name", "shop_name")
 
 
-def requested(rows: DataFrame, requests: DataFrame, key: str) -> DataFrame:
-    """Keep the rows whose ``key`` occurs in some request."""
-    return attach(rows, requests.select(key).distinct(), [key], "semi").select(rows.columns)
-
-
 def in_forecast_scope(rows: DataFrame, requests: DataFrame) -> DataFrame:
     """Keep rows whose shop is requested and whose item is requested, not necessarily together."""
-    return requested(requested(rows, requests, SHOP), requests, ITEM)
+    scoped = rows
+    for key in (SHOP, ITEM):
+        scoped = attach(scoped, requests.select(key).distinct(), [key], "semi")
+    return scoped.select(rows.columns)
 
 
 def listed_totals(sales: DataFrame, products: DataFrame) -> DataFrame:
@@ -48,6 +47,9 @@ def listed_totals(sales: DataFrame, products: DataFrame) -> DataFrame:
 
 
 def scoped_totals(sales: DataFrame, products: DataFrame, requests: DataFrame) -> DataFrame:
-    """``listed_totals`` of the shops and items in forecast scope."""
+    """``listed_totals`` of the shops and items in forecast scope; no daily row is shuffled."""
     items = products.join(requests.select(ITEM).distinct(), ITEM, "semi")
-    return listed_totals(requested(sales, requests, SHOP), items)
+    shops = measured(requests.select(SHOP).distinct())
+    if is_small(shops):
+        return listed_totals(sales.join(F.broadcast(shops), SHOP, "semi"), items)
+    return salted_join(materialize(listed_totals(sales, items)), shops, [SHOP], "semi")

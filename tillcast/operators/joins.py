@@ -4,7 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import AtomicType
+from pyspark.sql.types import DateType, IntegralType, StringType
 
 from tillcast.operators.sizing import is_small, measured, shuffle_partitions
 from tillcast.sources.scratch import materialize
@@ -60,7 +60,9 @@ def _hot_keys(rows: DataFrame, keys: list[str]) -> DataFrame:
 def _scatter(rows: DataFrame) -> Column:
     """A number that differs from row to row, yet is the same when a lost task runs again.
 
-    The partition that a row comes from is part of it, to separate identical rows too.
+    The partition that a row comes from is part of it, to separate identical rows too. Doubles are
+    not, because a recomputed sum can differ in its last digit.
     """
-    plain = [field.name for field in rows.schema if isinstance(field.dataType, AtomicType)]
-    return F.hash(F.spark_partition_id(), *plain)
+    exact_types = (IntegralType, DateType, StringType)
+    exact = [field.name for field in rows.schema if isinstance(field.dataType, exact_types)]
+    return F.hash(F.spark_partition_id(), *exact)

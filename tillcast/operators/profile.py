@@ -73,7 +73,7 @@ def joint_histograms(df: DataFrame, x: str, ys: Sequence[str], bins: int) -> Dat
     with a null in any of the columns are left out.
     """
     columns = [x, *ys]
-    points = materialize(df.dropna(subset=columns).groupBy(columns).count())
+    points = materialize(df.select(columns).dropna())
     ranges = points.agg(
         *(F.array(F.min(column), F.max(column)).alias(column) for column in columns)
     ).first()
@@ -85,13 +85,13 @@ def joint_histograms(df: DataFrame, x: str, ys: Sequence[str], bins: int) -> Dat
         place = F.floor(bins * (F.col(column) - low) / (high - low))
         return F.least(place + 1, F.lit(bins)).cast("int")
 
-    binned = points.select("count", bin_of(x).alias("x_bin"), *(bin_of(y).alias(y) for y in ys))
+    binned = points.select(bin_of(x).alias("x_bin"), *(bin_of(y).alias(y) for y in ys))
     keys = ["y_name", "x_bin", "y_bin"]
     sets = [keys, ["y_name", "x_bin"], ["y_name", "y_bin"], ["y_name"]]
     return (
-        binned.unpivot(["x_bin", "count"], list(ys), "y_name", "y_bin")
+        binned.unpivot("x_bin", list(ys), "y_name", "y_bin")
         .groupingSets(sets, *keys)
-        .agg(F.sum("count").alias("cell_count"))
+        .agg(F.count("*").alias("cell_count"))
         .fillna(0, ["x_bin", "y_bin"])
     )
 

@@ -24,7 +24,7 @@ def is_small(df: DataFrame) -> bool:
 
 
 def measured(df: DataFrame) -> DataFrame:
-    """``df`` in a form whose size ``is_small`` can judge.
+    """``df`` in a form whose size ``is_small`` can rely on.
 
     Spark overestimates aggregates and joins by orders of magnitude, so a table that seems large is
     written out; its files then tell the true size.
