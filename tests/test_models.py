@@ -10,7 +10,7 @@ from tillcast.models.early_stopping import best_round, fit_with_early_stopping
 from tillcast.models.fitted import with_features
 from tillcast.models.presets import BoostedTrees, ExtraTrees, LeastSquares, RandomForest, preset
 from tillcast.models.registry import ModelStore, RunLog
-from tillcast.models.training import Errors, fit_model, split_errors
+from tillcast.models.training import Errors, fit_model, split_errors, split_rows
 from tillcast.models.tuning import TreeNode, pruned_errors, read_trees, search_grid
 from tillcast.sources.scratch import materialize
 from tillcast.sources.tables import report_table
@@ -75,6 +75,13 @@ def test_fitting_without_training_rows_fails_clearly(rows):
         fit_model(LeastSquares(), rows.where("split = 'validation'"), INPUTS)
 
 
+def test_training_rows_fill_the_tasks_that_they_can_keep_busy(spark, rows):
+    spread = split_rows(rows, "train", rows_per_task=300)
+    assert spread.rdd.getNumPartitions() == min(2, spark.sparkContext.defaultParallelism)
+    assert rows_of(spread) == rows_of(rows.where("split = 'train'"))
+    assert split_rows(spread, "train").rdd.getNumPartitions() == 1
+
+
 def test_unknown_model_names_list_the_choices():
     with pytest.raises(ValueError, match="random_forest, extra_trees, boosted_trees, linear"):
         preset("crystal_ball")

@@ -11,7 +11,7 @@ from tillcast.functions.demand import rmse
 from tillcast.models.fitted import FittedModel
 from tillcast.models.presets import ModelSettings
 from tillcast.session import WIDE_ROW_SETTINGS, default_settings
-from tillcast.sources.scratch import shared_folder
+from tillcast.sources.scratch import materialize, shared_folder
 
 # Each task of a tree learner returns statistics for every open node, however few rows it holds.
 MIN_ROWS_PER_TASK = 15_000
@@ -31,14 +31,16 @@ class Errors:
 
 
 def split_rows(rows: DataFrame, split: str, rows_per_task: int = MIN_ROWS_PER_TASK) -> DataFrame:
-    """The rows of one split, in no more partitions than they fill. Fails if there are none."""
+    """The rows of one split, in as many partitions as they can keep busy; fails without any."""
     selected = rows.where(F.col(SPLIT) == split)
     count = selected.count()
     if not count:
         raise ValueError(f"The history has no rows in the months of the {split} split")
-    tasks = max(1, count // rows_per_task)
-    keeps_all_busy = tasks >= rows.sparkSession.sparkContext.defaultParallelism
-    return selected if keeps_all_busy else selected.coalesce(tasks)
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    tasks = min(max(1, count // rows_per_task), cores)
+    if tasks > max(1, len(rows.inputFiles())):
+        return materialize(selected.repartition(tasks))
+    return selected.coalesce(tasks) if tasks < cores else selected
 
 
 def fit_model(
