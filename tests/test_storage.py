@@ -32,6 +32,13 @@ def test_an_unfinished_version_is_neither_read_nor_reused(spark, tmp_path):
     assert [version.tag for version in versions.complete()] == ["first", "second"]
 
 
+def test_a_tag_cannot_name_another_folder(spark, tmp_path):
+    with pytest.raises(ValueError, match="only letters"):
+        with Versions(spark, str(tmp_path)).create("2015/11"):
+            pass
+    assert list(tmp_path.iterdir()) == []
+
+
 def test_a_repeated_append_adds_nothing(spark, tmp_path, rows):
     table = AppendTable(spark, str(tmp_path), SCHEMA)
     assert rows_of(table.read()) == []

@@ -5,6 +5,8 @@ applying the same tag again does nothing, which makes a replay after a failure h
 one writer at a time.
 """
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -17,6 +19,8 @@ from tillcast.sources import files
 from tillcast.sources.tables import report_table
 from tillcast.sources.versions import Version, Versions
 
+logger = logging.getLogger(__name__)
+
 # Every this many changes, a keyed table is written out whole so that reads stay short.
 SNAPSHOT_INTERVAL = 16
 
@@ -44,9 +48,11 @@ class AppendTable(_VersionedTable):
     """A table that rows are only added to."""
 
     def append(self, rows: DataFrame, tag: str) -> None:
-        if not self.versions.has(tag):
-            with self.versions.create(tag) as version:
-                rows.select(self.columns).write.parquet(f"{version.path}/rows")
+        if self.versions.has(tag):
+            logger.warning("Skipping %s, which is stored already", tag)
+            return
+        with self.versions.create(tag) as version:
+            rows.select(self.columns).write.parquet(f"{version.path}/rows")
 
     def read(self) -> DataFrame:
         return self._read(self.versions.complete())

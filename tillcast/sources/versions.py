@@ -48,6 +48,8 @@ class Versions:
     @contextmanager
     def create(self, tag: str = "") -> Iterator[Version]:
         """Claim the next folder, and mark it complete if the ``with`` block succeeds."""
+        if not re.fullmatch(r"[\w.-]*", tag):
+            raise ValueError(f"{tag!r} may hold only letters, digits, '_', '.' and '-'")
         taken = files.matching(self.spark, f"{self.prefix}[0-9]*")
         numbers = (re.search(r"-(\d+)$", folder) for folder in taken)
         number = max((int(match[1]) for match in numbers if match), default=0) + 1
