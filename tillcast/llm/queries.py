@@ -3,12 +3,16 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillcast.llm.embedding_dedup import link_embeddings
 from tillcast.llm.expressions import or_empty, word_count
+from tillcast.llm.jaccard_join import near_duplicate_groups
+from tillcast.llm.language_id import identify_languages, train_identifier
 from tillcast.llm.mixing import mix_sources, repeating_weights, source_targets
+from tillcast.llm.packing import cut_documents, pack_pieces
 from tillcast.llm.quality import judge_quality
 from tillcast.llm.secret_scan import BASE_RULES, find_secrets
 from tillcast.llm.sharding import assign_shards, equal_weights, shard_of, write_shards
-from tillcast.llm.tables import read_documents, read_pages
+from tillcast.llm.tables import read_documents, read_embeddings, read_pages
 from tillcast.llm.url_filter import ALLOW, BLOCK, HostRule, judge_urls
 from tillcast.operators.joins import attach
 from tillcast.sources.scratch import materialize
@@ -24,6 +28,11 @@ HOST_RULES = (
 )
 
 
+def embedding_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group the embeddings of a label that link at a cosine of 0.98, and keep one of each group."""
+    return link_embeddings(read_embeddings(spark, data_dir))
+
+
 def document_shards(
     spark: SparkSession, data_dir: str, *, shards: int = 16, output_dir: str | None = None
 ) -> DataFrame:
@@ -70,6 +79,11 @@ def source_mix(spark: SparkSession, data_dir: str, *, seed: int = 0) -> DataFram
     )
 
 
+def document_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group the documents that link at a Jaccard similarity of 0.8 on five-word shingles."""
+    return near_duplicate_groups(read_documents(spark, data_dir))
+
+
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Allow or block every page by the host rules, or else by the terms in its URL."""
     judged = judge_urls(read_pages(spark, data_dir).select("page_id", "url"), HOST_RULES)
@@ -77,6 +91,29 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return judged.select("page_id", "host", "path", "rule", "verdict", terms, "soft_score")
 
 
+def language_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Predict every document's language, with a quarter of them held out of the training."""
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2
+    documents = read_documents(spark, data_dir).withColumn("held_out", held_out)
+    identifier = train_identifier(documents.where(~held_out))
+    return identify_languages(documents, identifier).select(
+        "doc_id", "held_out", "lang_pred", "score", "cross_entropy", "rejected"
+    )
+
+
+def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pack the documents into sequences of 2,048 tokens, and list where each piece lies."""
+    return packing_manifest(read_documents(spark, data_dir))
+
+
+def packing_manifest(documents: DataFrame) -> DataFrame:
+    """Every piece's seat, with a checksum in place of its ids."""
+    pieces = cut_documents(documents).withColumn("ids_crc32", F.crc32("ids"))
+    return pack_pieces(pieces.select("doc_id", "start", "length", "ids_crc32", "doc_tokens")).select(
+        "doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset"
+    )
+
+
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep or reject every document by its text statistics, among its language and source."""
     return judge_quality(read_documents(spark, data_dir)).select(
