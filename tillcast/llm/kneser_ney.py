@@ -106,15 +106,22 @@ class HashArray:
 
 @dataclass(frozen=True)
 class KneserNey:
-    """For each order from 1 up: every n-gram's discounted share of its context, and the share that
-    every context passes on to the order below."""
+    """A model, with two arrays for each order from 1 up.
+
+    ``shares`` has every n-gram's discounted share of its context, and ``passed_on`` the share that
+    every context leaves to the order below.
+    """
 
     shares: list[HashArray]
     passed_on: list[HashArray]
 
     @classmethod
-    def fit(cls, grams: np.ndarray, counts: np.ndarray) -> "KneserNey":
-        """From distinct n-grams of the highest order. Lower orders count left neighbours instead."""
+    def fit(cls, grams: np.ndarray, counts: np.ndarray, coverage: float = 1.0) -> "KneserNey":
+        """From distinct n-grams of the highest order; lower orders count left neighbours instead.
+
+        If rare n-grams were left out, ``coverage`` is the part of the text that the rest make up.
+        The missing part is passed on, or the model would be far too sure of what it has kept.
+        """
         shares, passed_on = [], []
         while grams.shape[1]:
             once, twice = np.count_nonzero(counts == 1), np.count_nonzero(counts == 2)
@@ -122,8 +129,10 @@ class KneserNey:
             *_, tails, keys = gram_hashes(grams)
             contexts, context = np.unique(gram_hashes(grams[:, :-1])[-1], return_inverse=True)
             totals, order = np.bincount(context, counts), np.argsort(keys)
-            shares.insert(0, HashArray(keys[order], ((counts - discount) / totals[context])[order]))
-            passed_on.insert(0, HashArray(contexts, discount * np.bincount(context) / totals))
+            share = coverage * (counts - discount) / totals[context]
+            freed = discount * np.bincount(context) / totals
+            shares.insert(0, HashArray(keys[order], share[order]))
+            passed_on.insert(0, HashArray(contexts, 1 - coverage + coverage * freed))
             _, example, counts = np.unique(tails, return_index=True, return_counts=True)
             grams = grams[example, 1:]
         return cls(shares, passed_on)

@@ -187,11 +187,17 @@ def _most_frequent(counts: DataFrame, max_ngrams: int) -> DataFrame:
     # Grades rise with the count; the hash cuts the many n-grams of one count into small lots.
     grade = F.floor(F.log2("total") * 4) * 64 + F.pmod(F.xxhash64("gram"), 64)
     graded = counts.withColumn("grade", grade)
-    better = Window.partitionBy("language").orderBy(F.desc("grade"))
-    ranks = graded.groupBy("language", "grade").agg(F.sum(F.count("*")).over(better).alias("rank"))
-    cuts = ranks.where(F.col("rank") <= quota).groupBy("language").agg(F.min("grade").alias("cut"))
+    language = Window.partitionBy("language")
+    better = language.orderBy(F.desc("grade"))
+    occurrences = F.sum(F.sum("total"))
+    ranks = graded.groupBy("language", "grade").agg(
+        F.sum(F.count("*")).over(better).alias("rank"),
+        (occurrences.over(better) / occurrences.over(language)).alias("coverage"),
+    )
+    within = ranks.where(F.col("rank") <= quota).groupBy("language")
+    cuts = within.agg(F.min("grade").alias("cut"), F.max("coverage").alias("coverage"))
     # Only languages that keep an n-gram have a cut, so there are at most ``max_ngrams`` of them.
-    return graded.join(F.broadcast(cuts), "language").where("grade >= cut").select(counts.columns)
+    return graded.join(F.broadcast(cuts), "language").where("grade >= cut").drop("grade", "cut")
 
 
 def _fit_models(counts: pa.Table, column: str, order: int) -> dict[str, KneserNey]:
@@ -199,7 +205,7 @@ def _fit_models(counts: pa.Table, column: str, order: int) -> dict[str, KneserNe
     for language in sorted(seen["language"].unique().to_pylist()):
         own = seen.filter(pc.field("language") == language)
         grams = utf8_bytes(own["gram"].combine_chunks())[0].view("<u4").reshape(-1, order)
-        models[language] = KneserNey.fit(grams, own[column].to_numpy())
+        models[language] = KneserNey.fit(grams, own[column].to_numpy(), own["coverage"][0].as_py())
     return models
 
 
