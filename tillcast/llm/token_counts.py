@@ -12,6 +12,7 @@ import uuid
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
+from urllib.parse import quote
 
 import numpy as np
 import pyarrow as pa
@@ -103,13 +104,18 @@ def count_tokens(
     )
 
 
+def _locate(path: str) -> tuple[FileSystem, str]:
+    """Spark's paths are not percent-encoded, whereas Arrow reads URIs."""
+    return FileSystem.from_uri(quote(path, safe="/:@"))
+
+
 def _find_ends(
     layout: TokenFormat, block_tokens: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for i, block in enumerate(batch.to_pylist()):
             first, count = block["first"], min(block_tokens, block["tokens"] - block["first"])
-            file_system, location = FileSystem.from_uri(block["path"])
+            file_system, location = _locate(block["path"])
             with file_system.open_input_file(location) as file:
                 content = file.read_at(count * layout.token_bytes, first * layout.token_bytes)
             ids = np.frombuffer(content, layout.dtype, count)
@@ -152,7 +158,7 @@ def _write_files(
     encoder = worker_encoder(tokenizer.value)
     if encoder.tokenizer.get_vocab_size() > 256**layout.token_bytes:
         raise ValueError(f"The tokenizer's ids do not fit into {layout.token_bytes} bytes")
-    file_system, location = FileSystem.from_uri(folder)
+    file_system, location = _locate(folder)
     for batch in batches:
         for rows in text_slices(batch["text"], TEXT_BYTES_AT_ONCE):
             ids, bounds = encoder.encode(batch["text"][rows], layout.separator)
