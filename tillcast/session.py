@@ -1,5 +1,7 @@
 """Spark sessions, and the settings that the jobs work best with."""
 
+import threading
+from collections import Counter
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
@@ -28,14 +30,27 @@ def create_session(
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+_users = Counter()
+_users_lock = threading.Lock()
+
+
 @contextmanager
 def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply those ``settings`` that the session leaves open, for the ``with`` block only."""
-    unset = [key for key in settings if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, settings[key])
+    """Apply those ``settings`` that the session leaves open, for the ``with`` block only.
+
+    Where blocks of several threads overlap, a setting stays until the last of them has ended.
+    """
+    with _users_lock:
+        ours = [key for key in settings if _users[spark, key] or spark.conf.get(key, None) is None]
+        for key in ours:
+            spark.conf.set(key, settings[key])
+            _users[spark, key] += 1
     try:
         yield
     finally:
-        for key in unset:
-            spark.conf.unset(key)
+        with _users_lock:
+            for key in ours:
+                _users[spark, key] -= 1
+                if not _users[spark, key]:
+                    del _users[spark, key]
+                    spark.conf.unset(key)

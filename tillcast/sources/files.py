@@ -16,15 +16,16 @@ def exists(spark: SparkSession, path: str) -> bool:
 
 
 def qualified(spark: SparkSession, path: str) -> str:
-    """``path`` as a URI with its scheme, for readers that do not know Hadoop's defaults."""
+    """``path`` with its scheme, for readers that do not know Hadoop's defaults."""
     file_system, location = _resolve(spark, path)
-    return file_system.makeQualified(location).toUri().toASCIIString()
+    return file_system.makeQualified(location).toString()
 
 
 def matching(spark: SparkSession, pattern: str) -> list[str]:
     """Paths that match a glob pattern."""
     file_system, location = _resolve(spark, pattern)
-    return [status.getPath().toString() for status in file_system.globStatus(location) or []]
+    paths = spark._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(file_system.globStatus(location))
+    return [path.toString() for path in paths or []]
 
 
 def create_marker(spark: SparkSession, path: str) -> bool:
@@ -57,6 +58,13 @@ def read_text(spark: SparkSession, path: str) -> str:
         stream.close()
 
 
+def remove_temporary_folder(spark: SparkSession, path: str) -> None:
+    """Remove a folder of ``create_temporary_folder`` early. Any other path is left alone."""
+    file_system, location = _resolve(spark, path)
+    if file_system.cancelDeleteOnExit(location):
+        file_system.delete(location, True)
+
+
 def create_temporary_folder(spark: SparkSession, parent: str) -> str:
     """Make a uniquely named folder inside ``parent`` that is removed when the application ends."""
     path = f"{parent}/{uuid.uuid4().hex}"

@@ -3,6 +3,9 @@
 import re
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -11,6 +14,8 @@ from tillcast.sources import files
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_short_lived: ContextVar[list[str] | None] = ContextVar("short_lived_folders", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that ``spark.checkpoint.dir`` names, which Spark's own checkpoints use too.
@@ -31,9 +36,24 @@ def shared_folder(spark: SparkSession) -> str:
 def scratch_path(spark: SparkSession) -> str:
     """An unused path for data that is needed only until the application ends."""
     folder = files.create_temporary_folder(spark, f"{shared_folder(spark)}/tillcast-scratch")
+    if (made := _short_lived.get()) is not None:
+        made.append(folder)
     return f"{folder}/data"
 
 
+@contextmanager
+def scratch_released(spark: SparkSession) -> Iterator[None]:
+    """Remove, when the ``with`` block ends, the scratch tables that this thread made in it."""
+    made = []
+    token = _short_lived.set(made)
+    try:
+        yield
+    finally:
+        _short_lived.reset(token)
+        for folder in made:
+            files.remove_temporary_folder(spark, folder)
+
+
 def job_folder(spark: SparkSession, output_dir: str | None) -> str:
     """Where a job keeps what it stores: ``output_dir``, or else a new shared folder."""
     return output_dir or f"{shared_folder(spark)}/tillcast-jobs/{uuid.uuid4().hex}"
