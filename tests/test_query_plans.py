@@ -4,7 +4,8 @@ import re
 
 import pytest
 
-from tillcast.plans import lag_features, panels, records, rolling_features, simple_models
+from tillcast.operators import joins
+from tillcast.plans import baseline, lag_features, panels, records, rolling_features, simple_models
 from tillcast.sources.tables import read_tables
 
 # HotSpot never compiles a method with more bytecode than this.
@@ -45,6 +46,28 @@ def test_the_widest_projection_is_compiled_in_any_session(
     assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", code))) < JIT_LIMIT
 
 
+@pytest.mark.parametrize(
+    "job",
+    [
+        lag_features.lag_scoring_features,
+        baseline.baseline_training_features,
+        records.sales_denormalized,
+    ],
+)
+def test_no_salted_join_is_rerun_to_count_the_keys_of_the_next(
+    spark, nothing_is_small, awkward_dir, explain, monkeypatch, job
+):
+    counted, count_keys = [], joins._hot_keys
+
+    def recording(rows, keys):
+        counted.append(explain(rows))
+        return count_keys(rows, keys)
+
+    monkeypatch.setattr(joins, "_hot_keys", recording)
+    job(spark, awkward_dir)
+    assert counted and not any("_salt" in plan for plan in counted)
+
+
 def test_rolling_features_share_one_window(spark, sample_dir, explain):
     plan = explain(rolling_features.rolling_window_features(spark, sample_dir))
     assert plan.count("Window [") == 1

@@ -10,19 +10,22 @@ from tillcast.operators.sizing import is_small, measured
 from tillcast.sources.scratch import materialize
 
 
-def with_category(rows: DataFrame, products: DataFrame) -> DataFrame:
+def with_category(rows: DataFrame, products: DataFrame, base: DataFrame | None = None) -> DataFrame:
     """Add each item's category, or null for an item that is not in the catalogue."""
     categories = products.select(ITEM, CATEGORY)
-    return attach(rows, categories, [ITEM], stored=True).select(*rows.columns, CATEGORY)
+    return attach(rows, categories, [ITEM], stored=True, base=base).select(*rows.columns, CATEGORY)
 
 
 def denormalize(
     rows: DataFrame, products: DataFrame, categories: DataFrame, shops: DataFrame
 ) -> DataFrame:
     """Add item, category and shop details. Rows with unlisted ids stay, with null details."""
-    detailed = rows
-    for dimension, key in ((products, ITEM), (categories, CATEGORY), (shops, SHOP)):
-        detailed = attach(detailed, dimension, [key], stored=True)
+    catalogue = attach(products, categories, [CATEGORY], stored=True)
+    if is_small(products):
+        with_items = rows.join(F.broadcast(catalogue), ITEM, "left")
+    else:
+        with_items = salted_join(rows, catalogue, [ITEM], "left")
+    detailed = attach(with_items, shops, [SHOP], stored=True, base=rows)
     return detailed.select(*rows.columns, "item_name", CATEGORY, "item_category_name", "shop_name")
 
 
@@ -30,7 +33,7 @@ def in_forecast_scope(rows: DataFrame, requests: DataFrame) -> DataFrame:
     """Keep rows whose shop is requested and whose item is requested, not necessarily together."""
     scoped = rows
     for key in (SHOP, ITEM):
-        scoped = attach(scoped, requests.select(key).distinct(), [key], "semi")
+        scoped = attach(scoped, requests.select(key).distinct(), [key], "semi", base=rows)
     return scoped.select(rows.columns)
 
 

@@ -36,14 +36,20 @@ def encode_periods(totals: DataFrame, products: DataFrame) -> DataFrame:
 
 
 def with_target_means(
-    df: DataFrame, train: DataFrame, label: str, keys_by_name: Mapping[str, Sequence[str]]
+    df: DataFrame,
+    train: DataFrame,
+    label: str,
+    keys_by_name: Mapping[str, Sequence[str]],
+    base: DataFrame | None = None,
 ) -> DataFrame:
     """Add each key's plain mean label in ``train``; null for a key that ``train`` lacks.
 
-    A training row's own label is part of its mean. ``train`` is read once per key.
+    A training row's own label is part of its mean. ``train`` is read once per key. ``base`` is
+    ``df`` before any joins, as for ``attach``.
     """
+    base = df if base is None else base
     for name, keys in keys_by_name.items():
-        df = attach(df, train.groupBy(*keys).agg(F.avg(label).alias(name)), keys)
+        df = attach(df, train.groupBy(*keys).agg(F.avg(label).alias(name)), keys, base=base)
     return df
 
 
@@ -68,9 +74,10 @@ def build_vocabulary(tables: Sequence[DataFrame], columns: Sequence[str]) -> Dat
 
 def encode_names(df: DataFrame, vocabulary: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Replace each name column by ``NAME_code`` from a stored ``build_vocabulary`` table."""
+    encoded = df
     for column in columns:
         codes = vocabulary.where(F.col(COLUMN_NAME) == column).selectExpr(
             f"name AS {column}", f"code AS {column}_code"
         )
-        df = attach(df, codes, [column], stored=True).drop(column)
-    return df
+        encoded = attach(encoded, codes, [column], stored=True, base=df).drop(column)
+    return encoded

@@ -101,7 +101,8 @@ class Grid:
         rows = attach(pairs, lags_as_of(self.cells, PAIR, _measures(self.cells), lags, block), PAIR)
         for key, months in self._sides().items():
             marked = months.withColumn(_ACTIVE[key], F.lit(True))
-            rows = attach(rows, lags_as_of(marked, [key], _measures(marked), lags, block), [key])
+            lagged = lags_as_of(marked, [key], _measures(marked), lags, block)
+            rows = attach(rows, lagged, [key], base=pairs)
         return rows.selectExpr(*pairs.columns, *self._on_grid_measures(lags, {}))
 
     def values(self, measures: Sequence[str], blocks_by_lag: Mapping[int, Column]) -> DataFrame:

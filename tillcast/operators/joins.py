@@ -14,23 +14,31 @@ PIECES_PER_TASK = 4
 
 
 def attach(
-    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "left", stored: bool = False
+    rows: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    how: str = "left",
+    stored: bool = False,
+    base: DataFrame | None = None,
 ) -> DataFrame:
     """Join ``lookup`` to ``rows``: by broadcast if it is small enough, else with salted hot keys.
 
     ``how`` is ``left``, ``inner``, ``semi`` or ``anti``. Pass ``stored`` for a lookup that is read
-    straight from files, whose size is known without measuring it.
+    straight from files, whose size is known without measuring it. In a chain of joins, pass the
+    table it starts from as ``base``: hot keys are counted there, so no earlier join runs twice.
     """
     lookup = lookup if stored else measured(lookup)
     if is_small(lookup):
         return rows.join(F.broadcast(lookup), list(keys), how)
-    return salted_join(rows, lookup, keys, how)
+    return salted_join(rows, lookup, keys, how, base)
 
 
-def salted_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
+def salted_join(
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str, base: DataFrame | None = None
+) -> DataFrame:
     """Shuffle join that cuts the rows of each hot key into pieces and copies its lookup to each."""
     keys = list(keys)
-    hot_keys = _hot_keys(rows, keys)
+    hot_keys = _hot_keys(rows if base is None else base, keys)
 
     def salted(side: DataFrame, salt: Column) -> DataFrame:
         marked = side.join(F.broadcast(hot_keys), keys, "left")

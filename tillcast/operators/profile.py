@@ -20,7 +20,7 @@ def describe(df: DataFrame, columns: Sequence[str], groups: Sequence[str] = ())
 
 
 def describe_values(
-    values: DataFrame, columns: Sequence[str], groups: Sequence[str] = ()
+    values: DataFrame, columns: Sequence[str], groups: Sequence[str] = (), count_nulls: bool = False
 ) -> DataFrame:
     """``describe`` for rows of ``stack_values``, which are read once.
 
@@ -38,10 +38,12 @@ def describe_values(
         F.sum(F.col("weight") * offset * offset).alias("squared"),
         F.min("value").alias("min_value"),
         F.max("value").alias("max_value"),
+        F.sum(F.when(F.col("value").isNull(), F.col("weight")).otherwise(0)).alias("null_count"),
     )
     return sums.selectExpr(
         *distribution.keys,
         "coalesce(value_count, 0) AS value_count",
+        *(["null_count"] if count_nulls else []),
         "p50 + linear / value_count AS mean",
         "sqrt(try_divide(squared - linear * linear / value_count, value_count - 1)) AS std",
         "min_value",

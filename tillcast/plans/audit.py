@@ -52,16 +52,14 @@ def _pair_checks(table: str, pairs: DataFrame, products: DataFrame, shops: DataF
     faults = {name: F.sum(name) for name in pairs.columns if name not in (*PAIR, "rows")}
     for name, key in (("unlisted_item", ITEM), ("unlisted_shop", SHOP)):
         faults[name] = F.sum(F.when(F.col(f"{key}_listed").isNull(), F.col("rows")))
-    marked = _with_listed(_with_listed(materialize(pairs), products, ITEM), shops, SHOP)
+    marked = pairs = materialize(pairs)
+    for dimension, key in ((products, ITEM), (shops, SHOP)):
+        ids = dimension.select(key, F.lit(True).alias(f"{key}_listed"))
+        marked = attach(marked, ids, [key], stored=True, base=pairs)
     checks = {f"{table}_{name}": count for name, count in faults.items()}
     return tally(marked, checks, F.sum("rows"))
 
 
-def _with_listed(rows: DataFrame, dimension: DataFrame, key: str) -> DataFrame:
-    ids = dimension.select(key, F.lit(True).alias(f"{key}_listed"))
-    return attach(rows, ids, [key], stored=True)
-
-
 def request_history_coverage(
     spark: SparkSession, data_dir: str, *, forecast_block: int = FORECAST_BLOCK
 ) -> DataFrame:
@@ -83,7 +81,8 @@ def request_history_coverage(
     )
     rows = attach(requests, pairs.drop("lag_months"), PAIR, stored=True)
     for key, name in ((ITEM, "item_months"), (SHOP, "shop_months")):
-        rows = attach(rows, pairs.groupBy(key).agg(F.bit_or("lag_months").alias(name)), [key])
+        active = pairs.groupBy(key).agg(F.bit_or("lag_months").alias(name))
+        rows = attach(rows, active, [key], base=requests)
     shared_months = F.bit_count(F.col("shop_months").bitwiseAND(F.col("item_months")))
     return rows.select(
         *REQUEST,

@@ -79,9 +79,10 @@ class LagFeatures:
             shop_months=fill_constants(self.grid.shop_months, medians),
         )
         block = self.timeline.forecast_block
-        requests = with_category(spread_if_small(requests, REQUEST_ID), self.products)
+        requests = spread_if_small(requests, REQUEST_ID)
         lagged = priced.lags_for(requests, block, LAGS).withColumn(BLOCK, F.lit(block))
-        rows = materialize(lagged.select(REQUEST_ID, *MODEL_INPUTS))
+        described = with_category(lagged, self.products, base=requests)
+        rows = materialize(described.select(REQUEST_ID, *MODEL_INPUTS))
         return fill_constants(fill_median(rows, PRICE_LAGS), NO_UNITS)
 
 

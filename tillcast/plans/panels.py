@@ -91,7 +91,8 @@ def point_in_time_features(spark: SparkSession, data_dir: str) -> DataFrame:
         )
 
     rows = attach(cells.drop("low", "high"), history(ITEM, "item_mean"), [ITEM, BLOCK])
-    rows = attach(rows, history(SHOP, "shop_mean").drop(MIN_PRICE, MAX_PRICE), [SHOP, BLOCK])
+    shop_means = history(SHOP, "shop_mean").drop(MIN_PRICE, MAX_PRICE)
+    rows = attach(rows, shop_means, [SHOP, BLOCK], base=cells)
     pair_mean = F.avg("item_cnt").over(_earlier_months(PAIR)).alias("shop_item_mean")
     return rows.select(*CELL, "item_cnt", pair_mean, "item_mean", "shop_mean", MIN_PRICE, MAX_PRICE)
 

@@ -34,7 +34,8 @@ from tillcast.operators.impute import fill_group_median, fill_mean
 from tillcast.operators.joins import attach
 from tillcast.operators.monthly import MONTH_STATS, as_monthly_stats
 from tillcast.operators.prices import PRICE_FEATURES, with_price_features
-from tillcast.operators.profile import describe
+from tillcast.operators.profile import describe, describe_values
+from tillcast.operators.quantiles import stack_values
 from tillcast.operators.screening import has_positive_totals, is_within_limits
 from tillcast.operators.sizing import spread_if_small
 from tillcast.operators.windows import (
@@ -44,10 +45,11 @@ from tillcast.operators.windows import (
     with_recent_demand,
 )
 from tillcast.sources.scratch import materialize
-from tillcast.sources.tables import read_tables
+from tillcast.sources.tables import read_tables, report_table
 from tillcast.timeline import FORECAST_BLOCK, Timeline
 
 INPUT_TABLES = ("daily_sales", "products", "forecast_requests")
+SERIES = "series"
 
 SHIFTED = shifted_names("item_cnt")
 RECENT_DEMAND = ["item_cnt_mean", "item_cnt_std", *SHIFTED, "item_trend"]
@@ -115,14 +117,15 @@ class RollingFeatures:
         series = series.withColumns({SPLIT: split, **block_calendar(F.col(BLOCK))})
         series = with_pair_target_mean(series, MONTH_UNITS, in_train, "shop_item_mean")
         unused = {CATEGORY, *ALL_FEATURES} - {PRICE, "item_cnt", *features}
-        series = materialize(series.drop(*unused))
+        self.series = series = materialize(series.drop(*unused))
+        self.forecast_block = forecast_block
 
-        rows = series.where(F.col(SPLIT).isNotNull())
+        rows = base = series.where(F.col(SPLIT).isNotNull())
         missing = set(features) - set(rows.columns)
         if missing & set(PRICE_FEATURES):
             rows = with_price_features(rows, history=series)
         means = {name: keys for name, keys in TARGET_MEANS.items() if name in missing}
-        self.labelled = with_target_means(rows, series.where(in_train), MONTH_UNITS, means)
+        self.labelled = with_target_means(rows, series.where(in_train), MONTH_UNITS, means, base)
 
     def training(self) -> DataFrame:
         """The labelled rows. Keys that training never saw take the shop's validation median."""
@@ -167,13 +170,16 @@ def rolling_full_feature_table(
     last month of history.
     """
     tables = read_tables(spark, data_dir, *INPUT_TABLES)
-    features = RollingFeatures(*tables, forecast_block, ALL_FEATURES)
+    return _full_table(RollingFeatures(*tables, forecast_block, ALL_FEATURES))
+
+
+def _full_table(features: RollingFeatures) -> DataFrame:
     labelled = features.training().withColumns(block_calendar(F.col(BLOCK)))
     scoring = features.scoring().withColumns(
         {
             SPLIT: F.lit(SCORING),
-            BLOCK: F.lit(forecast_block),
-            **block_calendar(F.lit(forecast_block - 1)),
+            BLOCK: F.lit(features.forecast_block),
+            **block_calendar(F.lit(features.forecast_block - 1)),
         }
     )
     numbers = (f"double({feature}) AS {feature}" for feature in ALL_FEATURES)
@@ -182,6 +188,28 @@ def rolling_full_feature_table(
     )
 
 
+def rolling_table_profile(
+    spark: SparkSession, data_dir: str, *, forecast_block: int = FORECAST_BLOCK
+) -> DataFrame:
+    """Describe keys, label and all 23 rolling features, before the time split and in each split.
+
+    The split ``series`` is every selling month, labelled or not; it has no label means. A split
+    without rows is listed too, with counts of 0.
+    """
+    tables = read_tables(spark, data_dir, *INPUT_TABLES)
+    features = RollingFeatures(*tables, forecast_block, ALL_FEATURES)
+    series = with_price_features(features.series, history=features.series)
+    columns = [*CELL, "year", "month", *ALL_FEATURES, MONTH_UNITS]
+    unsplit = [column for column in columns if column not in TARGET_MEANS]
+    listed = dict.fromkeys((TRAIN, VALIDATION, SCORING), columns) | {SERIES: unsplit}
+    values = stack_values(_full_table(features), columns, [SPLIT]).unionByName(
+        stack_values(series.withColumn(SPLIT, F.lit(SERIES)), unsplit, [SPLIT])
+    )
+    weightless = [(split, name, None, 0) for split, names in listed.items() for name in names]
+    values = values.union(report_table(spark, weightless, values.schema.toNullable().toDDL()))
+    return describe_values(values, columns, [SPLIT], count_nulls=True)
+
+
 def rolling_feature_profile(
     spark: SparkSession, data_dir: str, *, forecast_block: int = FORECAST_BLOCK
 ) -> DataFrame:

@@ -127,6 +127,34 @@ FROM features UNPIVOT INCLUDE NULLS (value FOR column_name IN ({", ".join(_MODEL
 GROUP BY ALL
 """
 
+_PROFILED = ["date_block_num", "shop_id", "item_id", "year", "month", "item_cnt_month"]
+_PROFILED_BY_SPLIT = {
+    **dict.fromkeys(["train", "validation", "scoring"], _PROFILED + _ALL_FEATURES),
+    "series": _PROFILED + _ALL_FEATURES[:-5],
+}
+_PROFILE_ROWS = ", ".join(
+    f"('{split}', '{name}')" for split, names in _PROFILED_BY_SPLIT.items() for name in names
+)
+
+ROLLING_TABLE_PROFILE = f"""
+WITH features AS (
+    FROM ({ROLLING_FULL_FEATURE_TABLE})
+    UNION ALL BY NAME
+    SELECT 'series' AS split, 2013 + date_block_num // 12 AS year, date_block_num % 12 AS month, *
+    FROM ({ROLLING_WINDOW_FEATURES})
+    NATURAL JOIN (SELECT * EXCLUDE (item_price) FROM ({PRICE_HISTORY_FEATURES}))
+    NATURAL JOIN ({MONTHLY_SALES_STATS})),
+stacked AS (
+    SELECT split, column_name, value, true AS present
+    FROM (SELECT split, COLUMNS({_PROFILED + _ALL_FEATURES})::DOUBLE FROM features)
+    UNPIVOT INCLUDE NULLS (value FOR column_name IN (COLUMNS(* EXCLUDE (split)))))
+SELECT split, column_name, value_count, null_count,
+       * EXCLUDE (split, column_name, value_count, null_count)
+FROM (SELECT split, column_name, count(present) - count(value) AS null_count, {SUMMARY_STATISTICS}
+      FROM (VALUES {_PROFILE_ROWS}) listed(split, column_name) NATURAL LEFT JOIN stacked
+      GROUP BY ALL)
+"""
+
 _CARRIED_MEASURES = ["item_cnt", "item_price", "mean_item_cnt"]
 
 ITEM_MEDIAN_SCORING_FILL = f"""
