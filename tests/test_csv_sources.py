@@ -9,10 +9,11 @@ from pyspark.errors import PySparkException
 
 from tests.comparing import rows_of
 from tests.datasets import AWKWARD_NAMES, CSV_DELIVERIES, HEADER, numbered_lines
-from tillcast.plans.ingest import SalesIntake, load_source_files, sales_csv_ingest
+from tillcast.plans.ingest import column_report, load_source_files, sales_csv_ingest
 from tillcast.plans.records import sales_denormalized
 from tillcast.sources.csv_lines import number_lines, parse_sales_lines, read_raw_lines
 from tillcast.sources.csv_tables import read_csv_table
+from tillcast.sources.intake import SalesIntake
 from tillcast.sources.schemas import ddl
 from tillcast.sources.tables import read_table, read_tables, report_table
 
@@ -52,6 +53,22 @@ def test_jobs_run_on_csv_files_as_on_their_loaded_tables(spark, source_dir):
     assert from_csv[-1][-4:] == ('a, "b"', 3, "Books", "North")
 
 
+def test_the_load_report_gives_figures_worked_out_by_hand(spark, source_dir):
+    def figures(table):
+        report = column_report(table, read_table(spark, str(source_dir), table))
+        return {column: tuple(rest) for _, column, *rest in report.collect()}
+
+    assert figures("daily_sales") == {
+        "sale_date": (3, 2, 1, None),
+        "date_block_num": (3, 0, 1, None),
+        "shop_id": (3, 0, 1, None),
+        "item_id": (3, 0, 2, None),
+        "item_price": (3, 2, 1, 9.5),
+        "item_cnt_day": (3, 0, 3, 2.0),
+    }
+    assert figures("products")["item_name"] == (1, 0, 1, 6.0)
+
+
 def test_all_missing_inputs_are_named(spark, source_dir, tmp_path_factory):
     with pytest.raises(FileNotFoundError, match="sales_feed.parquet; sales_csv_lines.parquet"):
         read_tables(spark, str(source_dir), "sales_feed", "shops", "sales_csv_lines")
@@ -115,12 +132,27 @@ def test_a_delivery_is_stored_once_and_rejects_keep_their_text(spark, lines, tmp
     intake = SalesIntake(spark, str(tmp_path))
     for _ in range(2):
         intake.take_in(lines, "monday")
-    assert intake.sales.read().count() == 4
-    quarantined = rows_of(intake.quarantine.read())
+    assert intake.sales().count() == 4
+    quarantined = rows_of(intake.quarantine())
     assert len(quarantined) == 21
     assert ("plain.csv", 11, "24.07.2014,18,1", "field_count") in quarantined
 
 
+def test_each_run_takes_in_the_new_files_and_refuses_altered_ones(spark, either_size, tmp_path):
+    def ingest(**new_files):
+        for name, units in new_files.items():
+            records = (f"02.01.2013,0,1,5,1,{count}" for count in units)
+            (tmp_path / f"{name}.csv").write_text("\n".join([HEADER, *records]))
+        options = {"output_dir": str(tmp_path / "output"), "raw_files": "*.csv"}
+        return rows_of(sales_csv_ingest(spark, str(tmp_path), **options), "item_cnt_day")
+
+    assert ingest(monday=[1]) == [(1,)]
+    assert ingest(tuesday=[2, 2]) == ingest() == [(1,), (2,), (2,)]
+    assert len(list(tmp_path.glob("output/intake/*"))) == 2
+    with pytest.raises(ValueError, match="monday.csv was taken in before"):
+        ingest(monday=[7])
+
+
 def test_lines_are_numbered_across_the_splits_of_a_file(spark, configure, tmp_path):
     configure({"spark.sql.files.maxPartitionBytes": "500", "spark.sql.files.openCostInBytes": "1"})
     files = {name: [f"{name} {n}\r" if n % 7 else "" for n in range(150)] for name in ("a", "b")}

@@ -1,15 +1,26 @@
 """Streams and merges give the one-shot result however their input is cut up and interrupted."""
 
+import os
+
 import pytest
 
-from tests.comparing import assert_matches_sql
+from tests.comparing import assert_matches_sql, rows_of
 from tests.datasets import CSV_DELIVERIES, awkward_tables, write_table, write_tables
-from tillcast.plans.incremental import LagPanelTable, lag_panel_refresh, merge_monthly_sales
+from tillcast.plans.incremental import (
+    LagPanelTable,
+    MonthlySalesTable,
+    lag_panel_refresh,
+    merge_monthly_sales,
+)
 from tillcast.plans.incremental_sql import MONTHLY_SALES_UPSERT, SALES_WITH_FEED
+from tillcast.plans.ingest_sql import SALES_CSV_INGEST
 from tillcast.plans.panels_sql import unit_lags
-from tillcast.sources import files
+from tillcast.sources import files, stored_tables
+from tillcast.sources.intake import SalesIntake
+from tillcast.sources.schemas import ddl
+from tillcast.sources.tables import report_table
 from tillcast.sources.versions import COMPLETE
-from tillcast.streaming import feed, feed_sql, sales, sales_sql, scoring
+from tillcast.streaming import feed, feed_sql, runner, sales, sales_sql, scoring
 
 STREAMS = [
     (feed.stream_feed_ingest, "sales_feed", feed_sql.STREAM_FEED_INGEST),
@@ -105,6 +116,55 @@ def test_csv_files_are_picked_up_from_a_folder_once_each(spark, tmp_path):
     assert deliver("reordered.csv") == {1: 8, -1: -3}
 
 
+@pytest.mark.parametrize("arrival", [(0, 1, 2), (2, 0, 1)], ids=["header first", "header later"])
+def test_csv_files_may_be_spread_over_bounded_batches(spark, tmp_path, monkeypatch, arrival):
+    monkeypatch.setattr(runner, "BATCH_BYTES_PER_TASK", 1)
+    deliveries = Deliveries(tmp_path, "sales_csv_lines")
+    for moment, remainder in enumerate(arrival):
+        path = deliveries.folder / f"{moment}.parquet"
+        lines = [line for line in deliveries.rows if (line[1] - 1) % 3 == remainder]
+        write_table(path, deliveries.table, lines)
+        os.utime(path, (moment, moment))
+    totals = deliveries.run(spark, sales.stream_csv_monthly_totals)
+    assert_matches_sql(totals, sales_sql.STREAM_CSV_MONTHLY_TOTALS, deliveries.data_dir)
+    intake = SalesIntake(spark, f"{deliveries.output_dir}/streams/csv_monthly_totals")
+    assert len(intake.deliveries.complete()) == 3
+    assert_matches_sql(intake.outcomes(), SALES_CSV_INGEST, deliveries.data_dir)
+
+
+def test_a_delivery_neither_reads_nor_rewrites_other_months(spark, tmp_path, monkeypatch):
+    def records(*ids_and_blocks):
+        rows = [(record, None, None, block, 1, 1, 1.0, 2) for record, block in ids_and_blocks]
+        return report_table(spark, rows, ddl("sales_feed"))
+
+    monkeypatch.setattr(stored_tables, "SNAPSHOT_INTERVAL", 2)
+    monthly = MonthlySalesTable(spark, str(tmp_path))
+    monthly.build(records((0, 5), (0, 6)))
+    monthly.merge(records((1, 5)))
+    # Corrupted on purpose, so that any read of the other month fails.
+    other_month = set(tmp_path.rglob("part=5/*.parquet"))
+    for file in other_month:
+        file.write_bytes(b"unreadable")
+    for record in range(2, 5):
+        monthly.merge(records((record, 6), (2, 6)))
+    assert rows_of(monthly.table.read([6]), "units") == [(8,)]
+    assert [folder.name for folder in tmp_path.glob("*/snapshot/part=*")] == ["part=6"]
+    assert set(tmp_path.rglob("part=5/*.parquet")) == other_month
+
+
+def test_a_batch_reads_only_the_buckets_of_its_shops(spark, tmp_path):
+    def deliver(shop):
+        path = tmp_path / "daily_sales.parquet" / f"{shop}.parquet"
+        write_table(path, "daily_sales", [(None, 3, shop, 1, 1.0, 2)])
+        return sales.stream_pair_recent_features(spark, str(tmp_path), output_dir=str(tmp_path))
+
+    deliver(1)
+    # Corrupted on purpose, so that any read of the first shop's months fails.
+    [stored_months] = tmp_path.glob("streams/*/months/**/*.parquet")
+    stored_months.write_bytes(b"unreadable")
+    assert rows_of(deliver(2), "shop_id") == [(1,), (2,)]
+
+
 def test_merged_monthly_totals_equal_a_rebuild(spark, tmp_path):
     deliveries = Deliveries(tmp_path, "sales_feed")
     merged = deliveries.run_with_interruptions(spark, merge_monthly_sales)

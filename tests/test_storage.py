@@ -4,9 +4,10 @@ from types import SimpleNamespace
 import pytest
 
 from tests.comparing import rows_of
+from tillcast.session import default_settings
 from tillcast.sources import stored_tables
 from tillcast.sources.forecasts import publish_forecast, read_forecast
-from tillcast.sources.scratch import materialize, shared_folder
+from tillcast.sources.scratch import materialize, scratch_released, shared_folder
 from tillcast.sources.stored_tables import AppendTable, KeyedTable
 from tillcast.sources.tables import report_table
 from tillcast.sources.versions import Versions
@@ -49,6 +50,7 @@ def test_a_repeated_append_adds_nothing(spark, tmp_path, rows):
 
 def test_the_newest_row_of_each_key_wins(spark, either_size, tmp_path, rows, monkeypatch):
     monkeypatch.setattr(stored_tables, "SNAPSHOT_INTERVAL", 3)
+    monkeypatch.setattr(stored_tables, "BUCKETS", 1)
     table = KeyedTable(spark, str(tmp_path), SCHEMA, ["key"])
     expected = {}
     for step, keys in enumerate([(1, 2, 3), (2, 4), (2, 3), (5,), (), (1, 5)]):
@@ -62,10 +64,10 @@ def test_the_newest_row_of_each_key_wins(spark, either_size, tmp_path, rows, mon
 
 def test_a_failed_upsert_changes_nothing(spark, tmp_path, rows):
     table = KeyedTable(spark, str(tmp_path), SCHEMA, ["key"])
-    feed = spark.range(2).toDF("record_id")
+    feed = spark.range(2).selectExpr("id AS record_id", "1 AS key")
     table.upsert(rows((1, "old")))
     with pytest.raises(Exception, match="executor lost"):
-        broken = feed.selectExpr("bigint(raise_error('executor lost')) AS record_id")
+        broken = feed.selectExpr("bigint(raise_error('executor lost')) AS record_id", "key")
         table.upsert(rows((1, "new")), records=broken)
     assert rows_of(table.read()) == [(1, "old")]
     assert table.unmerged(feed.union(feed)).count() == 2
@@ -92,6 +94,23 @@ def test_intermediate_tables_go_to_the_shared_folder(spark, rows):
     assert all(spark.conf.get("spark.checkpoint.dir") in file for file in stored.inputFiles())
 
 
+def test_only_a_blocks_own_scratch_is_released(spark, rows, tmp_path):
+    earlier = materialize(rows((1, "a")))
+    with scratch_released(spark):
+        own, named = materialize(earlier), materialize(earlier, str(tmp_path / "kept"))
+        paths = [Path(df.inputFiles()[0].removeprefix("file:")) for df in (earlier, own, named)]
+    assert [path.exists() for path in paths] == [True, False, True]
+
+
+def test_a_default_setting_stays_until_its_last_user_is_done(spark):
+    first, second = (default_settings(spark, {"tillcast.trial": "on"}) for _ in range(2))
+    first.__enter__()
+    with second:
+        first.__exit__(None, None, None)
+        assert spark.conf.get("tillcast.trial") == "on"
+    assert spark.conf.get("tillcast.trial", None) is None
+
+
 @pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
 def test_a_cluster_must_name_a_shared_folder(master):
     context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)

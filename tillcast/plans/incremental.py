@@ -27,10 +27,6 @@ INSERTED, UPDATED, UNCHANGED = "inserted", "updated", "unchanged"
 UNIT_COLUMNS = [lag_name(UNITS, lag) for lag in (0, *LAGS)]
 
 
-def _blocks_of(records: DataFrame) -> list[int]:
-    return [block for (block,) in records.select(BLOCK).distinct().collect()]
-
-
 class MonthlySalesTable:
     """Totals per cell. ``merge_action`` says what the feed has done to a cell of the history."""
 
@@ -43,10 +39,10 @@ class MonthlySalesTable:
 
     def merge(self, feed: DataFrame) -> None:
         records = materialize(self.table.unmerged(feed))
-        blocks = _blocks_of(records)
+        blocks = self.table.parts_of(records)
         if not blocks:
             return
-        stored = self.table.read().where(F.col(BLOCK).isin(blocks))
+        stored = self.table.read(blocks)
         both = sum_sales(records).alias("new").join(stored.alias("old"), CELL, "left")
         totals = (F.expr(f"new.{total} + coalesce(old.{total}, 0) AS {total}") for total in TOTALS)
         action = F.when(F.col(ACTION) != INSERTED, UPDATED).otherwise(INSERTED)
@@ -74,9 +70,10 @@ class LagPanelTable:
         the stored months that they in turn look back to.
         """
         records = materialize(self.table.unmerged(feed))
-        reached = sorted({block + lag for block in _blocks_of(records) for lag in (0, *LAGS)})
+        blocks = self.table.parts_of(records)
+        reached = sorted({block + lag for block in blocks for lag in (0, *LAGS)})
         consulted = sorted({block - lag for block in reached for lag in (0, *LAGS)})
-        grid = _before_and_after(self.table.read().where(F.col(BLOCK).isin(consulted)), records)
+        grid = _before_and_after(self.table.read(consulted), records)
         panel = grid.expand(LAGS, F.col(BLOCK).isin(reached))
 
         before = F.array(*(_units_before(lag) for lag in (0, *LAGS)))

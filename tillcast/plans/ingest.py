@@ -3,19 +3,14 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillcast.columns import PRICE, SALE, UNITS
+from tillcast.columns import PRICE, UNITS
 from tillcast.concurrency import map_concurrently
 from tillcast.operators.stacking import union_all
-from tillcast.sources.csv_lines import (
-    ACCEPTED,
-    number_lines,
-    parse_sales_lines,
-    read_raw_lines,
-)
+from tillcast.sources.csv_lines import number_lines, read_raw_lines
 from tillcast.sources.csv_tables import read_csv_table
-from tillcast.sources.schemas import CSV_DATE_FORMAT, CSV_FILES, TABLES, ddl
-from tillcast.sources.scratch import job_folder, materialize
-from tillcast.sources.stored_tables import AppendTable
+from tillcast.sources.intake import SalesIntake
+from tillcast.sources.schemas import CSV_DATE_FORMAT, CSV_FILES, TABLES
+from tillcast.sources.scratch import job_folder
 from tillcast.sources.tables import locate_inputs, read_table
 from tillcast.sources.versions import Versions
 
@@ -67,49 +62,23 @@ def column_report(table: str, rows: DataFrame) -> DataFrame:
     return rows.agg(columns.alias("columns")).select(F.inline("columns"))
 
 
-class SalesIntake:
-    """Where parsed CSV lines end up: a typed sales table, or a quarantine with the reason."""
-
-    def __init__(self, spark: SparkSession, root: str):
-        origin = "file_name string, line_no bigint"
-        self.sales = AppendTable(spark, f"{root}/sales", f"{origin}, {ddl('daily_sales')}")
-        self.quarantine = AppendTable(
-            spark, f"{root}/quarantine", f"{origin}, line_text string, status string"
-        )
-
-    def take_in(self, lines: DataFrame, delivery: str) -> DataFrame:
-        """Store a delivery of numbered lines, unless it is stored already; returns its records."""
-        accepted = F.col("status") == ACCEPTED
-        rejected_text = F.when(~accepted, F.col("line_text"))
-        parsed = materialize(parse_sales_lines(lines).withColumn("line_text", rejected_text))
-        self.sales.append(parsed.where(accepted), delivery)
-        self.quarantine.append(parsed.where(~accepted), delivery)
-        return parsed.where(accepted).select(SALE)
-
-    def outcomes(self) -> DataFrame:
-        """Every stored line with its status, and its values if it was accepted."""
-        accepted = self.sales.read().withColumn("status", F.lit(ACCEPTED))
-        lines = accepted.unionByName(self.quarantine.read(), allowMissingColumns=True)
-        return lines.select("file_name", "line_no", "status", *SALE)
-
-
 def sales_csv_ingest(
     spark: SparkSession,
     data_dir: str,
     *,
     output_dir: str | None = None,
-    delivery: str = "initial",
     raw_files: str | None = None,
 ) -> DataFrame:
     """Parse sales CSV lines by their own file's header, and set aside those that break the schema.
 
     Lines come from the table ``sales_csv_lines`` or, with ``raw_files``, from the CSV files that
-    match that pattern in the data folder. A ``delivery`` name is taken in only once.
+    match that pattern in the data folder. Each run takes in the files that ``output_dir`` does not
+    hold yet, and returns all that it holds. A stored file that has changed is an error.
     """
     if raw_files:
         lines = number_lines(read_raw_lines(spark.read, f"{data_dir}/{raw_files}"))
     else:
         lines = read_table(spark, data_dir, "sales_csv_lines")
     intake = SalesIntake(spark, f"{job_folder(spark, output_dir)}/intake")
-    intake.take_in(lines, delivery)
+    intake.take_in_new_files(lines)
     return intake.outcomes()

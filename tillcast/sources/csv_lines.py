@@ -24,7 +24,7 @@ from tillcast.sources.scratch import materialize
 # Stripped from both ends of a field: space, carriage return, byte-order mark and double quote.
 FIELD_PADDING = ' \r\N{BYTE ORDER MARK}"'
 OPTIONAL_COLUMNS = (DATE, PRICE)
-ACCEPTED = "ok"
+ACCEPTED, BAD_HEADER = "ok", "bad_header"
 
 
 def read_raw_lines(reader: DataFrameReader | DataStreamReader, path: str) -> DataFrame:
@@ -49,15 +49,16 @@ def number_lines(raw_lines: DataFrame) -> DataFrame:
     return numbered.selectExpr("file_name", "position + offset AS line_no", "line_text")
 
 
-def parse_sales_lines(lines: DataFrame) -> DataFrame:
+def parse_sales_lines(lines: DataFrame, headers: DataFrame | None = None) -> DataFrame:
     """Give every non-blank line after the header a ``status`` and, if that is ``ok``, typed values.
 
     Other statuses name the first rule broken: ``bad_header``, ``field_count``, ``bad_date`` or
-    ``bad_number``.
+    ``bad_number``. ``headers`` has the first line of each file, where ``lines`` may not.
     """
     is_record = (F.col("line_no") > 1) & (F.btrim("line_text", F.lit(" \r")) != "")
     body = spread_if_small(lines.where(is_record), "file_name", "line_no")
-    cut = attach(body, _layouts(lines), ["file_name"]).withColumn("fields", _fields())
+    layouts = _layouts(lines if headers is None else headers)
+    cut = attach(body, layouts, ["file_name"], base=lines).withColumn("fields", _fields())
     texts = cut.withColumns(
         {
             f"{column}_text": _stripped(F.try_element_at("fields", f"{column}_position"))
@@ -110,7 +111,7 @@ def _status() -> Column:
 
     bad_number = " OR ".join(unreadable(column) for column in SALE if column != DATE)
     return (
-        F.when(F.col("field_count").isNull(), "bad_header")
+        F.when(F.col("field_count").isNull(), BAD_HEADER)
         .when(F.size("fields") != F.col("field_count"), "field_count")
         .when(F.expr(unreadable(DATE)), "bad_date")
         .when(F.expr(bad_number), "bad_number")

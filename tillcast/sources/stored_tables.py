@@ -6,12 +6,15 @@ one writer at a time.
 """
 
 import logging
+import re
+from collections import defaultdict
+from collections.abc import Collection
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tillcast.columns import RECORD_ID
+from tillcast.columns import BLOCK, RECORD_ID
 from tillcast.operators.sizing import is_small
 from tillcast.operators.stacking import union_all
 from tillcast.operators.windows import latest_rows
@@ -21,9 +24,21 @@ from tillcast.sources.versions import Version, Versions
 
 logger = logging.getLogger(__name__)
 
-# Every this many changes, a keyed table is written out whole so that reads stay short.
+# A part of a keyed table is written out whole after this many changes to it, so reads stay short.
 SNAPSHOT_INTERVAL = 16
 
+# A keyed table that is not kept by month has this many parts.
+BUCKETS = 16
+
+PART = "part"
+
+
+def read_folders(spark: SparkSession, schema: str, folders: Collection[str]) -> DataFrame:
+    """The Parquet files of any number of folders, none included."""
+    if not folders:
+        return report_table(spark, [], schema)
+    return spark.read.schema(schema).parquet(*folders)
+
 
 class _VersionedTable:
     def __init__(self, spark: SparkSession, root: str, schema: str):
@@ -35,13 +50,8 @@ class _VersionedTable:
     def exists(self) -> bool:
         return self.versions.latest() is not None
 
-    def _read(
-        self, versions: list[Version], part: str = "rows", schema: str | None = None
-    ) -> DataFrame:
-        schema = schema or self.schema
-        if not versions:
-            return report_table(self.spark, [], schema)
-        return self.spark.read.schema(schema).parquet(*(f"{v.path}/{part}" for v in versions))
+    def _read(self, folders: Collection[str]) -> DataFrame:
+        return read_folders(self.spark, self.schema, folders)
 
 
 class AppendTable(_VersionedTable):
@@ -55,60 +65,81 @@ class AppendTable(_VersionedTable):
             rows.select(self.columns).write.parquet(f"{version.path}/rows")
 
     def read(self) -> DataFrame:
-        return self._read(self.versions.complete())
+        return self._read([f"{version.path}/rows" for version in self.versions.complete()])
 
 
 class KeyedTable(_VersionedTable):
-    """A table with one row per key, which is never null. An upsert writes only what changes."""
+    """A table with one row per key, which is never null. An upsert writes only what changes.
+
+    Rows are kept in parts: by month if that is the first key, else by a hash of the first key. Each
+    part has a chain of its own, a snapshot and the changes since, so what a delivery reads and
+    rewrites depends only on the parts that it touches.
+    """
 
     def __init__(self, spark: SparkSession, root: str, schema: str, keys: list[str]):
         super().__init__(spark, root, schema)
         self.keys = keys
+        self.part = F.col(BLOCK) if keys[0] == BLOCK else F.pmod(F.xxhash64(keys[0]), BUCKETS)
+
+    def parts_of(self, rows: DataFrame) -> list[int]:
+        return [part for (part,) in rows.select(self.part).distinct().collect()]
 
     def upsert(self, rows: DataFrame, tag: str = "", records: DataFrame | None = None) -> None:
         """Insert or replace ``rows``, noting in the same change the feed ``records`` they hold."""
-        versions = self.versions.complete()
-        if tag and any(version.tag == tag for version in versions):
+        if tag and self.versions.has(tag):
             return
-        rows = rows.select(self.columns)
-        if versions and len(versions) % SNAPSHOT_INTERVAL == 0:
-            rows = self._overlay(self.read(), rows)
         with self.versions.create(tag) as version:
-            # Sorted files let a read for a few months skip the pages of all others.
-            rows.sortWithinPartitions(self.keys[0]).write.parquet(f"{version.path}/rows")
+            self._write(rows, self.columns, f"{version.path}/changes")
+            chains = self._chains(None, [*self.versions.complete(), version])
+            if long_chains := [chain for chain in chains if len(chain) > SNAPSHOT_INTERVAL]:
+                self._write(self._resolve(long_chains), self.columns, f"{version.path}/snapshot")
             if records is not None:
-                records.select(RECORD_ID).write.parquet(f"{version.path}/records")
+                self._write(records, [RECORD_ID], f"{version.path}/records")
 
-    def read(self) -> DataFrame:
-        """The last snapshot, overlaid with the newest row of each key changed since."""
-        versions = self.versions.complete()
-        start = max(len(versions) - 1, 0) // SNAPSHOT_INTERVAL * SNAPSHOT_INTERVAL
-        snapshot, changes = versions[start : start + 1], versions[start + 1 :]
-        if not changes:
-            return self._read(snapshot)
-        return self._overlay(self._read(snapshot), self._newest_rows(changes))
+    def read(self, parts: Collection[int] | None = None) -> DataFrame:
+        """The current rows of ``parts``, or of the whole table."""
+        return self._resolve(self._chains(parts, self.versions.complete()))
 
     def unmerged(self, feed: DataFrame) -> DataFrame:
-        """One copy of each record in ``feed`` that no earlier upsert has noted."""
-        versions = self.versions.complete()
-        noted = [v for v in versions if files.exists(self.spark, f"{v.path}/records")]
-        merged = self._read(noted, "records", f"{RECORD_ID} bigint")
+        """One copy of each record in ``feed`` that no earlier upsert has noted.
+
+        Copies of a record fall into one part, so only the ids of the feed's own parts are read.
+        """
+        noted = self._folders("records", self.versions.complete())
+        parts = self.parts_of(feed) if noted else []
+        folders = [folder for part, _, folder in noted if part in parts]
+        merged = read_folders(self.spark, f"{RECORD_ID} bigint", folders)
         return feed.dropDuplicates([RECORD_ID]).join(merged, RECORD_ID, "anti")
 
-    def _newest_rows(self, changes: list[Version]) -> DataFrame:
-        if len(changes) == 1:
-            return self._read(changes)
-        rows = union_all(self._read([v]).withColumn("_version", F.lit(v.number)) for v in changes)
-        return latest_rows(rows, self.keys, "_version").drop("_version")
-
-    def _overlay(self, rows: DataFrame, newer: DataFrame) -> DataFrame:
-        """Replace and add rows. Only those within reach of the changes' first key are shuffled."""
+    def _write(self, rows: DataFrame, columns: list[str], folder: str) -> None:
+        rows.select(*columns, self.part.alias(PART)).write.partitionBy(PART).parquet(folder)
+
+    def _folders(self, kinds: str, versions: list[Version]) -> list[tuple[int, str, str]]:
+        """Part, kind and path of what ``versions`` hold, oldest first."""
+        counted = {version.number for version in versions}
+        paths = files.matching(self.spark, f"{self.versions.prefix}[0-9]*/{kinds}/{PART}=*")
+        found = (re.search(rf"-(\d+)/(\w+)/{PART}=(-?\d+)$", path) for path in paths)
+        entries = sorted((int(m[1]), m[2], int(m[3]), m.string) for m in found)
+        return [(part, kind, path) for number, kind, part, path in entries if number in counted]
+
+    def _chains(self, parts: Collection[int] | None, versions: list[Version]) -> list[list[str]]:
+        chains = defaultdict(list)
+        for part, kind, folder in self._folders("{changes,snapshot}", versions):
+            if parts is None or part in parts:
+                chains[part] = [folder] if kind == "snapshot" else [*chains[part], folder]
+        return list(chains.values())
+
+    def _resolve(self, chains: list[list[str]]) -> DataFrame:
+        """Overlay each chain's first folder with the newest row of each key changed since."""
+        settled = self._read([chain[0] for chain in chains if len(chain) == 1])
+        if not (changed := [chain for chain in chains if len(chain) > 1]):
+            return settled
+        newer = self._read([folder for chain in changed for folder in chain[1:]])
         replaced = newer.select(self.keys)
-        if is_small(replaced):
-            return newer.unionByName(rows.join(F.broadcast(replaced), self.keys, "anti"))
-        low, high = replaced.agg(F.min(self.keys[0]), F.max(self.keys[0])).first()
-        if low is None:
-            return rows
-        reached = F.col(self.keys[0]).between(low, high)
-        kept = rows.where(reached).join(replaced, self.keys, "anti")
-        return union_all([newer, kept, rows.where(~reached)])
+        if any(len(chain) > 2 for chain in changed):
+            number = F.regexp_extract("_metadata.file_path", rf"-(\d+)/changes/{PART}=[^=]*$", 1)
+            numbered = newer.withColumn("_version", number.cast("int"))
+            newer = latest_rows(numbered, self.keys, "_version").select(self.columns)
+        older = self._read([chain[0] for chain in changed])
+        kept = older.join(F.broadcast(replaced) if is_small(replaced) else replaced, self.keys, "anti")
+        return union_all([settled, newer, kept])

@@ -17,7 +17,7 @@ from tillcast.columns import RECORD_ID
 from tillcast.operators.sizing import shuffle_partitions
 from tillcast.session import default_settings
 from tillcast.sources.schemas import ddl
-from tillcast.sources.scratch import job_folder
+from tillcast.sources.scratch import job_folder, scratch_released
 from tillcast.sources.stored_tables import KeyedTable
 from tillcast.sources.tables import locate_inputs
 
@@ -41,21 +41,17 @@ def stream_folder(spark: SparkSession, output_dir: str | None, name: str) -> str
     return f"{job_folder(spark, output_dir)}/streams/{name}"
 
 
-def file_source(spark: SparkSession, single_batch: bool = False) -> DataStreamReader:
-    if single_batch:
-        return spark.readStream
+def file_source(spark: SparkSession) -> DataStreamReader:
     limit = BATCH_BYTES_PER_TASK * shuffle_partitions(spark)
     return spark.readStream.option("maxBytesPerTrigger", limit)
 
 
-def stream_table(
-    spark: SparkSession, data_dir: str, table: str, single_batch: bool = False
-) -> DataFrame:
+def stream_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     """Read ``TABLE.parquet`` as a stream: a folder that files are added to, or a single file."""
     name = f"{table}.parquet"
     locate_inputs(spark, data_dir, {table: [name]})
     # A file source takes folders and patterns only; braces make a pattern of a plain name.
-    return file_source(spark, single_batch).schema(ddl(table)).parquet(f"{data_dir}/{{{name}}}")
+    return file_source(spark).schema(ddl(table)).parquet(f"{data_dir}/{{{name}}}")
 
 
 def stream_feed(spark: SparkSession, data_dir: str, where: Column | None = None) -> DataFrame:
@@ -93,7 +89,8 @@ def run_stream(stream: DataFrame, folder: str, write: BatchWriter) -> None:
         # Computing the batch commits the state, so it happens once even if nothing is stored.
         batch.persist().count()
         try:
-            write(batch, f"batch-{batch_id}")
+            with scratch_released(batch.sparkSession):
+                write(batch, f"batch-{batch_id}")
         finally:
             batch.unpersist()
 

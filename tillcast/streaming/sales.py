@@ -16,8 +16,8 @@ from tillcast.operators.monthly import (
 )
 from tillcast.operators.sizing import is_small
 from tillcast.operators.windows import latest_rows, with_recent_demand
-from tillcast.plans.ingest import SalesIntake
 from tillcast.sources.csv_lines import number_lines, read_raw_lines
+from tillcast.sources.intake import SalesIntake
 from tillcast.sources.scratch import materialize
 from tillcast.sources.stored_tables import KeyedTable
 from tillcast.streaming.runner import (
@@ -50,16 +50,17 @@ def stream_pair_recent_features(
     """Keep the rolling features of each pair's newest month with 1 to 20 units ready for scoring.
 
     A late record can move any earlier month into or out of that range, so every pair that a batch
-    touches is worked out again from its stored months.
+    touches is worked out again from its stored months. These are kept in buckets of shops, and a
+    batch reads only the buckets of the shops that sent it.
     """
     folder = stream_folder(spark, output_dir, "pair_recent_features")
-    months = KeyedTable(spark, f"{folder}/months", f"{CELL_SCHEMA}, {UNITS} bigint", CELL)
+    months = KeyedTable(spark, f"{folder}/months", f"{CELL_SCHEMA}, {UNITS} bigint", [*PAIR, BLOCK])
     features = KeyedTable(spark, f"{folder}/table", RECENT_FEATURES_SCHEMA, PAIR)
 
     def revise(changed_months: DataFrame, tag: str) -> None:
         months.upsert(changed_months, tag)
         touched = materialize(changed_months.select(PAIR).distinct())
-        selling = months.read().where(F.col(UNITS).between(1, MAX_UNITS))
+        selling = months.read(months.parts_of(touched)).where(F.col(UNITS).between(1, MAX_UNITS))
         if is_small(touched):
             selling = selling.join(F.broadcast(touched), PAIR, "semi")
         # A pair left without such a month keeps one row of nulls, which replaces its old features.
@@ -80,7 +81,7 @@ def stream_csv_monthly_totals(
     """Keep each shop's monthly totals current from arriving CSV files, quarantining bad lines.
 
     Lines come from the table ``sales_csv_lines`` or, with ``raw_files``, from the CSV files that
-    match that pattern in the data folder. The lines of a file must arrive together.
+    match that pattern in the data folder. The lines of a file may come in any batches.
     """
     folder = stream_folder(spark, output_dir, "csv_monthly_totals")
     keys = [BLOCK, SHOP]
@@ -89,16 +90,15 @@ def stream_csv_monthly_totals(
     totals = KeyedTable(spark, f"{folder}/table", schema, keys)
 
     def add(lines: DataFrame, tag: str) -> None:
-        added = sum_sales(intake.take_in(lines, tag), keys)
-        so_far = totals.read().join(added.select(keys), keys, "semi")
+        added = materialize(sum_sales(intake.take_in(lines, tag), keys))
+        so_far = totals.read(totals.parts_of(added)).join(added.select(keys), keys, "semi")
         totals.upsert(roll_up(added.unionByName(so_far), keys), tag)
 
     if raw_files:
         source = read_raw_lines(file_source(spark), f"{data_dir}/{raw_files}")
         run_stream(source, folder, lambda raw_lines, tag: add(number_lines(raw_lines), tag))
     else:
-        # A size limit on batches could part a CSV file's lines from its header.
-        run_stream(stream_table(spark, data_dir, "sales_csv_lines", single_batch=True), folder, add)
+        run_stream(stream_table(spark, data_dir, "sales_csv_lines"), folder, add)
     return totals.read().select(
         *keys, F.col("records").alias("record_count"), "units", mean_price().alias("avg_item_price")
     )
