@@ -1,8 +1,14 @@
 import inspect
+import json
 
+import pyarrow.csv
 import pytest
 
+from tests.comparing import run_sql
 from tillcast.cli import build_parser, find_jobs, main
+from tillcast.models.registry import RunLog
+from tillcast.plans.lag_forecast import INPUT_TABLES
+from tillcast.sources.schemas import CSV_FILES, csv_header
 
 
 def test_every_job_is_documented():
@@ -27,3 +33,20 @@ def test_a_result_is_shown_or_saved_but_never_overwritten(spark, sample_dir, tmp
     assert spark.read.parquet(target).count() == 3
     with pytest.raises(Exception, match="already exists"):
         main(saving)
+
+
+def test_a_run_takes_model_settings_and_a_date_format(spark, sample_dir, tmp_path):
+    for table in INPUT_TABLES:
+        rows = run_sql(f"FROM {table}", sample_dir)
+        headed = rows.rename_columns(list(map(csv_header, rows.column_names)))
+        pyarrow.csv.write_csv(headed, tmp_path / CSV_FILES[table])
+    (tmp_path / "models.json").write_text('{"random_forest": {"trees": 2, "max_depth": 3}}')
+    options = ["--model-config", tmp_path / "models.json", "--date-format", "yyyy-MM-dd"]
+    main(list(map(str, ["lag_forecast_run", tmp_path, "--output-dir", tmp_path, *options])))
+
+    [run] = RunLog(spark, str(tmp_path)).read().collect()
+    assert json.loads(run.settings) == {"trees": 2, "max_depth": 3, "seed": 0}
+    facts = """SELECT min(sale_date) AS first_date, max(sale_date) AS last_date,
+        (SELECT count(*) FROM forecast_requests) AS forecast_rows FROM daily_sales"""
+    [expected] = run_sql(facts, sample_dir).to_pylist()
+    assert {name: run[name] for name in expected} == expected

@@ -1,6 +1,7 @@
 """The jobs around tree models: their bookkeeping, and their accuracy on held-out months."""
 
 import itertools
+import json
 
 import numpy as np
 import pandas as pd
@@ -12,7 +13,7 @@ from tillcast.columns import REQUEST
 from tillcast.models.presets import BoostedTrees, ExtraTrees, LeastSquares, RandomForest
 from tillcast.models.registry import RunLog
 from tillcast.models.tuning import BOOSTING_GRID
-from tillcast.plans import baseline, lag_forecast, lag_models, rolling_forecast
+from tillcast.plans import baseline, lag_forecast, lag_models, rolling_forecast, scorecard
 from tillcast.plans.baseline_sql import BASELINE_SCORING_FEATURES, BASELINE_TRAINING_FEATURES
 from tillcast.plans.lag_features import MODEL_INPUTS, check_model_inputs
 from tillcast.plans.lag_features_sql import LAG_SCORING_FEATURES, LAG_TRAINING_FEATURES
@@ -48,9 +49,14 @@ def lag_output(tmp_path_factory):
 
 
 @pytest.mark.parametrize(
-    "job", [lag_forecast.lag_forecast_run, lag_forecast.lag_extra_trees_forecast]
+    "job",
+    [
+        lag_forecast.lag_forecast_run,
+        lag_forecast.lag_extra_trees_forecast,
+        pytest.param(lag_forecast.lag_boosted_forecast, marks=pytest.mark.slow),
+    ],
 )
-def test_lag_forests_beat_the_mean(spark, larger_sample_dir, lag_output, job):
+def test_lag_tree_models_beat_the_mean(spark, larger_sample_dir, lag_output, job):
     result = job(spark, larger_sample_dir, output_dir=lag_output)
     forecast = checked_forecast(spark, result, larger_sample_dir, lag_output, LAG_SCORING_FEATURES)
     bar = mean_label_errors(LAG_TRAINING_FEATURES, "label", larger_sample_dir)
@@ -91,6 +97,15 @@ def test_models_are_ranked_and_recorded(spark, larger_sample_dir, lag_output, tm
     assert rows_of(log.read(), *errors) == rows_of(ranking, *errors)
 
 
+@pytest.mark.slow
+def test_all_four_presets_beat_the_mean(spark, larger_sample_dir):
+    table = lag_models.model_comparison(spark, larger_sample_dir).toArrow().to_pandas()
+    bar = mean_label_errors(LAG_TRAINING_FEATURES, "label", larger_sample_dir)
+    assert list(table.sort_values("validation_rmse").model_rank) == [1, 2, 3, 4]
+    assert (table.train_rmse < bar["train"]).all()
+    assert (table.validation_rmse < 0.95 * bar["validation"]).all()
+
+
 def test_features_are_reused_unless_unfinished_or_ignored(spark, tmp_path):
     tables = awkward_tables()
     data_dir = write_tables(tmp_path / "data", tables)
@@ -139,10 +154,22 @@ def test_importances_are_ranked_shares(spark, sample_dir):
     assert "item_cnt_day_lag_1" in list(ranked.feature_name[:5])
 
 
-def test_grid_search_covers_the_whole_grid(spark, sample_dir):
-    rows = lag_models.boosting_grid_search(spark, sample_dir, rounds=1).collect()
-    assert sorted(row[:5] for row in rows) == list(itertools.product(*BOOSTING_GRID.values()))
-    ranked = sorted(rows, key=lambda row: (row.validation_rmse, *row[:5]))
+@pytest.fixture(scope="module")
+def grid_rows(spark, sample_dir):
+    return lag_models.boosting_grid_search(spark, sample_dir, rounds=1).collect()
+
+
+def test_the_tuned_forecast_uses_the_winning_settings(spark, sample_dir, grid_rows, tmp_path):
+    result = lag_forecast.tuned_forecast_run(spark, sample_dir, output_dir=str(tmp_path), rounds=1)
+    forecast = checked_forecast(spark, result, sample_dir, str(tmp_path), LAG_SCORING_FEATURES)
+    [winner] = (row for row in grid_rows if row.grid_rank == 1)
+    assert list(forecast.loc[0, [*BOOSTING_GRID, "rounds"]]) == list(winner[:6])
+    assert forecast.validation_rmse[0] == pytest.approx(winner.validation_rmse)
+
+
+def test_grid_search_covers_the_whole_grid(sample_dir, grid_rows):
+    assert sorted(row[:5] for row in grid_rows) == list(itertools.product(*BOOSTING_GRID.values()))
+    ranked = sorted(grid_rows, key=lambda row: (row.validation_rmse, *row[:5]))
     assert [row.grid_rank for row in ranked] == list(range(1, 406))
     bar = mean_label_errors(LAG_TRAINING_FEATURES, "label", sample_dir)
     assert ranked[0].validation_rmse < bar["validation"]
@@ -158,20 +185,44 @@ def test_rolling_forecast_beats_the_mean(spark, larger_sample_dir, tmp_path):
     assert forecast.item_cnt_month.corr(forecast.item_cnt_mean) > 0
 
 
-def test_the_curve_ends_twenty_rounds_after_its_best(spark, sample_dir):
-    curve = rolling_forecast.boosting_early_stopping_curve(spark, sample_dir).toArrow().to_pandas()
-    curve = curve.set_index("round_no").sort_index()
+def test_the_curve_falls_and_ends_twenty_rounds_after_its_best(spark, larger_sample_dir):
+    result = rolling_forecast.boosting_early_stopping_curve(spark, larger_sample_dir)
+    curve = result.toArrow().to_pandas().set_index("round_no").sort_index()
     best = curve.validation_rmse.idxmin()
     assert list(curve.index) == list(range(1, best + 21))
     assert list(curve.index[curve.is_best]) == [best]
+    bar = mean_label_errors(ROLLING_TRAINING_FEATURES, "item_cnt_month", larger_sample_dir)
+    assert curve.train_rmse[best] < curve.train_rmse[1] < bar["train"]
+    assert curve.validation_rmse[best] < curve.validation_rmse[1] < bar["validation"]
 
 
-def test_rolling_holdout_predictions_cover_every_labelled_row(spark, sample_dir):
-    result = rolling_forecast.rolling_holdout_predictions(spark, sample_dir)
+def test_rolling_holdout_predictions_cover_every_row_and_beat_the_mean(spark, larger_sample_dir):
+    result = rolling_forecast.rolling_holdout_predictions(spark, larger_sample_dir)
     labels = result.drop("prediction")
     expected = f"SELECT {', '.join(labels.columns)} FROM ({ROLLING_TRAINING_FEATURES})"
-    assert_matches_sql(labels, expected, sample_dir)
-    assert result.toArrow().to_pandas().prediction.between(1, 20).all()
+    assert_matches_sql(labels, expected, larger_sample_dir)
+    bar = mean_label_errors(ROLLING_TRAINING_FEATURES, "item_cnt_month", larger_sample_dir)
+    for split, rows in result.toArrow().to_pandas().groupby("split"):
+        assert root_mean_square(rows.prediction - rows.item_cnt_month) < 0.98 * bar[split]
+
+
+def test_the_scorecard_measures_every_job_against_the_feed(spark, sample_dir):
+    config = {"random_forest": {"trees": 3}, "extra_trees": {"trees": 2, "max_depth": 6}}
+    config["boosted_trees"] = {"rounds": 3, "min_child_weight": 20}
+    result = scorecard.forecast_jobs_scorecard(spark, sample_dir, model_config=json.dumps(config))
+
+    def units(table: str, block: int) -> str:
+        return f"""(SELECT least(greatest(coalesce(sum(item_cnt_day), 0), 0), 20) FROM {table} s
+            WHERE date_block_num = {block} AND s.shop_id = r.shop_id AND s.item_id = r.item_id)"""
+
+    expected = f"""SELECT *, {units("(SELECT DISTINCT * FROM sales_feed)", 34)}::BIGINT AS actual_units,
+        {units("daily_sales", 33)}::DOUBLE AS last_month_forecast FROM forecast_requests r"""
+    assert_matches_sql(result.select(result.columns[:5]), expected, sample_dir)
+    card = result.toArrow().to_pandas()
+    for job in ("last_month", *scorecard.JOBS):
+        error = root_mean_square(card[f"{job}_forecast"] - card.actual_units)
+        assert list(card[f"{job}_rmse"].unique()) == [pytest.approx(error)]
+        assert card[f"{job}_forecast"].between(0, 20).all() and card[f"{job}_forecast"].std() > 0
 
 
 def test_baseline_forecast_beats_the_mean(spark, sample_dir, tmp_path):

@@ -6,17 +6,21 @@ import numpy as np
 import pytest
 
 from tests.comparing import least_squares, rows_of
+from tillcast.models import boosting, training_set
 from tillcast.models.early_stopping import best_round, fit_with_early_stopping
-from tillcast.models.fitted import with_features
 from tillcast.models.presets import BoostedTrees, ExtraTrees, LeastSquares, RandomForest, preset
 from tillcast.models.registry import ModelStore, RunLog
-from tillcast.models.training import Errors, fit_model, split_errors, split_rows
-from tillcast.models.tuning import TreeNode, pruned_errors, read_trees, search_grid
+from tillcast.models.training import Errors, fit_model, split_errors
+from tillcast.models.trees import Tree, TreeNode
+from tillcast.models.tuning import search_grid
 from tillcast.sources.scratch import materialize
 from tillcast.sources.tables import report_table
 
 INPUTS = ["step", "slope", "noise", "blank"]
 SHORT_BOOSTING = BoostedTrees(rounds=4, max_depth=2, min_child_weight=20)
+BUILT_IN_BOOSTING = dataclasses.replace(SHORT_BOOSTING, from_mean=False)
+TREE_MODELS = [RandomForest(trees=5), ExtraTrees(trees=5), SHORT_BOOSTING, BUILT_IN_BOOSTING]
+STUMPS = BoostedTrees(rounds=1, max_depth=1, min_child_weight=1, subsample=1, colsample=1)
 
 
 @pytest.fixture(scope="module")
@@ -33,11 +37,32 @@ def rows(spark):
     return materialize(report_table(spark, records, schema).coalesce(1))
 
 
-@pytest.mark.parametrize(
-    "settings",
-    [RandomForest(trees=5), ExtraTrees(trees=5), SHORT_BOOSTING, LeastSquares()],
-    ids=lambda settings: settings.name,
-)
+@pytest.fixture(scope="module")
+def four_rows(spark):
+    """Splitting on ``a`` lowers the summed squared error by 100, and on ``b`` by 1."""
+    records = [("train", a, b, 10.0 * a + b) for a in (0, 1) for b in (0, 1)]
+    return report_table(spark, records, "split string, a int, b int, label double")
+
+
+def stump_predictions(table, **changes) -> list[float]:
+    model = fit_model(dataclasses.replace(STUMPS, **changes), table, ["a", "b"])
+    return [prediction for _, prediction in rows_of(model.predict(table), "label", "prediction")]
+
+
+@pytest.fixture
+def grown_trees(monkeypatch):
+    """Collects every tree that boosting asks MLlib for."""
+    trees, grow = [], BoostedTrees.grow
+
+    def recording(*arguments):
+        trees.append(tree := grow(*arguments))
+        return tree
+
+    monkeypatch.setattr(BoostedTrees, "grow", recording)
+    return trees
+
+
+@pytest.mark.parametrize("settings", [*TREE_MODELS, LeastSquares()], ids=lambda model: model.name)
 def test_models_learn_from_the_training_split_only(rows, settings):
     model = fit_model(settings, rows, INPUTS)
     assert split_errors(model, rows).validation_rmse < 1.1
@@ -47,18 +72,40 @@ def test_models_learn_from_the_training_split_only(rows, settings):
     assert np.allclose(first, second)
 
 
-def test_randomised_trees_differ_and_are_bounded_in_size(rows):
-    forest = fit_model(ExtraTrees(trees=4, max_leaves=20), rows, INPUTS).ensemble
-    assert len({tree.toDebugString.split("\n", 1)[1] for tree in forest.trees}) == 4
-    assert all(tree.numNodes < 2 * 20 for tree in forest.trees)
+@pytest.mark.parametrize("settings", TREE_MODELS, ids=lambda model: model.name)
+def test_seeded_fits_do_not_depend_on_how_the_input_is_partitioned(rows, settings, monkeypatch):
+    monkeypatch.setattr(training_set, "SMALL_PARTITION_ROWS", 200)
+    settings = dataclasses.replace(settings, max_depth=3)
+    layouts = (rows.repartition(2), rows.repartition(7).sortWithinPartitions("noise"))
+    first, second = (fit_model(settings, table, INPUTS).predict(rows) for table in layouts)
+    assert np.allclose(rows_of(first, "id", "prediction"), rows_of(second, "id", "prediction"))
 
 
-def test_a_boosting_round_removes_the_learning_rates_share_of_the_residual(spark):
-    records = [("train", a, b, 10.0 * a + b) for a in (0, 1) for b in (0, 1)]
-    table = report_table(spark, records, "split string, a int, b int, label double")
-    settings = BoostedTrees(rounds=2, max_depth=1, min_child_weight=1, subsample=1, colsample=1)
-    errors = split_errors(fit_model(settings, table, ["a", "b"]), table)
-    assert errors == Errors(pytest.approx(0.5 * (1 - settings.learning_rate)), None)
+def test_randomised_trees_all_differ(rows):
+    forests = fit_model(ExtraTrees(trees=7, max_depth=5), rows, INPUTS).ensembles
+    trees = [tree for forest in forests for tree in forest.trees]
+    assert len({tree.toDebugString.split("\n", 1)[1] for tree in trees}) == len(trees) == 7
+
+
+@pytest.mark.parametrize("count", [2_000, 200_000])
+def test_the_smallest_leaf_does_not_grow_with_the_rows(spark, count):
+    """One row alone has both inputs set, and only it has a label."""
+    flags = [f"int(id = 0 OR id % 2 = {side}) AS flag{side}" for side in (0, 1)]
+    table = spark.range(count).selectExpr("id", "'train' AS split", *flags, "double(id = 0) AS label")
+    [forest] = fit_model(ExtraTrees(trees=1), table, ["flag0", "flag1"] * 15).ensembles
+    assert not Tree.of(forest).root.allows(least_rows=2)
+
+
+def test_the_first_round_is_the_mean_plus_a_shrunk_tree(four_rows):
+    assert stump_predictions(four_rows) == pytest.approx([5.5 - 0.3 * 5] * 2 + [5.5 + 0.3 * 5] * 2)
+    second = 0.3 * 5 + 0.3 * 3.5
+    expected = [5.5 - second] * 2 + [5.5 + second] * 2
+    assert stump_predictions(four_rows, rounds=2) == pytest.approx(expected)
+
+
+def test_the_built_in_booster_shrinks_all_trees_but_the_first(four_rows):
+    predictions = stump_predictions(four_rows, rounds=2, from_mean=False)
+    assert predictions == pytest.approx([0.35, 0.65, 10.35, 10.65])
 
 
 def test_least_squares_is_exact_with_large_ids_and_collinear_inputs(rows):
@@ -70,16 +117,18 @@ def test_least_squares_is_exact_with_large_ids_and_collinear_inputs(rows):
     assert scored.prediction.to_numpy() == pytest.approx(exact(scored), abs=1e-6)
 
 
-def test_fitting_without_training_rows_fails_clearly(rows):
+@pytest.mark.parametrize("settings", [LeastSquares(), RandomForest()])
+def test_fitting_without_training_rows_fails_clearly(rows, settings):
     with pytest.raises(ValueError, match="train split"):
-        fit_model(LeastSquares(), rows.where("split = 'validation'"), INPUTS)
+        fit_model(settings, rows.where("split = 'validation'"), INPUTS)
 
 
-def test_training_rows_fill_the_tasks_that_they_can_keep_busy(spark, rows):
-    spread = split_rows(rows, "train", rows_per_task=300)
-    assert spread.rdd.getNumPartitions() == min(2, spark.sparkContext.defaultParallelism)
-    assert rows_of(spread) == rows_of(rows.where("split = 'train'"))
-    assert split_rows(spread, "train").rdd.getNumPartitions() == 1
+def test_a_configuration_changes_only_what_it_names():
+    config = {"random_forest": {"max_depth": 4}, "boosted_trees": {"gamma": 2.0}}
+    assert preset("random_forest", config) == RandomForest(trees=50, max_depth=4, seed=0)
+    assert preset("extra_trees", config) == ExtraTrees()
+    with pytest.raises(ValueError, match="no setting 'depth'"):
+        preset("linear", {"random_forest": {"depth": 4}})
 
 
 def test_unknown_model_names_list_the_choices():
@@ -95,11 +144,12 @@ def test_patience_ends_the_search_for_a_better_round(errors, expected):
     assert best_round(errors, patience=2) == expected
 
 
-def test_early_stopping_returns_the_model_of_the_best_round(rows):
+def test_early_stopping_returns_the_model_of_the_best_round(rows, grown_trees, monkeypatch):
+    monkeypatch.setattr(boosting, "ROUNDS_PER_CHECKPOINT", 2)
     settings = dataclasses.replace(SHORT_BOOSTING, rounds=200, learning_rate=0.8)
     stopped = fit_with_early_stopping(settings, rows, INPUTS, "label", patience=3)
     validation = [errors.validation_rmse for errors in stopped.curve]
-    assert len(validation) == stopped.best_round + 3 > 6
+    assert len(validation) == len(grown_trees) == stopped.best_round + 3 > 6
     assert np.argmin(validation) + 1 == stopped.best_round
     assert vars(split_errors(stopped.model, rows)) == pytest.approx(vars(stopped.best_errors))
 
@@ -109,32 +159,39 @@ def test_early_stopping_respects_the_most_rounds_allowed(rows):
 
 
 def test_pruning_undoes_weak_splits_and_all_below_them():
-    weak = TreeNode(2, 1.0, (TreeNode(1), TreeNode(3, 50.0, (TreeNode(2.5), TreeNode(3.5)))))
-    tree = TreeNode(5, 9.0, (weak, TreeNode(8)))
-    assert tree.leaf_values(gamma=1) == [1, 2.5, 3.5, 8]
-    assert tree.leaf_values(gamma=2) == [2, 2, 2, 8]
-    assert tree.leaf_values(gamma=10) == [5, 5, 5, 5]
+    weak = TreeNode(6, 1.0, (TreeNode(1), TreeNode(5, 50.0, (TreeNode(2), TreeNode(3)))))
+    tree = TreeNode(14, 9.0, (weak, TreeNode(8)))
+    assert tree.pruned(gamma=1) == tree
+    assert tree.pruned(gamma=2) == TreeNode(14, 9.0, (TreeNode(6, 1.0), TreeNode(8)))
+    assert tree.pruned(gamma=10) == TreeNode(14, 9.0)
 
 
-def test_gamma_is_a_drop_in_summed_squared_error(spark):
-    records = [("train", a, b, 10.0 * a + b) for a in (0, 1) for b in (0, 1)]
-    table = report_table(spark, records, "split string, a int, b int, label double")
-    settings = BoostedTrees(rounds=2, max_depth=1, min_child_weight=1, subsample=1, colsample=1)
-    booster = fit_model(settings, table, ["a", "b"]).ensemble
-    assert [tree.error_drop for tree in read_trees(booster)] == pytest.approx([100, 1])
-    errors = pruned_errors(booster, with_features(table, ["a", "b"]), [0.9, 1.1, 101])
-    assert list(errors.values()) == pytest.approx([0.35, 0.5, np.std([0, 1, 10, 11])])
+@pytest.mark.parametrize(
+    "gamma, expected", [(0.9, [0, 1, 10, 11]), (1.1, [0.5, 0.5, 10.5, 10.5]), (101, [5.5] * 4)]
+)
+def test_gamma_is_a_drop_in_summed_squared_error(four_rows, gamma, expected):
+    predictions = stump_predictions(four_rows, rounds=2, learning_rate=1.0, gamma=gamma)
+    assert predictions == pytest.approx(expected)
 
 
-def test_grid_search_ranks_every_combination_like_separate_fits(rows):
-    grid = {"min_child_weight": (1, 200), "gamma": (0.0, 1e9), "max_depth": (1, 3)}
+def test_every_grid_row_equals_a_separate_fit(rows, grown_trees):
+    grid = {"min_child_weight": (1, 25), "gamma": (0.0, 0.001, 15.0), "max_depth": (3,)}
     results = search_grid(rows, INPUTS, rounds=3, grid=grid)
     errors = [error for _, error in results]
-    assert len({tuple(parameters.values()) for parameters, _ in results}) == 8
-    assert errors == sorted(errors)
-    assert results[0][0] == {"min_child_weight": 1, "gamma": 0.0, "max_depth": 3}
-    winner = fit_model(BoostedTrees(rounds=3, min_child_weight=1, max_depth=3), rows, INPUTS)
-    assert errors[0] == pytest.approx(split_errors(winner, rows).validation_rmse)
+    assert len(dict(results)) == 6 and errors == sorted(errors)
+    assert len(set(errors)) >= 3 and len(grown_trees) < 6 * 3
+    for settings, error in results:
+        separate = fit_model(settings, rows, INPUTS)
+        assert error == pytest.approx(split_errors(separate, rows).validation_rmse)
+
+
+@pytest.mark.parametrize(
+    "settings", [ExtraTrees(trees=4, max_depth=3), dataclasses.replace(SHORT_BOOSTING, gamma=30.0)]
+)
+def test_joined_and_pruned_ensembles_survive_storage(spark, rows, tmp_path, settings):
+    store = ModelStore(spark, str(tmp_path), settings)
+    stored = store.save(fit_model(settings, rows, INPUTS))
+    assert rows_of(store.load_newest().model.predict(rows)) == rows_of(stored.model.predict(rows))
 
 
 def test_a_stored_model_predicts_as_before_and_names_are_kept_apart(spark, rows, tmp_path):

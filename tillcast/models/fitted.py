@@ -16,6 +16,7 @@ from tillcast.columns import PREDICTION
 from tillcast.sources import files
 
 FEATURES = "features"
+_TOTAL = "_total"
 
 
 def _number(column: str, centres: Mapping[str, float]) -> str:
@@ -36,21 +37,30 @@ def with_features(
 
 @dataclasses.dataclass(frozen=True)
 class TreeModel:
+    """``offset + sum(weight * ensemble)``. Each ensemble is broadcast by itself."""
+
     inputs: list[str]
-    ensemble: Model
+    ensembles: list[Model]
+    weights: list[float]
+    offset: float = 0.0
 
     def predict(self, rows: DataFrame) -> DataFrame:
         """Add the column ``prediction``."""
-        return self.ensemble.transform(with_features(rows, self.inputs)).drop(FEATURES)
+        scored = with_features(rows, self.inputs).withColumn(_TOTAL, F.lit(self.offset))
+        for ensemble, weight in zip(self.ensembles, self.weights, strict=True):
+            total = F.col(_TOTAL) + weight * F.col(PREDICTION)
+            scored = ensemble.transform(scored).withColumn(_TOTAL, total).drop(PREDICTION)
+        return scored.drop(FEATURES).withColumnRenamed(_TOTAL, PREDICTION)
 
     def save(self, spark: SparkSession, path: str) -> None:
-        PipelineModel([self.ensemble]).save(f"{path}/ensemble")
-        files.write_text(spark, f"{path}/inputs.json", json.dumps(self.inputs))
+        PipelineModel(self.ensembles).save(f"{path}/ensembles")
+        recipe = {"inputs": self.inputs, "weights": self.weights, "offset": self.offset}
+        files.write_text(spark, f"{path}/model.json", json.dumps(recipe))
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "TreeModel":
-        [ensemble] = PipelineModel.load(f"{path}/ensemble").stages
-        return cls(json.loads(files.read_text(spark, f"{path}/inputs.json")), ensemble)
+        recipe = json.loads(files.read_text(spark, f"{path}/model.json"))
+        return cls(ensembles=PipelineModel.load(f"{path}/ensembles").stages, **recipe)
 
 
 @dataclasses.dataclass(frozen=True)

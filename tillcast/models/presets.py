@@ -1,106 +1,75 @@
 """The four regression models, their default settings, and how each maps to MLlib."""
 
-from abc import ABC, abstractmethod
-from collections.abc import Sequence
+import dataclasses
+import json
+from collections.abc import Mapping
 from dataclasses import dataclass
 from typing import ClassVar
 
-from pyspark.ml import Predictor
-from pyspark.ml.regression import GBTRegressor, LinearRegression, RandomForestRegressor
-from pyspark.sql import DataFrame
+from pyspark.ml.regression import LinearRegression, RandomForestRegressor
+from pyspark.sql import SparkSession
 
+from tillcast.columns import TRAIN
+from tillcast.concurrency import map_concurrently
+from tillcast.models.boosting import BoostedTrees
 from tillcast.models.fitted import FEATURES, LinearModel, TreeModel, with_features
+from tillcast.models.training_set import TrainingSet, no_rows
+from tillcast.sources import files
 
-# MLlib fits each boosted tree after the first to the gradient of squared error, which is twice the
-# residual.
-GRADIENT_SCALE = 2
-
-
-class TreeEnsemble(ABC):
-    model_type: ClassVar = TreeModel
-
-    @abstractmethod
-    def estimator(self) -> Predictor: ...
-
-    def fit(self, train: DataFrame, inputs: Sequence[str], label: str) -> TreeModel:
-        vectors = with_features(train, inputs).select(FEATURES, label)
-        return TreeModel(list(inputs), self.estimator().setLabelCol(label).fit(vectors))
+# While MLlib grows a tree, it needs many times the tree's final memory and sends it to every task.
+DEEP_TREES_PER_FIT = 3
+CONCURRENT_DEEP_FITS = 2
 
 
 @dataclass(frozen=True)
-class RandomForest(TreeEnsemble):
+class RandomForest:
     """Bootstrapped trees in which every input is eligible at every split."""
 
     name: ClassVar[str] = "random_forest"
+    model_type: ClassVar = TreeModel
     trees: int = 50
     max_depth: int = 7
     seed: int = 0
 
-    def estimator(self) -> Predictor:
-        return RandomForestRegressor(
+    def fit(self, data: TrainingSet) -> TreeModel:
+        forest = RandomForestRegressor(
             numTrees=self.trees,
             maxDepth=self.max_depth,
             featureSubsetStrategy="all",
             seed=self.seed,
         )
+        return TreeModel(data.inputs, [forest.fit(data.vectors())], [1.0])
 
 
 @dataclass(frozen=True)
-class ExtraTrees(TreeEnsemble):
-    """Deep trees grown on all rows, each split chosen among a few randomly drawn candidates.
+class ExtraTrees:
+    """Deep trees grown on all rows, down to leaves of any size.
 
-    MLlib cannot draw random thresholds, so the candidates are a random subset of the inputs at
-    coarse cut points. A full tree of depth 20 has a million leaves, and the model is broadcast for
-    scoring. ``max_leaves`` bounds it for any amount of data: a leaf keeps at least one in that many
-    rows.
+    MLlib cannot draw random thresholds, so each split is the best in a random third of the inputs.
+    The trees are grown and broadcast a few at a time, each lot with a seed of its own.
     """
 
     name: ClassVar[str] = "extra_trees"
+    model_type: ClassVar = TreeModel
     trees: int = 25
     max_depth: int = 20
     seed: int = 0
-    cut_points: int = 15
-    max_leaves: int = 20_000
-
-    def estimator(self) -> Predictor:
-        return RandomForestRegressor(
-            numTrees=self.trees,
-            maxDepth=self.max_depth,
-            bootstrap=False,
-            featureSubsetStrategy="sqrt",
-            maxBins=self.cut_points + 1,
-            minWeightFractionPerNode=1 / self.max_leaves,
-            seed=self.seed,
-            cacheNodeIds=True,
-        )
 
+    def fit(self, data: TrainingSet) -> TreeModel:
+        firsts = range(0, self.trees, DEEP_TREES_PER_FIT)
+        lots = {first: min(DEEP_TREES_PER_FIT, self.trees - first) for first in firsts}
 
-@dataclass(frozen=True)
-class BoostedTrees(TreeEnsemble):
-    """Gradient boosting on squared error. ``min_child_weight`` is the least rows in a leaf.
+        def grow(first: int):
+            return RandomForestRegressor(
+                numTrees=lots[first],
+                maxDepth=self.max_depth,
+                bootstrap=False,
+                featureSubsetStrategy="onethird",
+                seed=self.seed * self.trees + first,
+            ).fit(data.vectors())
 
-    MLlib starts from the first tree at full weight; the learning rate applies to all later ones.
-    """
-
-    name: ClassVar[str] = "boosted_trees"
-    rounds: int = 500
-    max_depth: int = 8
-    min_child_weight: int = 1000
-    subsample: float = 0.7
-    colsample: float = 0.7
-    learning_rate: float = 0.3
-    seed: int = 0
-
-    def estimator(self) -> Predictor:
-        return GBTRegressor(
-            maxIter=self.rounds,
-            maxDepth=self.max_depth,
-            minInstancesPerNode=self.min_child_weight,
-            subsamplingRate=self.subsample,
-            featureSubsetStrategy=str(float(self.colsample)),
-            stepSize=self.learning_rate / GRADIENT_SCALE,
-            seed=self.seed,
-        )
+        forests = map_concurrently(data.table.sparkSession, grow, lots, CONCURRENT_DEEP_FITS)
+        return TreeModel(data.inputs, forests, [trees / self.trees for trees in lots.values()])
 
 
 @dataclass(frozen=True)
@@ -110,9 +79,11 @@ class LeastSquares:
     name: ClassVar[str] = "linear"
     model_type: ClassVar = LinearModel
 
-    def fit(self, train: DataFrame, inputs: Sequence[str], label: str) -> LinearModel:
+    def fit(self, data: TrainingSet) -> LinearModel:
+        train, inputs, label = data.rows(), data.inputs, data.label
         # Any row lies near enough to the others to serve as the centre, and costs no pass.
-        some_row = train.first()
+        if (some_row := train.first()) is None:
+            raise no_rows(TRAIN)
         centres = {name: float(some_row[name] or 0) for name in inputs}
         # The tight tolerance only matters for collinear inputs. MLlib then iterates on the small
         # system of equations, not on the data.
@@ -124,10 +95,27 @@ class LeastSquares:
 
 ModelSettings = RandomForest | ExtraTrees | BoostedTrees | LeastSquares
 
-PRESETS = {kind.name: kind() for kind in (RandomForest, ExtraTrees, BoostedTrees, LeastSquares)}
-
-
-def preset(name: str) -> ModelSettings:
-    if name not in PRESETS:
-        raise ValueError(f"Unknown model {name!r}; choose one of {', '.join(PRESETS)}")
-    return PRESETS[name]
+# After 500 rounds it no longer matters where boosting started, so that preset takes the faster way.
+PRESETS = {
+    settings.name: settings
+    for settings in (RandomForest(), ExtraTrees(), BoostedTrees(from_mean=False), LeastSquares())
+}
+
+
+def preset(name: str, config: Mapping[str, Mapping] | None = None) -> ModelSettings:
+    """The named model's settings: its defaults, except for what ``config`` lists under its name."""
+    config = config or {}
+    for model in (name, *config):
+        if model not in PRESETS:
+            raise ValueError(f"Unknown model {model!r}; choose one of {', '.join(PRESETS)}")
+        known = dataclasses.asdict(PRESETS[model])
+        for setting in config.get(model, {}).keys() - known:
+            raise ValueError(f"{model} has no setting {setting!r}, only: {', '.join(known)}")
+    return dataclasses.replace(PRESETS[name], **config.get(name, {}))
+
+
+def read_model_config(spark: SparkSession, config: str | None) -> dict[str, dict]:
+    """Settings by model name, from JSON such as ``{"random_forest": {"trees": 9}}`` or its file."""
+    if config is None:
+        return {}
+    return json.loads(config if config.lstrip().startswith("{") else files.read_text(spark, config))

@@ -18,7 +18,8 @@ logger = logging.getLogger(__name__)
 RUN_SCHEMA = (
     "run_no int, finished_at timestamp, job string, model_name string, settings string, "
     "train_rmse double, validation_rmse double, model_version int, trained boolean, "
-    "forecast_block int, forecast_path string"
+    "forecast_block int, forecast_path string, first_date date, last_date date, "
+    "train_rows bigint, forecast_rows bigint"
 )
 
 

@@ -10,11 +10,8 @@ from tillcast.columns import LABEL, PREDICTION, SPLIT, TRAIN, VALIDATION
 from tillcast.functions.demand import rmse
 from tillcast.models.fitted import FittedModel
 from tillcast.models.presets import ModelSettings
+from tillcast.models.training_set import TrainingSet
 from tillcast.session import WIDE_ROW_SETTINGS, default_settings
-from tillcast.sources.scratch import materialize, shared_folder
-
-# Each task of a tree learner returns statistics for every open node, however few rows it holds.
-MIN_ROWS_PER_TASK = 15_000
 
 
 @dataclass(frozen=True)
@@ -30,31 +27,13 @@ class Errors:
         )
 
 
-def split_rows(rows: DataFrame, split: str, rows_per_task: int = MIN_ROWS_PER_TASK) -> DataFrame:
-    """The rows of one split, in as many partitions as they can keep busy; fails without any."""
-    selected = rows.where(F.col(SPLIT) == split)
-    count = selected.count()
-    if not count:
-        raise ValueError(f"The history has no rows in the months of the {split} split")
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    tasks = min(max(1, count // rows_per_task), cores)
-    if tasks > max(1, len(rows.inputFiles())):
-        return materialize(selected.repartition(tasks))
-    return selected.coalesce(tasks) if tasks < cores else selected
-
-
 def fit_model(
     settings: ModelSettings, rows: DataFrame, inputs: Sequence[str], label: str = LABEL
 ) -> FittedModel:
-    """Fit on the training split of ``rows``.
-
-    ``rows`` should be a stored table: MLlib reads it more than once, and after losing an executor
-    must find the same rows in the same order.
-    """
-    # MLlib cuts the lineage of its iterations only if a checkpoint folder is set.
-    shared_folder(rows.sparkSession)
+    """Fit on the training split of ``rows``, a stored table."""
     with default_settings(rows.sparkSession, WIDE_ROW_SETTINGS):
-        return settings.fit(split_rows(rows, TRAIN), inputs, label)
+        with TrainingSet(rows, inputs, label) as data:
+            return settings.fit(data)
 
 
 def split_errors(model: FittedModel, rows: DataFrame, label: str = LABEL) -> Errors:

@@ -9,7 +9,7 @@ from pyspark.sql.types import StructType
 
 from tillcast.sources import files
 from tillcast.sources.csv_tables import read_csv_table
-from tillcast.sources.schemas import CSV_FILES, ddl
+from tillcast.sources.schemas import CSV_DATE_FORMAT, CSV_FILES, ddl
 
 
 def locate_inputs(
@@ -31,11 +31,13 @@ def locate_inputs(
     return paths
 
 
-def read_tables(spark: SparkSession, data_dir: str, *tables: str) -> list[DataFrame]:
+def read_tables(
+    spark: SparkSession, data_dir: str, *tables: str, date_format: str = CSV_DATE_FORMAT
+) -> list[DataFrame]:
     """Read tables with their declared types, from ``NAME.parquet`` or else from their CSV file."""
     paths = locate_inputs(spark, data_dir, {table: _file_names(table) for table in tables})
     return [
-        read_csv_table(spark, path, table)
+        read_csv_table(spark, path, table, date_format)
         if path.endswith(".csv")
         else spark.read.schema(ddl(table)).parquet(path)
         for table, path in paths.items()
