@@ -92,13 +92,12 @@ def _encoded_grid(sales: DataFrame, products: DataFrame) -> Grid:
     items = roll_up(totals, [BLOCK, ITEM]).join(products.select(ITEM, CATEGORY), ITEM, "left")
     items = materialize(items)
     categories = roll_up(items.where(F.col(CATEGORY).isNotNull()), [BLOCK, CATEGORY])
+    item_months = attach(
+        as_encodings(items, f"{ITEM}_"), as_encodings(categories, f"{CATEGORY}_"), [BLOCK, CATEGORY]
+    )
     return Grid(
         cells=totals.select(*CELL, F.col("units").alias(UNITS)),
-        item_months=attach(
-            as_encodings(items, f"{ITEM}_"),
-            as_encodings(categories, f"{CATEGORY}_"),
-            [BLOCK, CATEGORY],
-        ),
+        item_months=materialize(item_months),
         shop_months=materialize(as_encodings(roll_up(totals, [BLOCK, SHOP]), f"{SHOP}_")),
     )
 

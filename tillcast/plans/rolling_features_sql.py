@@ -140,7 +140,8 @@ ROLLING_TABLE_PROFILE = f"""
 WITH features AS (
     FROM ({ROLLING_FULL_FEATURE_TABLE})
     UNION ALL BY NAME
-    SELECT 'series' AS split, 2013 + date_block_num // 12 AS year, date_block_num % 12 AS month, *
+    SELECT 'series' AS split, 2013 + floor(date_block_num / 12) AS year,
+           (date_block_num % 12 + 12) % 12 AS month, *
     FROM ({ROLLING_WINDOW_FEATURES})
     NATURAL JOIN (SELECT * EXCLUDE (item_price) FROM ({PRICE_HISTORY_FEATURES}))
     NATURAL JOIN ({MONTHLY_SALES_STATS})),
