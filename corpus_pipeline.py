@@ -11,7 +11,8 @@ from tillcast.llm.expressions import word_count
 from tillcast.llm.jaccard_join import drop_near_duplicates
 from tillcast.llm.language_id import identify_languages, train_identifier
 from tillcast.llm.mixing import mix_sources, repeating_weights, source_targets
-from tillcast.llm.queries import SOURCE_WEIGHTS, packing_manifest
+from tillcast.llm.packing import cut_documents, pack_pieces
+from tillcast.llm.queries import SOURCE_WEIGHTS
 from tillcast.llm.secret_scan import find_secrets, redacted
 from tillcast.llm.tables import read_documents
 from tillcast.sources.scratch import materialize
@@ -57,8 +58,11 @@ def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Seat every row's tokens, repeats included, in sequences of 2,048. A null text is empty."""
-    return packing_manifest(docs)
+    """Seat every row's tokens, repeats included, in sequences of 2,048. A null text is empty.
+
+    Each piece has its token ids and their checksum; ``assemble_sequences`` joins and pads them.
+    """
+    return pack_pieces(cut_documents(docs)).withColumn("ids_crc32", F.crc32("ids"))
 
 
 STAGES = [
