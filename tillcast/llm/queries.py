@@ -103,13 +103,10 @@ def language_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pack the documents into sequences of 2,048 tokens, and list where each piece lies."""
-    return packing_manifest(read_documents(spark, data_dir))
-
-
-def packing_manifest(documents: DataFrame) -> DataFrame:
-    """Every piece's seat, with a checksum in place of its ids."""
-    pieces = cut_documents(documents).withColumn("ids_crc32", F.crc32("ids"))
-    return pack_pieces(pieces.select("doc_id", "start", "length", "ids_crc32", "doc_tokens")).select(
+    pieces = cut_documents(read_documents(spark, data_dir))
+    checksum = F.crc32("ids").alias("ids_crc32")
+    packed = pack_pieces(pieces.select("doc_id", "start", "length", checksum, "doc_tokens"))
+    return packed.select(
         "doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset"
     )
 
