@@ -215,7 +215,8 @@ def test_the_scorecard_measures_every_job_against_the_feed(spark, sample_dir):
         return f"""(SELECT least(greatest(coalesce(sum(item_cnt_day), 0), 0), 20) FROM {table} s
             WHERE date_block_num = {block} AND s.shop_id = r.shop_id AND s.item_id = r.item_id)"""
 
-    expected = f"""SELECT *, {units("(SELECT DISTINCT * FROM sales_feed)", 34)}::BIGINT AS actual_units,
+    expected = f"""SELECT *,
+        {units("(SELECT DISTINCT * FROM sales_feed)", 34)}::BIGINT AS actual_units,
         {units("daily_sales", 33)}::DOUBLE AS last_month_forecast FROM forecast_requests r"""
     assert_matches_sql(result.select(result.columns[:5]), expected, sample_dir)
     card = result.toArrow().to_pandas()

@@ -91,7 +91,7 @@ def test_randomised_trees_all_differ(rows):
 def test_the_smallest_leaf_does_not_grow_with_the_rows(spark, count):
     """One row alone has both inputs set, and only it has a label."""
     flags = [f"int(id = 0 OR id % 2 = {side}) AS flag{side}" for side in (0, 1)]
-    table = spark.range(count).selectExpr("id", "'train' AS split", *flags, "double(id = 0) AS label")
+    table = spark.range(count).selectExpr("id", "'train' AS split", *flags, "int(id = 0) AS label")
     [forest] = fit_model(ExtraTrees(trees=1), table, ["flag0", "flag1"] * 15).ensembles
     assert not Tree.of(forest).root.allows(least_rows=2)
 

@@ -30,7 +30,7 @@ class BoostedTrees:
     """Boosting from the mean label, with every tree shrunk by ``learning_rate``.
 
     ``min_child_weight`` is the least rows in a leaf, and ``gamma`` the least drop in summed squared
-    error for a split. A tree sees ``subsample`` of the rows, and a split ``colsample`` of the inputs.
+    error for a split. A tree sees ``subsample`` of the rows, a split ``colsample`` of the inputs.
 
     With neither ``from_mean`` nor a ``gamma``, MLlib's own booster runs instead. It bins the rows
     once and not every round, which is several times faster, but starts from an unshrunk tree.

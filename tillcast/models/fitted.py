@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillcast.columns import PREDICTION
+from tillcast.concurrency import map_concurrently
 from tillcast.sources import files
 
 FEATURES = "features"
@@ -53,14 +54,18 @@ class TreeModel:
         return scored.drop(FEATURES).withColumnRenamed(_TOTAL, PREDICTION)
 
     def save(self, spark: SparkSession, path: str) -> None:
-        PipelineModel(self.ensembles).save(f"{path}/ensembles")
+        def save_ensemble(number: int) -> None:
+            PipelineModel([self.ensembles[number]]).save(f"{path}/ensemble-{number}")
+
+        map_concurrently(spark, save_ensemble, range(len(self.ensembles)), threads=3)
         recipe = {"inputs": self.inputs, "weights": self.weights, "offset": self.offset}
         files.write_text(spark, f"{path}/model.json", json.dumps(recipe))
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "TreeModel":
         recipe = json.loads(files.read_text(spark, f"{path}/model.json"))
-        return cls(ensembles=PipelineModel.load(f"{path}/ensembles").stages, **recipe)
+        folders = (f"{path}/ensemble-{number}" for number in range(len(recipe["weights"])))
+        return cls(ensembles=[PipelineModel.load(folder).stages[0] for folder in folders], **recipe)
 
 
 @dataclasses.dataclass(frozen=True)

@@ -16,9 +16,8 @@ from tillcast.models.fitted import FEATURES, LinearModel, TreeModel, with_featur
 from tillcast.models.training_set import TrainingSet, no_rows
 from tillcast.sources import files
 
-# While MLlib grows a tree, it needs many times the tree's final memory and sends it to every task.
+# While MLlib grows a tree, it needs many times the tree's final memory.
 DEEP_TREES_PER_FIT = 3
-CONCURRENT_DEEP_FITS = 2
 
 
 @dataclass(frozen=True)
@@ -66,9 +65,10 @@ class ExtraTrees:
                 bootstrap=False,
                 featureSubsetStrategy="onethird",
                 seed=self.seed * self.trees + first,
+                cacheNodeIds=True,
             ).fit(data.vectors())
 
-        forests = map_concurrently(data.table.sparkSession, grow, lots, CONCURRENT_DEEP_FITS)
+        forests = map_concurrently(data.table.sparkSession, grow, lots, data.concurrent_fits())
         return TreeModel(data.inputs, forests, [trees / self.trees for trees in lots.values()])
 
 

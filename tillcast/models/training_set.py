@@ -36,10 +36,10 @@ def no_rows(split: str) -> ValueError:
 
 
 class TrainingSet:
-    """A stored feature table that any number of fits share, for the length of a ``with`` block."""
+    """A stored feature table that ``users`` threads fit on, for the length of a ``with`` block."""
 
-    def __init__(self, table: DataFrame, inputs: Sequence[str], label: str = LABEL):
-        self.table, self.inputs, self.label = table, list(inputs), label
+    def __init__(self, table: DataFrame, inputs: Sequence[str], label: str = LABEL, users: int = 1):
+        self.table, self.inputs, self.label, self.users = table, list(inputs), label, users
         self._cached: dict[str, DataFrame] = {}
         self._lock = threading.Lock()
 
@@ -63,6 +63,11 @@ class TrainingSet:
                 self._cached[split].count()
             return self._cached[split]
 
+    def concurrent_fits(self) -> int:
+        """How many fits it takes to keep one user's cores busy. No result depends on this."""
+        cores = self.table.sparkSession.sparkContext.defaultParallelism // self.users
+        return max(1, cores // partition_count(self.vectors().count()))
+
     def _laid_out(self, split: str) -> DataFrame:
         rows = self.rows(split)
         if not (count := rows.count()):

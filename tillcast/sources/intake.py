@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from tillcast.columns import SALE
 from tillcast.operators.joins import attach
-from tillcast.operators.stacking import union_all
 from tillcast.sources import files
 from tillcast.sources.csv_lines import ACCEPTED, BAD_HEADER, parse_sales_lines
 from tillcast.sources.schemas import ddl
@@ -73,14 +72,16 @@ class SalesIntake:
         return lines.select(FILE, "line_no", "status", *SALE)
 
     def _store(self, lines: DataFrame, delivery: Version) -> None:
-        new_headers = materialize(lines.where("line_no = 1").select(LINE), f"{delivery.path}/headers")
+        lines = lines.select(LINE)
+        new_headers = materialize(lines.where("line_no = 1"), f"{delivery.path}/headers")
         headers = self._headers().unionByName(new_headers)
-        waiting = self._read("lines/table=waiting", PARSED_SCHEMA)
-        released = attach(waiting, new_headers.select(FILE), [FILE], "semi", stored=True)
-        due = union_all([lines.select(LINE), released.select(LINE)])
+        if self.deliveries.latest():
+            waiting = self._read("lines/table=waiting", PARSED_SCHEMA).select(LINE)
+            released = attach(waiting, new_headers.select(FILE), [FILE], "semi", stored=True)
+            lines = lines.unionByName(released)
 
         headed = headers.select(FILE, F.lit(True).alias("headed"))
-        parsed = attach(parse_sales_lines(due, headers), headed, [FILE], stored=True, base=due)
+        parsed = attach(parse_sales_lines(lines, headers), headed, [FILE], stored=True, base=lines)
         accepted = F.col("status") == ACCEPTED
         waits = (F.col("status") == BAD_HEADER) & F.col("headed").isNull()
         routed = parsed.withColumns(

@@ -141,5 +141,5 @@ class KeyedTable(_VersionedTable):
             numbered = newer.withColumn("_version", number.cast("int"))
             newer = latest_rows(numbered, self.keys, "_version").select(self.columns)
         older = self._read([chain[0] for chain in changed])
-        kept = older.join(F.broadcast(replaced) if is_small(replaced) else replaced, self.keys, "anti")
-        return union_all([settled, newer, kept])
+        replaced = F.broadcast(replaced) if is_small(replaced) else replaced
+        return union_all([settled, newer, older.join(replaced, self.keys, "anti")])
