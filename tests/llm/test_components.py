@@ -29,7 +29,8 @@ def test_no_edges_give_no_components(spark):
 @pytest.mark.parametrize("partitions", ["1", "13"])
 def test_totals_equal_one_sorted_pass_however_groups_are_cut(spark, configure, partitions):
     configure({"spark.sql.shuffle.partitions": partitions})
-    rows = spark.range(500).selectExpr("id", "id % 3 = 0 AS side").withColumn("lot", random_order("id"))
+    rows = spark.range(500).selectExpr("id", "id % 3 = 0 AS side")
+    rows = rows.withColumn("lot", random_order("id"))
     amounts = {"place": F.lit(1), "before": F.col("id")}
     result = with_totals_before(rows, amounts, ["side"], F.col("lot")).collect()
     for side in (False, True):

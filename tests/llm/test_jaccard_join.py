@@ -62,7 +62,8 @@ def test_hashed_shingles_overlap_like_the_words(samples, width):
     hashed = [set(hashes[rows == row]) for row in range(len(samples))]
     plain = [shingles_of(text, width) for text in samples]
     assert len(hashes) == sum(map(len, plain))
-    assert [len(a & b) for a in hashed for b in hashed] == [len(a & b) for a in plain for b in plain]
+    overlaps = [len(a & b) for a in hashed for b in hashed]
+    assert overlaps == [len(a & b) for a in plain for b in plain]
 
 
 def test_partial_overlaps_sum_to_every_pairs_intersection(spark, texts):

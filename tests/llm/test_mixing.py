@@ -22,7 +22,7 @@ def reshared(sizes: dict) -> dict:
     weights, targets = {name: 1 + i % 3 for i, name in enumerate(names)}, {}
     while True:
         level = (sum(sizes.values()) - sum(targets.values())) / sum(weights.values())
-        capped = {name: 3 * sizes[name] for name, w in weights.items() if w * level > 3 * sizes[name]}
+        capped = {s: 3 * sizes[s] for s, weight in weights.items() if weight * level > 3 * sizes[s]}
         if not capped:
             return targets | {name: w * level for name, w in weights.items()}
         targets |= capped
@@ -55,7 +55,8 @@ def test_the_tree_deals_every_block_once_and_as_unevenly_as_a_shuffle(spark, sha
     assert all(sorted(blocks[stream]) == list(range(quota)) for stream, quota in quotas.items())
     assert sorted(totals) == list(range(shards)) and np.ptp(list(totals.values())) <= 1
     variance = 30_000 / shards * 2 / 9 * (1 - 1 / shards)
-    assert np.var([row.quota for row in dealt if row.stream == "a"]) == pytest.approx(variance, 0.25)
+    shares = [row.quota for row in dealt if row.stream == "a"]
+    assert np.var(shares) == pytest.approx(variance, rel=0.25)
 
 
 @pytest.fixture(scope="module")

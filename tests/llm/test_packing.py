@@ -69,7 +69,8 @@ def test_sequences_give_back_every_document(spark):
 
     assembled = assemble_sequences(packed, window=64, pad_id=9).collect()
     ids = {row.sequence_id: np.frombuffer(row.ids, "<u4").tolist() for row in assembled}
-    assert all(ids[row.sequence_id][row.n_tokens :] == [9] * (64 - row.n_tokens) for row in assembled)
+    for row in assembled:
+        assert ids[row.sequence_id][row.n_tokens :] == [9] * (64 - row.n_tokens)
     found = Counter(
         (seat.doc_id, seat.start + i, ids[seat.sequence_id][seat.offset + i])
         for seat in seats

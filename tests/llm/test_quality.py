@@ -33,7 +33,7 @@ def counted(text: str | None) -> tuple:
     lines = [line for line in (text or "").split("\n") if words_of(line)]
     windows = list(zip(words, words[1:], words[2:]))
     times = Counter(windows)
-    repeats = {i + step for i, window in enumerate(windows) if times[window] > 1 for step in range(3)}
+    repeats = {i + k for i, window in enumerate(windows) if times[window] > 1 for k in range(3)}
     symbols = sum(character in "#*$%&|<>" for character in text or "")
     repeated_lines = len(lines) - len(set(lines))
     return len(words), len("".join(words)), symbols, repeated_lines, len(repeats), len(lines)
@@ -104,7 +104,7 @@ def test_a_document_is_judged_among_its_peers(spark, nothing_is_small):
 def test_without_enough_peers_the_base_rules_decide(spark):
     distinct = [f"w{i}" for i in range(50)]
     half_repeated = distinct[:13] * 2 + distinct[20:46]
-    texts = [" ".join(words) for words in (distinct, distinct[1:], half_repeated, half_repeated[:-1])]
+    texts = map(" ".join, (distinct, distinct[1:], half_repeated, half_repeated[:-1]))
     rows = [(i, text, "aa", "news") for i, text in enumerate(texts)]
     judged = judge_quality(report_table(spark, [*rows, rows[0], (None,) * 4], GROUPED))
     expected = [(None, False), (0, True), (0, True), (1, False), (2, True), (3, False)]

@@ -7,7 +7,13 @@ from pyspark.sql import functions as F
 from tests.comparing import rows_of
 from tests.llm.corpus import ODD_TEXTS, TEXTS, text_table, uses_python, with_clashing_columns
 from tillcast.llm.queries import document_shards
-from tillcast.llm.sharding import assign_shards, equal_weights, moved_records, shard_of, write_shards
+from tillcast.llm.sharding import (
+    assign_shards,
+    equal_weights,
+    moved_records,
+    shard_of,
+    write_shards,
+)
 from tillcast.sources.tables import report_table
 
 WEIGHTS = {0: 1, 1: 2, 7: 5}

@@ -18,7 +18,8 @@ from tillcast.llm.token_counts import TokenFormat, count_tokens, list_token_file
 from tillcast.llm.tokenizing import TextEncoder
 from tillcast.sources.tables import report_table
 
-FRAGMENTS = [*" \n\t\r\x0b\x1c\x85\xa0\u2003\u3000aZ7.'é€я日😀\x00", "'s", "'ll", "<|endoftext|>", "the"]
+FRAGMENTS = [*" \n\t\r\x0b\x1c\x85\xa0\u2003\u3000aZ7.'é€я日😀\x00"]
+FRAGMENTS += ["'s", "'ll", "<|endoftext|>", "the"]
 
 
 @pytest.fixture(scope="module", params=["byte_bpe_50k.json", "word_bpe_49k.json"])

@@ -49,7 +49,9 @@ class FragmentSizes:
     frequent_documents: int = 8192
 
 
-def overlap_profiles(texts: DataFrame, width: int, sizes: FragmentSizes) -> tuple[DataFrame, ...]:
+def overlap_profiles(
+    texts: DataFrame, width: int, sizes: FragmentSizes
+) -> tuple[DataFrame, DataFrame]:
     """From ``id, text``, the set sizes (``id, size``) and the profiles of what documents share.
 
     A profile lists a document's ``circles`` from the smallest to the largest, the ``counts`` of
@@ -80,7 +82,9 @@ def overlap_profiles(texts: DataFrame, width: int, sizes: FragmentSizes) -> tupl
     return set_sizes, exchange(partial_overlaps).mapInArrow(_sum_over_fragments, PROFILE)
 
 
-def _measure(width: int, stride: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _measure(
+    width: int, stride: int, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
     """Each set's size, and one in ``stride`` of its shingles as probes for frequent ones."""
     for batch, rows, shingles in _shingled(batches, width):
         ids = batch["id"].fill_null(0).to_numpy()
@@ -112,12 +116,15 @@ def _cut(
 def _count_fragment(
     parts: int, frequent: Broadcast, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
+    """This fragment's count for every circle, addressed to each of the circle's members."""
     shingles, ids = _unpack(batches, "shingle", "id")
     frequent_shingles, frequencies = frequent.value
     order = np.argsort(shingles)
     shingles, ids = shingles[order], ids[order]
     shared = (_run_lengths(shingles) > 1) | (_places(shingles, frequent_shingles) >= 0)
-    shingles, ids, _ = _distinct_pairs(shingles[shared], ids[shared])
+    shingles, ids = shingles[shared], ids[shared]
+    postings, _ = _sum_by_pair(shingles, ids)
+    shingles, ids = shingles[postings], ids[postings]
 
     starts, members = run_starts(shingles), _run_lengths(shingles)
     circles = np.repeat(np.add.reduceat(scramble(ids), starts).view(np.int64), members[starts])
@@ -125,18 +132,15 @@ def _count_fragment(
     spread = place >= 0
     circles[spread], members[spread] = shingles[spread], frequencies[place[spread]]
 
-    ids, circles, runs = _distinct_pairs(ids, circles)
-    order, starts = runs
-    counts = np.diff(starts, append=len(order))
-    yield _parcels(
-        scramble(ids), parts, id=ids, circle=circles, members=members[order[starts]], count=counts
-    )
+    first, counts = _sum_by_pair(ids, circles)
+    ids, circles, members = ids[first], circles[first], members[first]
+    yield _parcels(scramble(ids), parts, id=ids, circle=circles, members=members, count=counts)
 
 
 def _sum_over_fragments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     ids, circles, members, counts = _unpack(batches, "id", "circle", "members", "count")
-    ids, circles, (order, starts) = _distinct_pairs(ids, circles)
-    members, counts = members[order[starts]], np.add.reduceat(counts[order], starts)
+    first, counts = _sum_by_pair(ids, circles, counts)
+    ids, circles, members = ids[first], circles[first], members[first]
 
     rarest_first = np.lexsort((members, ids))
     circles, counts = circles[rarest_first], counts[rarest_first]
@@ -167,12 +171,13 @@ def _run_lengths(values: np.ndarray) -> np.ndarray:
     return np.repeat(lengths, lengths)
 
 
-def _distinct_pairs(major: np.ndarray, minor: np.ndarray) -> tuple:
-    """The distinct pairs in order, and the sort order with the start of each one's run in it."""
+def _sum_by_pair(
+    major: np.ndarray, minor: np.ndarray, amounts: np.ndarray | int = 1
+) -> tuple[np.ndarray, np.ndarray]:
+    """For each distinct pair, in ascending order: a position that holds it, and its total."""
     order = np.lexsort((minor, major))
-    major, minor = major[order], minor[order]
-    starts = run_starts(major, minor)
-    return major[starts], minor[starts], (order, starts)
+    starts = run_starts(major[order], minor[order])
+    return order[starts], np.add.reduceat(np.broadcast_to(amounts, order.shape)[order], starts)
 
 
 def _parcels(position: np.ndarray, parts: int, **columns: np.ndarray) -> pa.RecordBatch:

@@ -24,7 +24,7 @@ DISCOUNT_RANGE = (0.5, 0.95)
 
 @cache
 def _character_tables() -> tuple[np.ndarray, np.ndarray]:
-    """By code point: its lower case, or a space unless it is a letter or mark; and is it a letter."""
+    """By code point: the lower case of a letter or mark, else a space; and which are letters."""
     folded = np.full(sys.maxunicode + 1, SPACE, np.uint32)
     is_letter = np.zeros(sys.maxunicode + 1, bool)
     # No letter lies beyond the fourth plane.
@@ -140,7 +140,7 @@ class KneserNey:
     def probabilities(self, grams: np.ndarray) -> np.ndarray:
         """Of each row's last character, given those before it."""
         chance = np.full(len(grams), 1 / ALPHABET_SIZE)
-        levels = zip(self.shares, gram_hashes(grams)[1:], self.passed_on, gram_hashes(grams[:, :-1]))
-        for shares, keys, passed_on, contexts in levels:
+        hashes = gram_hashes(grams)[1:], gram_hashes(grams[:, :-1])
+        for shares, passed_on, keys, contexts in zip(self.shares, self.passed_on, *hashes):
             chance = shares.get(keys, 0.0) + passed_on.get(contexts, 1.0) * chance
         return chance

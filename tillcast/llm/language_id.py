@@ -80,7 +80,7 @@ def train_identifier(
     order: int = 4,
     max_ngrams: int = 2_000_000,
     false_rejection_rate: float = 0.002,
-    min_excess: float = 1.0,
+    min_excess: float = 0.5,
     text_column: str = "text",
     label_column: str = "lang",
 ) -> LanguageIdentifier:
@@ -169,7 +169,8 @@ def _count_grams(order: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.R
 def _by_language_and_fold(batch: pa.RecordBatch) -> Iterator[tuple[str, bool, pa.Array]]:
     keys = ["language", "calibrates"]
     numbered = pa.table({name: batch[name] for name in keys} | {"row": np.arange(batch.num_rows)})
-    for group in numbered.group_by(keys, use_threads=False).aggregate([("row", "list")]).to_pylist():
+    groups = numbered.group_by(keys, use_threads=False).aggregate([("row", "list")])
+    for group in groups.to_pylist():
         texts = batch["text"].take(group["row_list"])
         for rows in text_slices(texts, TEXT_BYTES_AT_ONCE):
             yield group["language"], group["calibrates"], texts[rows]

@@ -78,8 +78,10 @@ def nonnegative_least_squares(matrix: np.ndarray, goal: np.ndarray) -> np.ndarra
             if (best > 0).all():
                 solution[used] = best
                 break
+            # Move towards the unconstrained best until a column's repeats fall to zero.
             reach = np.where(best <= 0, current / np.maximum(current - best, 1e-300), np.inf)
-            solution[used] = np.where(reach > reach.min(), current + reach.min() * (best - current), 0)
+            step = reach.min()
+            solution[used] = np.where(reach > step, current + step * (best - current), 0)
             used &= solution > 0
     return solution
 

@@ -77,8 +77,8 @@ def fit_robust_covariance(
         estimates = materialize(_inverted(stepped, dimensions).coalesce(file_count))
         if estimates.where(F.col("before") - F.col("log_determinant") > TOLERANCE).isEmpty():
             break
-    best = F.min(F.struct("log_determinant", "start", "centre", "precision"))
-    return estimates.groupBy("scope").agg(best.alias("best")).select("scope", "best.*").drop("start")
+    best = F.min(F.struct("log_determinant", "start", "centre", "precision")).alias("best")
+    return estimates.groupBy("scope").agg(best).select("scope", "best.*").drop("start")
 
 
 def _moment_terms(dimensions: int) -> dict[str, str]:

@@ -168,4 +168,5 @@ def _write_files(
             with file_system.open_output_stream(f"{location}/{name}") as file:
                 length = file.write(ids.astype(layout.dtype).tobytes())
             members = pa.ListArray.from_arrays([0, len(bounds) - 1], batch["id"][rows])
-            yield pa.record_batch({"path": [f"{folder}/{name}"], "length": [length], "ids": members})
+            path = f"{folder}/{name}"
+            yield pa.record_batch({"path": [path], "length": [length], "ids": members})

@@ -28,7 +28,7 @@ def ship_library(spark: SparkSession) -> None:
         _add_sources(archive, resources.files("tillcast"), "tillcast")
     path = f"{scratch_path(spark)}/tillcast-workers.zip"
     files.write_bytes(spark, path, content.getvalue())
-    context.addPyFile(path)
+    context.addPyFile(files.qualified(spark, path))
     _supplied_contexts.add(context)
 
 
