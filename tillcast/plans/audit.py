@@ -52,14 +52,19 @@ def _pair_checks(table: str, pairs: DataFrame, products: DataFrame, shops: DataF
     faults = {name: F.sum(name) for name in pairs.columns if name not in (*PAIR, "rows")}
     for name, key in (("unlisted_item", ITEM), ("unlisted_shop", SHOP)):
         faults[name] = F.sum(F.when(F.col(f"{key}_listed").isNull(), F.col("rows")))
-    marked = pairs = materialize(pairs)
-    for dimension, key in ((products, ITEM), (shops, SHOP)):
-        ids = dimension.select(key, F.lit(True).alias(f"{key}_listed"))
-        marked = attach(marked, ids, [key], stored=True, base=pairs)
+    pairs = materialize(pairs)
+    marked = _with_listed(_with_listed(pairs, products, ITEM), shops, SHOP, base=pairs)
     checks = {f"{table}_{name}": count for name, count in faults.items()}
     return tally(marked, checks, F.sum("rows"))
 
 
+def _with_listed(
+    rows: DataFrame, dimension: DataFrame, key: str, base: DataFrame | None = None
+) -> DataFrame:
+    ids = dimension.select(key, F.lit(True).alias(f"{key}_listed"))
+    return attach(rows, ids, [key], stored=True, base=base)
+
+
 def request_history_coverage(
     spark: SparkSession, data_dir: str, *, forecast_block: int = FORECAST_BLOCK
 ) -> DataFrame:

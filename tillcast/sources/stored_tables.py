@@ -112,7 +112,9 @@ class KeyedTable(_VersionedTable):
         return feed.dropDuplicates([RECORD_ID]).join(merged, RECORD_ID, "anti")
 
     def _write(self, rows: DataFrame, columns: list[str], folder: str) -> None:
-        rows.select(*columns, self.part.alias(PART)).write.partitionBy(PART).parquet(folder)
+        # Otherwise every task would leave a small file in every part.
+        by_part = rows.select(*columns, self.part.alias(PART)).hint("rebalance", PART)
+        by_part.write.partitionBy(PART).parquet(folder)
 
     def _folders(self, kinds: str, versions: list[Version]) -> list[tuple[int, str, str]]:
         """Part, kind and path of what ``versions`` hold, oldest first."""
