@@ -8,7 +8,8 @@
 
 Only blocks and sources are planned over; documents are moved once to meet their block's draws and
 once into their shard. Every choice is a hash of the seed and the ids, so reruns and retried tasks
-agree.
+agree. A source may be of any size; their number should stay in the thousands, since a node of the
+tree holds one count for each.
 """
 
 import math
@@ -106,17 +107,21 @@ def mix_sources(
         F.ceil(F.col("source_size") / block_words).alias("blocks"),
         "source_size",
     )
+    all_blocks = F.sum(F.col("blocks") * (_last_epoch() + 1))
+    sizes = streams.agg(F.sum("goal"), F.max("blocks") / all_blocks)
+    total_words, largest_share = (figure or 0 for figure in sizes.first())
     if shards is None:
-        total = streams.agg(F.sum("goal")).first()[0] or 0
-        shards = max(MIN_SHARDS, math.ceil(total / WORDS_PER_SHARD))
+        shards = max(MIN_SHARDS, math.ceil(total_words / WORDS_PER_SHARD))
     if shards < 1 or block_words < 1:
         raise ValueError("shards and block_words must be positive")
 
     def in_blocks(table: DataFrame) -> DataFrame:
         known = attach(table, streams, ["stream"], "inner")
-        return known.withColumn("block", F.col("lot") % F.col("blocks"))
+        # Documents without words would crowd a block, so each gets one that is never drawn.
+        block = F.when(F.col("size") > 0, F.col("lot") % F.col("blocks"))
+        return known.withColumn("block", F.coalesce(block, F.bitwise_not("lot")))
 
-    draws = _draw_blocks(in_blocks(rows.drop("document")), seed)
+    draws = _draw_blocks(in_blocks(rows.drop("document")), seed, largest_share)
     placed = materialize(_deal_to_shards(draws, shards, seed))
     drawn = in_blocks(rows).join(placed, ["stream", "block"])
 
@@ -142,19 +147,24 @@ def _size(column: str) -> Column:
     return F.greatest(F.col(column).cast("long"), F.lit(0))
 
 
-def _draw_blocks(rows: DataFrame, seed: int) -> DataFrame:
+def _last_epoch() -> Column:
+    return F.floor(F.col("goal") / F.col("source_size")).cast("int")
+
+
+def _draw_blocks(rows: DataFrame, seed: int, largest_share: float) -> DataFrame:
     """The blocks that each stream needs, with their ``rank`` in the permutation of their epoch.
 
     ``wanted`` is the number of words that the stream still lacks when the block is drawn.
     """
     blocks = rows.groupBy("stream", "block", "goal", "source_size").agg(F.sum("size").alias("size"))
-    epochs = F.sequence(F.lit(0), F.floor(F.col("goal") / F.col("source_size")).cast("int"))
+    epochs = F.sequence(F.lit(0), _last_epoch())
     permuted = with_totals_before(
         materialize(blocks.where("size > 0")).withColumn("epoch", F.explode(epochs)),
         {"rank": F.lit(1), "words_before": F.col("size")},
         ["stream", "epoch"],
         random_order(F.lit(seed), "stream", "epoch", "block"),
         ties=["block"],
+        largest_share=largest_share,
     )
     wanted = F.col("goal") - F.col("epoch") * F.col("source_size") - F.col("words_before")
     needed = permuted.select("stream", "epoch", "block", "rank", wanted.alias("wanted"))
