@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillcast.llm.workers import ship_library
+from tillcast.llm.workers import prepare_workers
 from tillcast.operators.joins import attach
 from tillcast.sources.scratch import materialize
 
@@ -38,7 +38,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     Nodes that are their own root are left out. Loops and edges with a null end are ignored.
     """
-    ship_library(edges.sparkSession)
+    prepare_workers(edges.sparkSession)
     a, b = F.col("a").cast("long"), F.col("b").cast("long")
     proper = edges.toDF("a", "b").where(a != b)
     stars = _contract(proper.select(F.greatest(a, b).alias("node"), F.least(a, b).alias("root")))

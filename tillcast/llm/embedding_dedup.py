@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from tillcast.llm.collision_counting import CollisionPlan, rescaled
 from tillcast.llm.components import connected_components, smallest_reachable
-from tillcast.llm.workers import ship_library
+from tillcast.llm.workers import prepare_workers
 from tillcast.operators.joins import attach
 from tillcast.operators.sizing import shuffle_partitions
 from tillcast.sources.scratch import materialize
@@ -44,7 +44,7 @@ def link_embeddings(
     or id links with nothing. Rows that repeat an id count as one vector. An empty table gives an
     empty result, and other columns are ignored.
     """
-    ship_library(embeddings.sparkSession)
+    prepare_workers(embeddings.sparkSession)
     label = F.col(label_column) if label_column else F.lit(0)
     vectors = _usable_vectors(embeddings, F.col(id_column), F.col(vector_column), label)
     originals = materialize(

@@ -26,7 +26,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillcast.llm.shingles import shingle_sets
-from tillcast.llm.workers import run_starts, scramble, ship_library, text_slices, utf8_bytes
+from tillcast.llm.workers import (
+    prepare_workers,
+    releasing_memory,
+    run_starts,
+    scramble,
+    text_slices,
+    utf8_bytes,
+)
 from tillcast.operators.sizing import shuffle_partitions
 from tillcast.sources.scratch import materialize
 
@@ -59,7 +66,7 @@ def overlap_profiles(
     share nothing have none.
     """
     spark = texts.sparkSession
-    ship_library(spark)
+    prepare_workers(spark)
     stride = max(1, sizes.frequent_documents // PROBE_HITS)
     measured = materialize(
         texts.mapInArrow(partial(_measure, width, stride), "id long, size long, probes array<long>")
@@ -82,6 +89,7 @@ def overlap_profiles(
     return set_sizes, exchange(partial_overlaps).mapInArrow(_sum_over_fragments, PROFILE)
 
 
+@releasing_memory
 def _measure(
     width: int, stride: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
@@ -103,6 +111,7 @@ def _frequent_shingles(measured: DataFrame, stride: int) -> tuple[np.ndarray, np
     return top["shingle"].to_numpy().view(np.uint64), top["count"].to_numpy() * stride
 
 
+@releasing_memory
 def _cut(
     width: int, parts: int, frequent: Broadcast, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
@@ -113,6 +122,7 @@ def _cut(
         yield _parcels(position, parts, shingle=shingles, id=ids[rows])
 
 
+@releasing_memory
 def _count_fragment(
     parts: int, frequent: Broadcast, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
@@ -137,6 +147,7 @@ def _count_fragment(
     yield _parcels(scramble(ids), parts, id=ids, circle=circles, members=members, count=counts)
 
 
+@releasing_memory
 def _sum_over_fragments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     ids, circles, members, counts = _unpack(batches, "id", "circle", "members", "count")
     first, counts = _sum_by_pair(ids, circles, counts)

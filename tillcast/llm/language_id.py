@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from tillcast.llm.expressions import unused_names
 from tillcast.llm.kneser_ney import KneserNey, TextGrams
-from tillcast.llm.workers import ship_library, text_slices, utf8_bytes
+from tillcast.llm.workers import prepare_workers, releasing_memory, text_slices, utf8_bytes
 from tillcast.sources.scratch import materialize
 
 UNDETERMINED = "und"
@@ -91,7 +91,7 @@ def train_identifier(
     labelled ones will be rejected, and none within ``min_excess`` bits per character of what is
     typical of its language. A language too rare to be calibrated rejects nothing.
     """
-    ship_library(documents.sparkSession)
+    prepare_workers(documents.sparkSession)
     labelled = documents.select(
         F.col(label_column).cast("string").alias("language"),
         _valid_text(text_column).alias("text"),
@@ -124,7 +124,7 @@ def identify_languages(
     Every row is judged by itself, repeated or not, and an empty table gives an empty result.
     Columns with the names above are replaced; all others pass through.
     """
-    ship_library(documents.sparkSession)
+    prepare_workers(documents.sparkSession)
     shared = documents.sparkSession.sparkContext.broadcast(identifier)
 
     @F.arrow_udf(", ".join(f"{name} {kind}" for name, kind in PREDICTION.items()))
@@ -143,6 +143,7 @@ def _valid_text(column: str) -> Column:
     return F.make_valid_utf8(F.col(column).cast("string"))
 
 
+@releasing_memory
 def _count_grams(order: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Counts summed within the task, so that a frequent n-gram is one row per language."""
     held, rows_held = [], 0

@@ -18,7 +18,7 @@ from tillcast.llm.expressions import random_order, unused_names, whole_quotient
 from tillcast.llm.numbering import with_totals_before
 from tillcast.llm.packing_plan import Pattern, plan_packing
 from tillcast.llm.tokenizing import TEXT_BYTES_AT_ONCE, share_tokenizer, worker_encoder
-from tillcast.llm.workers import text_slices
+from tillcast.llm.workers import releasing_memory, text_slices
 from tillcast.sources.scratch import materialize
 from tillcast.sources.tables import report_table
 
@@ -53,6 +53,7 @@ def cut_documents(
     )
 
 
+@releasing_memory
 def _cut(
     window: int, end_id: int, tokenizer: Broadcast, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:

@@ -79,7 +79,7 @@ def nonnegative_least_squares(matrix: np.ndarray, goal: np.ndarray) -> np.ndarra
                 solution[used] = best
                 break
             # Move towards the unconstrained best until a column's repeats fall to zero.
-            reach = np.where(best <= 0, current / np.maximum(current - best, 1e-300), np.inf)
+            reach = np.where(best <= 0, current / np.maximum(current - best, 1e-100), np.inf)
             step = reach.min()
             solution[used] = np.where(reach > step, current + step * (best - current), 0)
             used &= solution > 0

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from tillcast.llm.expressions import whole_quotient
 from tillcast.llm.tokenizing import TEXT_BYTES_AT_ONCE, share_tokenizer, worker_encoder
-from tillcast.llm.workers import ship_library, text_slices
+from tillcast.llm.workers import prepare_workers, releasing_memory, text_slices
 from tillcast.operators.sizing import shuffle_partitions
 from tillcast.sources import files
 from tillcast.sources.scratch import materialize
@@ -64,7 +64,7 @@ def count_tokens(
     once, a trailing part of a token is ignored, and so are other columns.
     """
     spark = token_files.sparkSession
-    ship_library(spark)
+    prepare_workers(spark)
     tokens = whole_quotient(F.max("length"), layout.token_bytes)
     sized = token_files.groupBy("path").agg(tokens.alias("tokens"))
     starts = F.sequence(F.lit(0), F.col("tokens") - 1, F.lit(block_tokens))
@@ -152,6 +152,7 @@ def write_token_files(
     return materialize(manifest, f"{folder}/manifest")
 
 
+@releasing_memory
 def _write_files(
     folder: str, layout: TokenFormat, tokenizer: Broadcast, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:

@@ -12,7 +12,7 @@ from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
 
-from tillcast.llm.workers import ship_library, text_slices, utf8_bytes
+from tillcast.llm.workers import prepare_workers, text_slices, utf8_bytes
 from tillcast.sources import files
 
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
@@ -124,7 +124,7 @@ def _bytes_per_token(definition: dict) -> np.ndarray | None:
 
 def share_tokenizer(spark: SparkSession, path: str | None = None) -> Broadcast:
     """Send a tokenizer file, a few megabytes, to the executors; by default from TOKENIZER_DIR."""
-    ship_library(spark)
+    prepare_workers(spark)
     if path is None:
         path = f"file://{os.path.abspath(os.environ['TOKENIZER_DIR'])}/{DEFAULT_TOKENIZER}"
     return spark.sparkContext.broadcast(files.read_text(spark, path))

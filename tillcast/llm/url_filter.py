@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillcast.llm.expressions import or_empty, unused_names
-from tillcast.llm.workers import ship_library
+from tillcast.llm.workers import prepare_workers
 
 ALLOW, BLOCK = "allow", "block"
 
@@ -120,7 +120,7 @@ def judge_urls(
     is judged by itself, repeated or not, and an empty table gives an empty result. Columns with the
     names above are replaced; all others pass through.
     """
-    ship_library(pages.sparkSession)
+    prepare_workers(pages.sparkSession)
 
     @F.arrow_udf("strict_hits array<string>, soft_hits array<string>, soft_score double")
     def find_terms(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:

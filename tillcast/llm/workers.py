@@ -3,7 +3,8 @@
 import io
 import weakref
 import zipfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from functools import wraps
 from importlib import resources
 from importlib.resources.abc import Traversable
 
@@ -15,11 +16,19 @@ from pyspark.sql import SparkSession
 from tillcast.sources import files
 from tillcast.sources.scratch import scratch_path
 
+# Both the JVM and a worker keep several copies of their largest batch, outside the heap.
+BATCH_SETTING, BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 2**22
+
 _supplied_contexts = weakref.WeakSet()
 
 
-def ship_library(spark: SparkSession) -> None:
-    """Make this library importable in the Python workers, once per application."""
+def prepare_workers(spark: SparkSession) -> None:
+    """Make this library importable in the Python workers, and keep their batches small.
+
+    The batch size applies when a result is computed, so it stays set, unless the session has one.
+    """
+    if spark.conf.get(BATCH_SETTING, None) is None:
+        spark.conf.set(BATCH_SETTING, BATCH_BYTES)
     context = spark.sparkContext
     if context in _supplied_contexts:
         return
@@ -40,6 +49,18 @@ def _add_sources(archive: zipfile.ZipFile, folder: Traversable, name: str) -> No
             archive.writestr(f"{name}/{entry.name}", entry.read_bytes())
 
 
+def releasing_memory(task: Callable[..., Iterator]) -> Callable[..., Iterator]:
+    """Hand freed memory back once ``task`` is through, since its worker lives on for other work."""
+
+    @wraps(task)
+    def run(*arguments):
+        yield from task(*arguments)
+        for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+            pool.release_unused()
+
+    return run
+
+
 def text_slices(texts: pa.Array, max_bytes: int) -> Iterator[slice]:
     """Ranges of rows that exceed ``max_bytes`` of text by no more than their last row."""
     sizes = pc.binary_length(texts).fill_null(0).to_numpy().astype(np.int64)
