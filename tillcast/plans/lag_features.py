@@ -25,7 +25,7 @@ from tillcast.operators.impute import fill_constants, fill_median
 from tillcast.operators.joins import attach
 from tillcast.operators.monthly import as_encodings, roll_up, sum_sales
 from tillcast.operators.quantiles import COLUMN_NAME, MEDIAN, Distribution
-from tillcast.operators.sizing import spread_if_small
+from tillcast.operators.sizing import is_small, measured, spread_if_small
 from tillcast.sources.scratch import materialize
 from tillcast.sources.tables import read_tables, report_table
 from tillcast.timeline import FORECAST_BLOCK, LAGS, Timeline
@@ -92,12 +92,13 @@ def _encoded_grid(sales: DataFrame, products: DataFrame) -> Grid:
     items = roll_up(totals, [BLOCK, ITEM]).join(products.select(ITEM, CATEGORY), ITEM, "left")
     items = materialize(items)
     categories = roll_up(items.where(F.col(CATEGORY).isNotNull()), [BLOCK, CATEGORY])
-    item_months = attach(
-        as_encodings(items, f"{ITEM}_"), as_encodings(categories, f"{CATEGORY}_"), [BLOCK, CATEGORY]
-    )
+    categories = measured(as_encodings(categories, f"{CATEGORY}_"))
+    item_months = as_encodings(items, f"{ITEM}_")
+    item_months = attach(item_months, categories, [BLOCK, CATEGORY], stored=True)
     return Grid(
         cells=totals.select(*CELL, F.col("units").alias(UNITS)),
-        item_months=materialize(item_months),
+        # Several steps read these, and only a broadcast join is cheap enough to repeat.
+        item_months=item_months if is_small(categories) else materialize(item_months),
         shop_months=materialize(as_encodings(roll_up(totals, [BLOCK, SHOP]), f"{SHOP}_")),
     )
 
