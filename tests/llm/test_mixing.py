@@ -138,3 +138,11 @@ def test_the_query_accounts_for_every_document(spark, sample_dir):
         targets[source] = row.target
     assert not result and targets == pytest.approx(reshared(sizes))
     assert taken == pytest.approx(targets, abs=0.5)
+
+
+def test_the_query_counts_each_draw_once_where_ids_repeat_or_are_null(spark, tmp_path):
+    rows = [(1, "one two", "a")] * 4 + [(None, "one two three", "a"), (None, None, "a")]
+    table = report_table(spark, rows, "doc_id long, text string, source string")
+    table.write.parquet(str(tmp_path / "documents.parquet"))
+    result = source_mix(spark, str(tmp_path)).select("doc_id", "size", "taken").collect()
+    assert Counter(map(tuple, result)) == {(1, 2, 2): 4, (None, 3, 3): 1, (None, 0, 0): 1}

@@ -58,13 +58,14 @@ def source_mix(spark: SparkSession, data_dir: str, *, seed: int = 0) -> DataFram
     """Mix the sources by weights of 1, 2 and 3 in turn, and list the words taken of each document.
 
     The mix is as large as the corpus and repeats no document more than three times. ``shards``
-    lists the shard of each draw.
+    lists the shard of each draw. Rows with a null or repeated id each report their own draws.
     """
     documents = read_documents(spark, data_dir)
-    sizes = materialize(documents.select("doc_id", "source", word_count("text").alias("size")))
+    sized = documents.select("doc_id", "source", word_count("text").alias("size"))
+    sizes = materialize(sized.withColumn("row_id", F.monotonically_increasing_id()))
     targets = source_targets(sizes, repeating_weights(SOURCE_WEIGHTS))
     mix = mix_sources(sizes, targets, whole_documents=False, seed=seed)
-    draws = mix.groupBy("document.doc_id").agg(
+    draws = mix.groupBy("document.row_id").agg(
         F.sum("taken").alias("taken"), F.sort_array(F.collect_list("shard")).alias("shards")
     )
 
@@ -73,7 +74,7 @@ def source_mix(spark: SparkSession, data_dir: str, *, seed: int = 0) -> DataFram
 
     return (
         attach(null_safe(sizes), null_safe(targets), ["source"])
-        .join(draws, "doc_id", "left")
+        .join(draws, "row_id", "left")
         .withColumns({"taken": F.coalesce("taken", F.lit(0)), "shards": _listed(F.col("shards"))})
         .select("doc_id", "size", "source_size", "target", "taken", "shards")
     )
