@@ -24,7 +24,8 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     """Drop texts without a letter, null ones included, and those unlike every labelled language.
 
     The models learn from the documents' own labels, which stay as they are. A document without a
-    label is judged like any other, and so is each of several repeated rows.
+    label is judged like any other, and so is each of several repeated rows. A corpus without any
+    label loses only its texts without a letter.
     """
     documents = docs.select(COLUMNS)
     judged = identify_languages(documents, train_identifier(documents))

@@ -50,6 +50,12 @@ def test_only_unreadable_and_foreign_documents_are_rejected(stages):
     assert ids_of(stages["language_id"]) == sorted([*range(CLEAN), 3, 210, 211, 220, 221])
 
 
+def test_a_corpus_without_labels_keeps_its_readable_documents(spark):
+    rows = [(i, text, None, "a", None) for i, text in enumerate(["some words", "12 34", None])]
+    kept = corpus_pipeline.keep_known_languages(spark, report_table(spark, rows, DOCUMENTS), "")
+    assert ids_of(kept.collect()) == [0]
+
+
 def test_one_document_of_each_group_stays(stages):
     assert ids_of(stages["near_duplicates"]) == [*range(CLEAN), 220, 221]
 

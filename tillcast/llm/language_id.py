@@ -63,13 +63,14 @@ class LanguageIdentifier:
 
         typical = np.array([self.typical.get(language, np.nan) for language in languages])
         unusual = _excess(lowest, typical[best], lengths) > self.max_excess
-        unknown = ~grams.has_letter() | (not self.models)
+        unreadable = ~grams.has_letter()
+        unknown = unreadable | (not self.models)
         columns = [
             pa.array(languages + [UNDETERMINED]).take(np.where(unknown, len(languages), best)),
             pa.array(np.where(unknown, 0.0, confidence)),
             pa.array(lowest, mask=unknown),
             pa.array(lengths),
-            pa.array(unknown | unusual),
+            pa.array(unreadable | unusual),
         ]
         return pa.StructArray.from_arrays(columns, list(PREDICTION))
 
@@ -119,7 +120,8 @@ def identify_languages(
 
     ``score`` is the best language's share of the evidence, from 0 to 1, and a tie goes to the first
     by name. A rejected text still names its nearest language. A text that is null or has no letter
-    is ``und``, scores 0 and is rejected; so is every text if nothing was learned.
+    is ``und``, scores 0 and is rejected. If nothing was learned, all other texts are ``und`` too,
+    but stay, since nothing speaks against them.
 
     Every row is judged by itself, repeated or not, and an empty table gives an empty result.
     Columns with the names above are replaced; all others pass through.
