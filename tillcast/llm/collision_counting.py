@@ -11,6 +11,8 @@ from functools import cached_property, lru_cache
 
 import numpy as np
 
+from tillcast.llm.workers import scramble
+
 # Half the width of a window, in deviations of a pair that lies exactly on the threshold.
 WINDOW_DEVIATIONS = 2.0
 
@@ -20,6 +22,9 @@ WINDOW_SLACK = 1e-9
 # The region number holds one bit for each cut.
 MAX_CUTS = 40
 
+# This many trial cuts measure how widely the vectors of a group are spread.
+TRIAL_CUTS = 24
+
 
 @dataclass(frozen=True)
 class CollisionPlan:
@@ -50,19 +55,36 @@ class CollisionPlan:
         odds = [math.comb(trials, k) * hit**k * (1 - hit) ** (trials - k) for k in range(trials)]
         return int(np.searchsorted(np.cumsum(odds), self.miss_rate / 2, side="right"))
 
-    def cuts(self, group_rows: int) -> int:
-        return min(max(0, math.ceil(math.log2(group_rows / self.region_rows))), MAX_CUTS)
+    def cuts(self, group_rows: int, together: float = 0.5) -> int:
+        """How often to cut a group, if a cut leaves the share ``together`` of its pairs together.
+
+        Evenly spread vectors are halved by every cut. Those in a narrow cone get further cuts, as
+        far as the smaller regions save more work than the further layouts add.
+        """
+        regions = group_rows / self.region_rows
+        least = min(max(0, math.ceil(math.log2(regions))), MAX_CUTS)
+        further = [cuts for cuts in range(least + 1, MAX_CUTS + 1) if regions * together**cuts >= 1]
+        return min([least, *further], key=lambda c: self.layouts(c) * (1 + regions * together**c))
+
+    def trial_sides(self, vectors: np.ndarray) -> np.ndarray:
+        """For each vector, a bit for its side of each trial cut. No layout uses these cuts."""
+        sides = vectors @ _directions(vectors.shape[1], TRIAL_CUTS, self.seed, 2) > 0
+        return sides @ (1 << np.arange(TRIAL_CUTS))
 
     def layouts(self, cuts: int) -> int:
         """How many independent sets of cuts it takes for one to leave a similar pair together."""
         parted = 1 - (1 - math.acos(self.threshold) / math.pi) ** cuts
         return math.ceil(math.log(self.miss_rate / 2, parted)) if parted else 1
 
-    def regions(self, vectors: np.ndarray, cuts: int) -> np.ndarray:
-        """The region of each vector (rows) in each layout (columns): its side of every cut."""
+    def regions(self, vectors: np.ndarray, cuts: int, most: int = 2**MAX_CUTS) -> np.ndarray:
+        """The region of each vector (rows) in each layout (columns): its side of every cut.
+
+        Regions beyond ``most`` are merged by a hash, which parts no pair and avoids tiny tiles.
+        """
         layouts = self.layouts(cuts)
         sides = vectors @ _directions(vectors.shape[1], layouts * cuts, self.seed, 1) > 0
-        return sides.reshape(len(vectors), layouts, cuts) @ (1 << np.arange(cuts))
+        regions = sides.reshape(len(vectors), layouts, cuts) @ (1 << np.arange(cuts))
+        return regions if 2**cuts <= most else scramble(regions).view(np.int64) % most
 
     def collisions(self, queries: np.ndarray, points: np.ndarray) -> np.ndarray:
         """On how many projections each point (columns) lies in the window of each query (rows)."""

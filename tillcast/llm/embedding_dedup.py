@@ -16,7 +16,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillcast.llm.collision_counting import CollisionPlan, rescaled
+from tillcast.llm.collision_counting import TRIAL_CUTS, CollisionPlan, rescaled
 from tillcast.llm.components import connected_components, smallest_reachable
 from tillcast.llm.workers import prepare_workers
 from tillcast.operators.joins import attach
@@ -94,20 +94,41 @@ def _usable_vectors(table: DataFrame, key: Column, values: Column, label: Column
 
 
 def _with_regions(originals: DataFrame, plan: CollisionPlan) -> DataFrame:
-    sizes = originals.groupBy("space").agg(F.count("*").alias("peers"))
-    sized = attach(originals.drop("digest"), sizes, ["space"], "inner")
+    spreads = materialize(_spreads(originals, plan))
+    sized = attach(originals.drop("digest"), spreads, ["space"], "inner", stored=True)
     schema = f"{sized.schema.toNullable().toDDL()}, regions array<long>"
     return materialize(sized.mapInArrow(partial(_locate, plan), schema))
 
 
+def _spreads(originals: DataFrame, plan: CollisionPlan) -> DataFrame:
+    """Each space's number of ``peers``, and the share of its pairs that a cut leaves together."""
+    tried = originals.select("space", "vector").mapInArrow(
+        partial(_try_cuts, plan), "space string, sides long"
+    )
+    shares = [F.avg(F.bit_get("sides", F.lit(cut))) for cut in range(TRIAL_CUTS)]
+    parted = sum(2 * share * (1 - share) for share in shares) / TRIAL_CUTS
+    return tried.groupBy("space").agg(F.count("*").alias("peers"), (1 - parted).alias("together"))
+
+
+def _try_cuts(plan: CollisionPlan, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        lengths = pc.list_value_length(batch["vector"]).to_numpy()
+        for length in np.unique(lengths):
+            alike = batch.filter(lengths == length)
+            sides = plan.trial_sides(rescaled(_matrix(alike["vector"])))
+            yield pa.record_batch({"space": alike["space"], "sides": sides})
+
+
 def _locate(plan: CollisionPlan, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        peers, which = np.unique(batch["peers"].to_numpy(), return_inverse=True)
-        cuts = np.array([plan.cuts(count) for count in peers], int)[which]
-        shapes = np.column_stack([pc.list_value_length(batch["vector"]).to_numpy(), cuts])
+        measures = np.column_stack([batch["peers"].to_numpy(), batch["together"].to_numpy()])
+        spreads, which = np.unique(measures, axis=0, return_inverse=True)
+        cuts = np.array([(plan.cuts(n, together), 2 ** plan.cuts(n)) for n, together in spreads])
+        lengths = pc.list_value_length(batch["vector"]).to_numpy()
+        shapes = np.column_stack([lengths, cuts[which.ravel()]])
         for shape in np.unique(shapes, axis=0):
             alike = batch.filter((shapes == shape).all(axis=1))
-            regions = plan.regions(rescaled(_matrix(alike["vector"])), int(shape[1]))
+            regions = plan.regions(rescaled(_matrix(alike["vector"])), *shape[1:].tolist())
             yield alike.append_column("regions", pa.array(list(regions), pa.list_(pa.int64())))
 
 
