@@ -36,6 +36,12 @@ def text_table(spark, texts: Iterable[str | None]) -> DataFrame:
     return report_table(spark, enumerate(texts), TEXTS)
 
 
+def broken_text_table(spark, text: str) -> DataFrame:
+    """One document with a byte that is not UTF-8 in place of each U+FFFD, made up for the tests."""
+    content = text.encode().replace("\ufffd".encode(), b"\xff")
+    return text_table(spark, [""]).withColumn("text", F.lit(content).cast("string"))
+
+
 def with_clashing_columns(table: DataFrame, *names: str) -> DataFrame:
     """Extra columns named like the operators' own, and one whose name needs quoting."""
     common = ["id", "size", "count", "root", "_piece", "_offset0", "a.b"]

@@ -9,7 +9,15 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tests.comparing import rows_of
-from tests.llm.corpus import ODD_TEXTS, TEXTS, prose, sample_rows, text_table, with_clashing_columns
+from tests.llm.corpus import (
+    ODD_TEXTS,
+    TEXTS,
+    broken_text_table,
+    prose,
+    sample_rows,
+    text_table,
+    with_clashing_columns,
+)
 from tests.llm.tokens import plain_ids
 from tillcast.llm.packing import assemble_sequences, cut_documents, pack_pieces
 from tillcast.llm.packing_plan import filling_combinations, nonnegative_least_squares, plan_packing
@@ -100,3 +108,8 @@ def test_the_query_pads_little_and_checksums_each_piece(spark, larger_sample_dir
     lengths = filled_lengths(packed)
     assert sum(lengths) == sum(map(len, ids.values()))
     assert max(lengths) == 2048 and np.mean(lengths) > 0.98 * 2048
+
+
+def test_broken_bytes_are_tokenised_as_the_replacement_character(spark):
+    [piece] = cut_documents(broken_text_table(spark, "one \ufffd two")).collect()
+    assert np.frombuffer(piece.ids, "<u4").tolist() == [*plain_ids("one \ufffd two"), 1]

@@ -11,9 +11,17 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from tests.comparing import rows_of
-from tests.llm.corpus import ODD_TEXTS, TEXTS, prose, text_table, with_clashing_columns
+from tests.llm.corpus import (
+    ODD_TEXTS,
+    TEXTS,
+    broken_text_table,
+    prose,
+    text_table,
+    with_clashing_columns,
+)
 from tests.llm.tokens import plain_ids, plain_tokenizer
 from tillcast.llm import tokenizing
+from tillcast.llm.queries import token_file_counts
 from tillcast.llm.token_counts import TokenFormat, count_tokens, list_token_files, write_token_files
 from tillcast.llm.tokenizing import TextEncoder
 from tillcast.sources.tables import report_table
@@ -89,3 +97,16 @@ def test_a_separator_that_is_also_text_is_refused(spark, tmp_path):
 
 def test_no_documents_give_no_counts(spark, tmp_path):
     assert count_tokens(write_token_files(text_table(spark, []), str(tmp_path / "out"))).isEmpty()
+
+
+def test_broken_bytes_are_written_as_the_replacement_character(spark, tmp_path):
+    write_token_files(broken_text_table(spark, "a\ufffd"), str(tmp_path / "out"))
+    [file] = (tmp_path / "out").glob("*.bin")
+    assert np.fromfile(file, "<u2").tolist() == [*plain_ids("a\ufffd"), TokenFormat.separator]
+
+
+def test_the_job_indexes_the_matching_files_of_a_folder(spark, tmp_path):
+    for name in ("train.ids", "other.bin"):
+        np.array([5, 6, 2, 7], "<u4").tofile(tmp_path / name)
+    counts = token_file_counts(spark, str(tmp_path), pattern="*.ids", separator=2, token_bytes=4)
+    assert rows_of(counts.drop("path")) == [(0, 0, 2, True), (1, 3, 1, False)]

@@ -15,6 +15,11 @@ def or_empty(text: Column | str) -> Column:
     return F.coalesce(text, F.lit(""))
 
 
+def valid_text(column: str) -> Column:
+    """The column as text that Python can decode: bytes that are not UTF-8 become U+FFFD."""
+    return F.make_valid_utf8(F.col(column).cast("string"))
+
+
 def words(text: Column | str) -> Column:
     """The words of a text; none if it is null."""
     return F.regexp_extract_all(or_empty(text), F.lit(WORD), 0)

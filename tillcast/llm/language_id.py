@@ -13,10 +13,10 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillcast.llm.expressions import unused_names
+from tillcast.llm.expressions import unused_names, valid_text
 from tillcast.llm.kneser_ney import KneserNey, TextGrams
 from tillcast.llm.workers import prepare_workers, releasing_memory, text_slices, utf8_bytes
 from tillcast.sources.scratch import materialize
@@ -95,7 +95,7 @@ def train_identifier(
     prepare_workers(documents.sparkSession)
     labelled = documents.select(
         F.col(label_column).cast("string").alias("language"),
-        _valid_text(text_column).alias("text"),
+        valid_text(text_column).alias("text"),
     ).dropna()
     # By text, so that no copy of a calibrating text is among the others.
     folds = labelled.withColumn("calibrates", F.pmod(F.xxhash64("text"), CALIBRATION_STRIDE) == 0)
@@ -137,14 +137,10 @@ def identify_languages(
     # Declared so, Spark does not copy the call into a later filter and score every text twice.
     once = predict.asNondeterministic()
     (outcome,) = unused_names(documents, "outcome")
-    scored = documents.withColumn(outcome, once(_valid_text(text_column)))
+    scored = documents.withColumn(outcome, once(valid_text(text_column)))
     return scored.withColumns({name: F.col(outcome)[name] for name in PREDICTION}).drop(outcome)
 
 
-def _valid_text(column: str) -> Column:
-    return F.make_valid_utf8(F.col(column).cast("string"))
-
-
 @releasing_memory
 def _count_grams(order: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Counts summed within the task, so that a frequent n-gram is one row per language."""

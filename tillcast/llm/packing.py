@@ -14,7 +14,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillcast.llm.expressions import random_order, unused_names, whole_quotient
+from tillcast.llm.expressions import random_order, unused_names, valid_text, whole_quotient
 from tillcast.llm.numbering import with_totals_before
 from tillcast.llm.packing_plan import Pattern, plan_packing
 from tillcast.llm.tokenizing import TEXT_BYTES_AT_ONCE, share_tokenizer, worker_encoder
@@ -40,12 +40,12 @@ def cut_documents(
     """Tokenise each text, append ``end_id``, and cut it into full windows and a remainder.
 
     Returns ``doc_id, start, length, doc_tokens, ids`` per piece, the ids as little-endian unsigned
-    32-bit numbers. A null or empty text is just ``end_id``. Every row is cut, also if it is
-    repeated or its id is null, and other columns are ignored.
+    32-bit numbers. A null or empty text is just ``end_id``, and broken UTF-8 counts as U+FFFD.
+    Every row is cut, also if it is repeated or its id is null, and other columns are ignored.
     """
     tokenizer = share_tokenizer(documents.sparkSession, tokenizer_path)
     texts = documents.select(
-        F.col(id_column).cast("long").alias("id"), F.col(text_column).cast("string").alias("text")
+        F.col(id_column).cast("long").alias("id"), valid_text(text_column).alias("text")
     )
     return texts.mapInArrow(
         partial(_cut, window, end_id, tokenizer),

@@ -13,6 +13,7 @@ from tillcast.llm.quality import judge_quality
 from tillcast.llm.secret_scan import BASE_RULES, find_secrets
 from tillcast.llm.sharding import assign_shards, equal_weights, shard_of, write_shards
 from tillcast.llm.tables import read_documents, read_embeddings, read_pages
+from tillcast.llm.token_counts import TokenFormat, count_tokens, list_token_files
 from tillcast.llm.url_filter import ALLOW, BLOCK, HostRule, judge_urls
 from tillcast.operators.joins import attach
 from tillcast.sources.scratch import materialize
@@ -92,6 +93,19 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return judged.select("page_id", "host", "path", "rule", "verdict", terms, "soft_score")
 
 
+def token_file_counts(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    pattern: str = "*.bin",
+    separator: int = TokenFormat.separator,
+    token_bytes: int = TokenFormat.token_bytes,
+) -> DataFrame:
+    """Index the flat token files of a folder: where each document starts, and how long it is."""
+    token_files = list_token_files(spark, data_dir, pattern)
+    return count_tokens(token_files, TokenFormat(separator, token_bytes))
+
+
 def language_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predict every document's language, with a quarter of them held out of the training."""
     held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2

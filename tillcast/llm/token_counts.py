@@ -21,7 +21,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tillcast.llm.expressions import whole_quotient
+from tillcast.llm.expressions import valid_text, whole_quotient
 from tillcast.llm.tokenizing import TEXT_BYTES_AT_ONCE, share_tokenizer, worker_encoder
 from tillcast.llm.workers import prepare_workers, releasing_memory, text_slices
 from tillcast.operators.sizing import shuffle_partitions
@@ -139,14 +139,14 @@ def write_token_files(
     The manifest, kept in ``folder/manifest``, has ``path, length`` and the ``ids`` of each file's
     documents in order. Only the files it lists count: a failed task may leave others behind.
 
-    A null text is empty, and every row is written, repeated or not. The separator must be an id
-    that the tokenizer never gives to text.
+    A null text is empty, broken UTF-8 counts as U+FFFD, and every row is written, repeated or not.
+    The separator must be an id that the tokenizer never gives to text.
     """
     spark = documents.sparkSession
     folder = files.qualified(spark, folder)
     write = partial(_write_files, folder, layout, share_tokenizer(spark, tokenizer_path))
     texts = documents.select(
-        F.col(id_column).cast("long").alias("id"), F.col(text_column).cast("string").alias("text")
+        F.col(id_column).cast("long").alias("id"), valid_text(text_column).alias("text")
     )
     manifest = texts.mapInArrow(write, "path string, length long, ids array<long>")
     return materialize(manifest, f"{folder}/manifest")

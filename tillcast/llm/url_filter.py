@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillcast.llm.expressions import or_empty, unused_names
+from tillcast.llm.expressions import or_empty, unused_names, valid_text
 from tillcast.llm.workers import prepare_workers
 
 ALLOW, BLOCK = "allow", "block"
@@ -114,7 +114,8 @@ def judge_urls(
     """Add ``host, path, rule, verdict, strict_hits, soft_hits, soft_score``, without a shuffle.
 
     The longest rule that fits decides, and of two as long the one that blocks. Without one, the
-    vocabulary judges the whole URL, percent-decoded and regardless of case.
+    vocabulary judges the whole URL, percent-decoded and regardless of case. Broken UTF-8 counts as
+    U+FFFD.
 
     A URL that is null or lacks ``://`` has an empty host and path; a null one is allowed. Every row
     is judged by itself, repeated or not, and an empty table gives an empty result. Columns with the
@@ -128,7 +129,7 @@ def judge_urls(
         for urls in batches:
             yield pa.array([finder.hits(url) for url in urls.to_pylist()], HITS)
 
-    url = or_empty(url_column)
+    url = or_empty(valid_text(url_column))
     host = F.regexp_extract(url, HOST_AND_PATH, 1)
     hits, fitting = unused_names(pages, "hits", "fitting")
     searched = pages.withColumns(
