@@ -1,3 +1,5 @@
+import subprocess
+import sys
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -116,3 +118,19 @@ def test_a_cluster_must_name_a_shared_folder(master):
     context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         shared_folder(SimpleNamespace(sparkContext=context, conf={}))
+
+
+def test_the_temporary_folder_of_a_single_machine_is_removed_at_exit():
+    program = """
+from pathlib import Path
+from unittest.mock import Mock
+from tillcast.sources.scratch import shared_folder
+
+context = Mock(master="local[2]", getCheckpointDir=lambda: None)
+folder = shared_folder(Mock(sparkContext=context, conf={}))
+Path(folder, "table").touch()
+print(folder)
+"""
+    root = Path(__file__).parents[1]
+    printed = subprocess.check_output([sys.executable, "-c", program], cwd=root, text=True)
+    assert "tillcast-" in printed and not Path(printed.strip()).exists()

@@ -1,6 +1,8 @@
 """Intermediate results, kept in the cluster's shared folder so that they outlive any executor."""
 
+import atexit
 import re
+import shutil
 import tempfile
 import uuid
 from collections.abc import Iterator
@@ -20,19 +22,26 @@ _short_lived: ContextVar[list[str] | None] = ContextVar("short_lived_folders", d
 def shared_folder(spark: SparkSession) -> str:
     """The folder that ``spark.checkpoint.dir`` names, which Spark's own checkpoints use too.
 
-    Only a single-machine session may do without the setting; it gets a temporary folder.
+    Only a single-machine session may do without the setting. It gets a temporary folder, which is
+    removed when the program ends.
     """
     context = spark.sparkContext
     folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
     if folder is None:
         if not re.fullmatch(r"local(\[.*\])?", context.master):
             raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors share")
-        folder = tempfile.mkdtemp(prefix="tillcast-")
+        folder = _temporary_folder()
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(folder)
     return folder.rstrip("/")
 
 
+def _temporary_folder() -> str:
+    folder = tempfile.mkdtemp(prefix="tillcast-")
+    atexit.register(shutil.rmtree, folder, ignore_errors=True)
+    return folder
+
+
 def scratch_path(spark: SparkSession) -> str:
     """An unused path for data that is needed only until the application ends."""
     folder = files.create_temporary_folder(spark, f"{shared_folder(spark)}/tillcast-scratch")
