@@ -159,7 +159,7 @@ def _pairs_across_groups(
 def _links(pairs: DataFrame, profiles: DataFrame, similarity: Similarity) -> DataFrame:
     """The pairs ``a, b`` whose overlap, summed over their common circles, makes a link.
 
-    Adaptive execution splits the partition of a document that stands in very many pairs.
+    The leader of a crowd stands in a pair with every member, so both ends are joined with salt.
     """
 
     def profile_of(end: str) -> DataFrame:
@@ -168,7 +168,9 @@ def _links(pairs: DataFrame, profiles: DataFrame, similarity: Similarity) -> Dat
 
     common = F.map_zip_with("of_a.counts", "of_b.counts", lambda _, x, y: F.when(y > 0, x))
     overlap = F.aggregate(F.array_compact(F.map_values(common)), F.lit(0).cast("long"), F.try_add)
-    both = pairs.distinct().join(profile_of("a"), "a").join(profile_of("b"), "b")
+    both = candidates = materialize(pairs.distinct())
+    for end in ("a", "b"):
+        both = attach(both, profile_of(end), [end], "inner", stored=True, base=candidates)
     summed = both.select(
         "a",
         "b",
