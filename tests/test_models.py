@@ -81,6 +81,19 @@ def test_seeded_fits_do_not_depend_on_how_the_input_is_partitioned(rows, setting
     assert np.allclose(rows_of(first, "id", "prediction"), rows_of(second, "id", "prediction"))
 
 
+@pytest.mark.parametrize(
+    "count, shallow, deep", [(1, 1, 1), (125_000, 4, 2), (1_250_000, 8, 5), (10**9, 4000, 4000)]
+)
+def test_deep_trees_get_fewer_partitions_only_on_small_tables(count, shallow, deep):
+    assert training_set.partition_count(count) == shallow
+    assert training_set.partition_count(count, deep=True) == deep
+
+
+def test_models_share_their_rows_where_their_layouts_agree(rows):
+    with training_set.TrainingSet(rows, INPUTS) as data:
+        assert data.vectors() is data.vectors(deep=True)
+
+
 def test_randomised_trees_all_differ(rows):
     forests = fit_model(ExtraTrees(trees=7, max_depth=5), rows, INPUTS).ensembles
     trees = [tree for forest in forests for tree in forest.trees]

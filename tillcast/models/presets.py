@@ -17,7 +17,7 @@ from tillcast.models.training_set import TrainingSet, no_rows
 from tillcast.sources import files
 
 # While MLlib grows a tree, it needs many times the tree's final memory.
-DEEP_TREES_PER_FIT = 3
+DEEP_TREES_PER_FIT, DEEP_FITS_AT_ONCE = 3, 4
 
 
 @dataclass(frozen=True)
@@ -66,9 +66,10 @@ class ExtraTrees:
                 featureSubsetStrategy="onethird",
                 seed=self.seed * self.trees + first,
                 cacheNodeIds=True,
-            ).fit(data.vectors())
+            ).fit(data.vectors(deep=True))
 
-        forests = map_concurrently(data.table.sparkSession, grow, lots, data.concurrent_fits())
+        at_once = min(data.concurrent_fits(deep=True), DEEP_FITS_AT_ONCE)
+        forests = map_concurrently(data.table.sparkSession, grow, lots, at_once)
         return TreeModel(data.inputs, forests, [trees / self.trees for trees in lots.values()])
 
 

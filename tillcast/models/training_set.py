@@ -26,9 +26,10 @@ SMALL_PARTITION_ROWS, SMALL_PARTITIONS = 32_000, 8
 LARGE_PARTITION_ROWS = 250_000
 
 
-def partition_count(rows: int) -> int:
+def partition_count(rows: int, deep: bool = False) -> int:
+    """``deep`` trees have thousands of open nodes, so they get half as many small partitions."""
     handful = min(math.ceil(rows / SMALL_PARTITION_ROWS), SMALL_PARTITIONS)
-    return max(handful, math.ceil(rows / LARGE_PARTITION_ROWS))
+    return max(math.ceil(handful / 2) if deep else handful, math.ceil(rows / LARGE_PARTITION_ROWS))
 
 
 def no_rows(split: str) -> ValueError:
@@ -40,7 +41,8 @@ class TrainingSet:
 
     def __init__(self, table: DataFrame, inputs: Sequence[str], label: str = LABEL, users: int = 1):
         self.table, self.inputs, self.label, self.users = table, list(inputs), label, users
-        self._cached: dict[str, DataFrame] = {}
+        self._counts: dict[str, int] = {}
+        self._cached: dict[tuple[str, int], DataFrame] = {}
         self._lock = threading.Lock()
 
     def __enter__(self) -> Self:
@@ -55,23 +57,29 @@ class TrainingSet:
     def rows(self, split: str = TRAIN) -> DataFrame:
         return self.table.where(F.col(SPLIT) == split)
 
-    def vectors(self, split: str = TRAIN) -> DataFrame:
+    def vectors(self, split: str = TRAIN, deep: bool = False) -> DataFrame:
         """``ROW_HASH, FEATURES, LABEL`` of a split, laid out and cached; fails without rows."""
         with self._lock:
-            if split not in self._cached:
-                self._cached[split] = self._laid_out(split).persist()
-                self._cached[split].count()
-            return self._cached[split]
+            layout = split, partition_count(self._count(split), deep)
+            if layout not in self._cached:
+                self._cached[layout] = self._laid_out(*layout).persist()
+                self._cached[layout].count()
+            return self._cached[layout]
 
-    def concurrent_fits(self) -> int:
+    def concurrent_fits(self, deep: bool = False) -> int:
         """How many fits it takes to keep one user's cores busy. No result depends on this."""
         cores = self.table.sparkSession.sparkContext.defaultParallelism // self.users
-        return max(1, cores // partition_count(self.vectors().count()))
+        return max(1, cores // partition_count(self._count(TRAIN), deep))
 
-    def _laid_out(self, split: str) -> DataFrame:
-        rows = self.rows(split)
-        if not (count := rows.count()):
+    def _count(self, split: str) -> int:
+        if split not in self._counts:
+            self._counts[split] = self.rows(split).count()
+        if not self._counts[split]:
             raise no_rows(split)
+        return self._counts[split]
+
+    def _laid_out(self, split: str, partitions: int) -> DataFrame:
+        rows = self.rows(split)
         # Doubles are left out of the hash where possible: a recomputed sum can differ slightly.
         key = [field.name for field in rows.schema if isinstance(field.dataType, IntegralType)]
         vectors = with_features(rows, self.inputs).select(
@@ -79,5 +87,5 @@ class TrainingSet:
             FEATURES,
             F.col(self.label).cast("double").alias(LABEL),
         )
-        spread = vectors.repartition(partition_count(count), ROW_HASH)
+        spread = vectors.repartition(partitions, ROW_HASH)
         return spread.sortWithinPartitions(ROW_HASH, LABEL)
