@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 from tests.comparing import rows_of
 from tillcast.operators.joins import attach
 from tillcast.operators.ordering import first_rows, number_rows
-from tillcast.operators.sizing import is_small, measured
+from tillcast.operators.sizing import decoded_bytes, fits_broadcast, is_small, measured
+from tillcast.sources.scratch import materialize
 from tillcast.sources.tables import report_table
 
 ROWS = 24_000
@@ -46,6 +47,34 @@ def test_an_overestimated_aggregate_is_small_once_measured(spark, configure):
     assert not is_small(measured(spark.range(100_000)))
 
 
+@pytest.mark.parametrize(
+    "value, expected",
+    [
+        ("1", 8),
+        ("string(NULL)", 8),
+        ("'äb'", 8 + 3),
+        ("array(1, 2, 3)", 8 + 24),
+        ("array('ab', NULL)", 8 + 10 + 8),
+        ("struct(1, map(1, 'ab'))", 8 + 8 + 8 + 16 + 18),
+    ],
+)
+def test_decoded_sizes_follow_the_contents(spark, value, expected):
+    assert decoded_bytes(spark.range(2).selectExpr(f"{value} AS value")) == 2 * (8 + expected)
+
+
+def test_a_lookup_that_is_small_only_on_disk_is_not_broadcast(spark, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "1mb"})
+    keys = spark.range(0, 1000, 1, 1).toDF("key")
+    short, long = (
+        materialize(keys.withColumn("zeros", F.array_repeat(F.lit(0), n))) for n in (2, 2000)
+    )
+    assert is_small(long) and not fits_broadcast(long, ["key"])
+    assert fits_broadcast(short, ["key"])
+    joined = attach(keys, long, ["key"], stored=True)
+    assert "SortMergeJoin" in joined._jdf.queryExecution().executedPlan().toString()
+    assert joined.where("size(zeros) = 2000").count() == 1000
+
+
 def test_rows_are_numbered_within_groups_with_nulls_last(spark, either_size):
     rng = random.Random(1)
     rows = [(rng.choice("aab"), rng.choice([None, 5, 5, rng.randrange(99)])) for _ in range(300)]

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, IntegralType, StringType
 
-from tillcast.operators.sizing import is_small, measured, shuffle_partitions
+from tillcast.operators.sizing import fits_broadcast, measured, shuffle_partitions
 from tillcast.sources.scratch import materialize
 
 # A hot key is cut into pieces of a quarter of a task's share, which hash evenly over the tasks.
@@ -28,7 +28,7 @@ def attach(
     table it starts from as ``base``: hot keys are counted there, so no earlier join runs twice.
     """
     lookup = lookup if stored else measured(lookup)
-    if is_small(lookup):
+    if fits_broadcast(lookup, keys):
         return rows.join(F.broadcast(lookup), list(keys), how)
     return salted_join(rows, lookup, keys, how, base)
 
@@ -50,7 +50,8 @@ def salted_join(
     scatter = _scatter(rows)
     spread = salted(rows, F.when(keyless, scatter).otherwise(F.pmod(scatter, pieces)))
     replicated = salted(lookup, F.explode(F.sequence(F.lit(0), pieces - 1)))
-    return spread.join(replicated, [*keys, "_salt"], how).drop("_salt")
+    # Without the hint, Spark might still broadcast a lookup that only its files make look small.
+    return spread.join(replicated.hint("merge"), [*keys, "_salt"], how).drop("_salt")
 
 
 def _hot_keys(rows: DataFrame, keys: list[str]) -> DataFrame:

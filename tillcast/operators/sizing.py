@@ -1,12 +1,24 @@
 """Size checks that choose between a shortcut for small tables and the fully distributed way."""
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
 
 from tillcast.sources.scratch import materialize
 
 # The compressed input that keeps a task busy when each of its rows is expensive.
 BYTES_PER_BUSY_TASK = 100_000
 
+# In memory, a broadcast may take this many times the limit that Spark sets for its files.
+BROADCAST_EXPANSION = 4
+
+# What a number, a null, or the pointer to a longer value takes in a row.
+SLOT_BYTES = 8
+
+_VARIABLE_WIDTH = (StringType, BinaryType, ArrayType, MapType, StructType)
+
 
 def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
@@ -19,8 +31,49 @@ def estimated_bytes(df: DataFrame) -> int:
 
 def is_small(df: DataFrame) -> bool:
     """Whether ``df`` is within ``spark.sql.autoBroadcastJoinThreshold``."""
-    limit = df.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return estimated_bytes(df) <= limit
+    return estimated_bytes(df) <= _broadcast_limit(df.sparkSession)
+
+
+def fits_broadcast(lookup: DataFrame, keys: Sequence[str]) -> bool:
+    """Whether ``lookup`` is small both on disk and in memory.
+
+    Parquet stores a text or list that many rows repeat in next to no space. A small table with such
+    columns beside its ``keys`` is therefore read once, to add up their lengths.
+    """
+    if not is_small(lookup):
+        return False
+    values = (field.dataType for field in lookup.schema if field.name not in keys)
+    if not any(isinstance(kind, _VARIABLE_WIDTH) for kind in values):
+        return True
+    return decoded_bytes(lookup) <= BROADCAST_EXPANSION * _broadcast_limit(lookup.sparkSession)
+
+
+def decoded_bytes(df: DataFrame) -> int:
+    """About what the rows of ``df`` take in memory, from one pass over them."""
+    return df.agg(F.sum(_value_bytes(F.struct("*"), df.schema))).first()[0] or 0
+
+
+def _value_bytes(value: Column, kind: DataType) -> Column:
+    zero = F.lit(0).cast("long")
+    match kind:
+        case StringType() | BinaryType():
+            content = F.octet_length(value)
+        case ArrayType(elementType=element) if isinstance(element, _VARIABLE_WIDTH):
+            content = F.aggregate(value, zero, lambda total, x: total + _value_bytes(x, element))
+        case ArrayType():
+            content = F.array_size(value).cast("long") * SLOT_BYTES
+        case MapType():
+            keys = _value_bytes(F.map_keys(value), ArrayType(kind.keyType))
+            content = keys + _value_bytes(F.map_values(value), ArrayType(kind.valueType))
+        case StructType():
+            content = sum((_value_bytes(value[field.name], field.dataType) for field in kind), zero)
+        case _:
+            content = zero
+    return SLOT_BYTES + F.coalesce(content, zero)
+
+
+def _broadcast_limit(spark: SparkSession) -> int:
+    return spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
 
 
 def measured(df: DataFrame) -> DataFrame:
