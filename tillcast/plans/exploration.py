@@ -17,8 +17,8 @@ from tillcast.columns import (
     VALIDATION,
 )
 from tillcast.functions.calendar import block_month, block_of
-from tillcast.operators.dimensions import in_forecast_scope
-from tillcast.operators.monthly import MONTH_STATS
+from tillcast.operators.dimensions import in_forecast_scope, scoped_totals
+from tillcast.operators.monthly import MONTH_STATS, as_monthly_stats
 from tillcast.operators.profile import (
     box_stats,
     breakdown,
@@ -26,7 +26,7 @@ from tillcast.operators.profile import (
     describe_values,
     joint_histograms,
 )
-from tillcast.operators.quantiles import stack_values
+from tillcast.operators.quantiles import COLUMN_NAME, stack_values
 from tillcast.operators.screening import has_positive_totals, is_within_limits, verdict
 from tillcast.operators.sketches import approx_describe, estimate_grid_size
 from tillcast.operators.stacking import tally
@@ -37,7 +37,8 @@ from tillcast.plans.rolling_features import (
     scoped_months,
     selling_months,
 )
-from tillcast.sources.tables import read_table, read_tables
+from tillcast.sources.scratch import materialize
+from tillcast.sources.tables import read_table, read_tables, report_table
 from tillcast.timeline import FORECAST_BLOCK
 
 
@@ -116,6 +117,27 @@ def monthly_stage_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return describe(staged, MONTH_STATS, ["stage"])
 
 
+def full_panel_profile(
+    spark: SparkSession, data_dir: str, *, forecast_block: int = FORECAST_BLOCK
+) -> DataFrame:
+    """Describe the monthly statistics of the gap-free panel, to see how far zeros dominate them.
+
+    The panel is never built: its cells without sales enter as a single zero, weighted by their
+    number, so the work follows the sales and not shops times items.
+    """
+    totals = scoped_totals(*read_tables(spark, data_dir, *INPUT_TABLES))
+    monthly = materialize(as_monthly_stats(totals))
+    shops, items = (monthly.select(key).distinct().count() for key in (SHOP, ITEM))
+    sold = monthly.where(F.col(BLOCK).between(0, forecast_block - 1)).fillna(0)
+    silent_cells = forecast_block * shops * items - sold.count()
+    zeros = report_table(
+        spark,
+        [(column, 0.0, silent_cells) for column in MONTH_STATS if silent_cells],
+        f"{COLUMN_NAME} string, value double, weight bigint",
+    )
+    return describe_values(stack_values(sold, MONTH_STATS).unionByName(zeros), MONTH_STATS)
+
+
 def split_row_counts(
     spark: SparkSession, data_dir: str, *, forecast_block: int = FORECAST_BLOCK
 ) -> DataFrame:

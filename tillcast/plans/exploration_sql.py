@@ -1,5 +1,6 @@
 """The results of ``exploration`` in plain DuckDB SQL, which the tests compare them with."""
 
+from tillcast.plans.panels_sql import FULL_MONTH_PANEL
 from tillcast.plans.records_sql import SALES_IN_FORECAST_SCOPE
 from tillcast.plans.rolling_features_sql import (
     ROLLING_WINDOW_FEATURES,
@@ -87,6 +88,14 @@ FROM staged UNPIVOT INCLUDE NULLS (
 GROUP BY ALL
 """
 
+FULL_PANEL_PROFILE = " UNION ALL ".join(
+    f"""
+SELECT '{column}' AS column_name, {SUMMARY_STATISTICS}
+FROM (SELECT {column}::DOUBLE AS value FROM ({FULL_MONTH_PANEL}))
+"""
+    for column in "item_price mean_item_price item_cnt mean_item_cnt transactions".split()
+)
+
 SPLIT_ROW_COUNTS = f"""
 WITH series AS ({ROLLING_WINDOW_FEATURES}),
 labelled AS (FROM series WHERE item_cnt_month IS NOT NULL),
