@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tillcast.columns import CATEGORY, CELL, ITEM, SHOP
 from tillcast.operators.joins import attach, salted_join
 from tillcast.operators.monthly import sum_sales
-from tillcast.operators.sizing import is_small, measured
+from tillcast.operators.sizing import fits_broadcast, is_small, measured
 from tillcast.sources.scratch import materialize
 
 
@@ -21,7 +21,7 @@ def denormalize(
 ) -> DataFrame:
     """Add item, category and shop details. Rows with unlisted ids stay, with null details."""
     catalogue = attach(products, categories, [CATEGORY], stored=True)
-    if is_small(products):
+    if fits_broadcast(products, [ITEM]):
         with_items = rows.join(F.broadcast(catalogue), ITEM, "left")
     else:
         with_items = salted_join(rows, catalogue, [ITEM], "left")
