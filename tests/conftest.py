@@ -4,7 +4,9 @@ from contextlib import ExitStack
 import pytest
 
 from tests.datasets import awkward_tables, write_tables
+from tests.planted import planted_table
 from tests.settings import NOTHING_IS_SMALL, configured
+from tillcast.models import binned, training_set
 from tillcast.session import create_session
 
 
@@ -37,6 +39,24 @@ def awkward_dir(tmp_path_factory):
     return write_tables(tmp_path_factory.mktemp("awkward"), awkward_tables())
 
 
+@pytest.fixture(scope="session")
+def planted(spark):
+    return planted_table(spark)
+
+
+@pytest.fixture
+def without_vectors(monkeypatch):
+    """Fail if a fit shuffles and caches its rows as MLlib vectors."""
+    monkeypatch.delattr(training_set.TrainingSet, "vectors")
+
+
+@pytest.fixture
+def always_binned(monkeypatch, without_vectors):
+    """Grow trees as on a large table, in several tasks."""
+    monkeypatch.setattr(training_set, "MLLIB_ROWS", 0)
+    monkeypatch.setattr(binned, "LEAST_TASK_ROWS", 200)
+
+
 @pytest.fixture
 def configure(spark):
     """Change Spark settings for one test."""
