@@ -62,3 +62,10 @@ def test_bins_keep_few_values_apart_and_share_many_evenly():
     assert list(bin_edges(np.array([0.0] * 999 + [1, 5, np.nan]))) == [0.5, 3]
     values = np.arange(BINS * 100.0) ** 2
     assert list(np.bincount(np.searchsorted(bin_edges(values), values))) == [100] * BINS
+
+
+def test_importances_are_shares_of_the_drop_in_error(planted, always_binned):
+    """The step explains a variance of 4, the slope one of 0.75."""
+    shares = fit_model(RandomForest(trees=5, max_depth=3), planted, INPUTS).importances()
+    assert shares == pytest.approx([4 / 4.75, 0.75 / 4.75, 0, 0], abs=0.04)
+    assert sum(shares) == pytest.approx(1) and shares[-1] == 0
