@@ -69,3 +69,10 @@ def test_importances_are_shares_of_the_drop_in_error(planted, always_binned):
     shares = fit_model(RandomForest(trees=5, max_depth=3), planted, INPUTS).importances()
     assert shares == pytest.approx([4 / 4.75, 0.75 / 4.75, 0, 0], abs=0.04)
     assert sum(shares) == pytest.approx(1) and shares[-1] == 0
+
+
+def test_scoring_keeps_every_row_and_builds_no_vectors(planted, always_binned, capsys):
+    scored = fit_model(RandomForest(trees=2, max_depth=2), planted, INPUTS).predict(planted)
+    scored.explain()
+    assert "array(" not in capsys.readouterr().out
+    assert rows_of(scored, "id", "label") == rows_of(planted, "id", "label")
