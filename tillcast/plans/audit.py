@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tillcast.columns import BLOCK, CATEGORY, CELL, DATE, ITEM, PAIR, PRICE, REQUEST, SHOP
 from tillcast.operators.joins import attach
+from tillcast.operators.sizing import spread_for_grouping
 from tillcast.operators.stacking import tally, union_all
 from tillcast.sources.scratch import materialize
 from tillcast.sources.tables import read_tables
@@ -18,6 +19,7 @@ def input_integrity_audit(
     sales, requests, products, categories, shops = read_tables(
         spark, data_dir, "daily_sales", "forecast_requests", "products", "item_categories", "shops"
     )
+    sales, requests = (spread_for_grouping(table, *PAIR) for table in (sales, requests))
     catalogue = _with_listed(products.select(CATEGORY), categories, CATEGORY)
     unlisted_category = F.count_if(F.col(f"{CATEGORY}_listed").isNull())
     requested_pairs = requests.groupBy(PAIR).agg(
