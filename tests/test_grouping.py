@@ -28,3 +28,13 @@ def test_the_rows_of_a_task_do_not_grow_with_the_table(spark, count):
 def test_the_audit_of_spread_tables_counts_every_fault(spark, awkward_dir):
     result = audit.input_integrity_audit(spark, awkward_dir)
     assert_matches_sql(result, audit_sql.INPUT_INTEGRITY_AUDIT, awkward_dir)
+
+
+def test_distinct_records_are_spread_before_they_are_grouped(spark, awkward_dir, capsys):
+    result = records.distinct_sales_records(spark, awkward_dir)
+    result.explain()
+    _, before_grouping = capsys.readouterr().out.split("Exchange")
+    tasks = int(re.search(r"(\d+)\), REPARTITION", before_grouping)[1])
+    assert "Aggregate" not in before_grouping
+    assert tasks >= math.ceil(read_table(spark, awkward_dir, "daily_sales").count() / ROWS_PER_TASK)
+    assert_matches_sql(result, records_sql.DISTINCT_SALES_RECORDS, awkward_dir)

@@ -7,6 +7,7 @@ from tillcast.columns import ITEM, PRICE, SALE
 from tillcast.operators.dimensions import denormalize, in_forecast_scope
 from tillcast.operators.impute import fill_approx_group_median
 from tillcast.operators.ordering import first_rows, number_rows
+from tillcast.operators.sizing import spread_for_grouping
 from tillcast.sources.scratch import job_folder
 from tillcast.sources.tables import read_table, read_tables
 from tillcast.sources.versions import Versions
@@ -26,7 +27,7 @@ def sales_in_forecast_scope(spark: SparkSession, data_dir: str) -> DataFrame:
 def distinct_sales_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """List each distinct record once, with its number of copies."""
     sales = read_table(spark, data_dir, "daily_sales")
-    return sales.groupBy(SALE).agg(F.count("*").alias("copies"))
+    return spread_for_grouping(sales, *SALE).groupBy(SALE).agg(F.count("*").alias("copies"))
 
 
 def approx_item_price_fill(spark: SparkSession, data_dir: str) -> DataFrame:
