@@ -16,7 +16,7 @@ from tillcast.models.training_set import TrainingSet
 
 
 def test_a_large_table_is_fitted_without_laying_out_vectors(spark, without_vectors):
-    table = spark.range(120_000).selectExpr("id", "'train' AS split", "id % 7 AS a", "a AS label")
+    table = spark.range(260_000).selectExpr("id", "'train' AS split", "id % 7 AS a", "a AS label")
     model = fit_model(RandomForest(trees=2, max_depth=3), table, ["a"])
     assert split_errors(model, table).train_rmse == 0
 
@@ -76,3 +76,9 @@ def test_scoring_keeps_every_row_and_builds_no_vectors(planted, always_binned, c
     scored.explain()
     assert "array(" not in capsys.readouterr().out
     assert rows_of(scored, "id", "label") == rows_of(planted, "id", "label")
+
+
+@pytest.mark.parametrize("frequent, first_edge", [(0, 0.5), (99, 68.5)])
+def test_a_frequent_value_takes_one_bin_and_leaves_the_rest_to_others(frequent, first_edge):
+    values = np.append(np.full(100_000, frequent), np.arange(100.0))
+    assert list(bin_edges(values)) == list(first_edge + np.arange(BINS - 1))
