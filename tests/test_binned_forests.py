@@ -9,6 +9,7 @@ from tillcast.models import growth
 from tillcast.models.binned import BINS, bin_edges
 from tillcast.models.fitted import TreeModel
 from tillcast.models.forest import Forest
+from tillcast.models.nodes import TreeNode
 from tillcast.models.presets import RandomForest
 from tillcast.models.registry import ModelStore
 from tillcast.models.training import fit_model, split_errors
@@ -82,3 +83,33 @@ def test_scoring_keeps_every_row_and_builds_no_vectors(planted, always_binned, c
 def test_a_frequent_value_takes_one_bin_and_leaves_the_rest_to_others(frequent, first_edge):
     values = np.append(np.full(100_000, frequent), np.arange(100.0))
     assert list(bin_edges(values)) == list(first_edge + np.arange(BINS - 1))
+
+
+def stumps(inputs: list[str], edges: list[float]) -> TreeModel:
+    """A model that adds an input's number, counted from 1, for each edge that it is above."""
+    roots = [
+        TreeNode(2, 1.0, (TreeNode(1), TreeNode(1, value=no + 1.0)), input_no=no, last_bin=last_bin)
+        for no in range(len(inputs))
+        for last_bin in range(len(edges))
+    ]
+    return TreeModel(inputs, [Forest.of(roots, [np.array(edges)] * len(inputs))], [1.0])
+
+
+def test_scoring_sends_eight_inputs_in_one_column(spark):
+    inputs = {f"x{no}": f"(id * {no + 1}) % 40 - 5 AS x{no}" for no in range(9)}
+    edges = list(np.arange(BINS - 1) - 2.0)
+    scored = stumps(list(inputs), edges).predict(spark.range(50).selectExpr(*inputs.values()))
+    for *values, prediction in scored.collect():
+        assert prediction == np.searchsorted(edges, values) @ np.arange(1, 10)
+    step = scored._jdf.queryExecution().optimizedPlan()
+    while step.nodeName() != "ArrowEvalPython":
+        step = step.child()
+    assert step.udfs().head().children().size() == 2
+
+
+@pytest.mark.parametrize("edges", [[-2.5, -1.0], [-1.0, 0.0, 0.1 + 0.2], [1e-7, 1e22]])
+def test_scoring_is_exact_at_thresholds_and_takes_null_as_zero(spark, edges):
+    values = [None, np.nan, np.inf, -np.inf, -0.0, *edges, *np.nextafter(edges, np.inf).tolist()]
+    table = spark.createDataFrame([(value,) for value in values], "x double")
+    scored = [row.prediction for row in stumps(["x"], edges).predict(table).collect()]
+    assert scored == list(np.searchsorted(edges, [value or 0.0 for value in values]))
