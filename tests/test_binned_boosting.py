@@ -6,6 +6,7 @@ import pytest
 
 from tests.comparing import rows_of
 from tests.planted import INPUTS
+from tillcast.models import growth
 from tillcast.models.presets import BoostedTrees
 from tillcast.models.training import fit_model, split_errors
 from tillcast.models.tuning import search_grid
@@ -40,3 +41,24 @@ def test_every_grid_row_equals_a_separate_fit(planted):
     for settings, error in results:
         separate = fit_model(settings, planted, INPUTS)
         assert error == pytest.approx(split_errors(separate, planted).validation_rmse)
+
+
+def test_one_pass_serves_a_level_of_all_combinations(planted, monkeypatch):
+    passes, count = [], growth._histograms
+
+    def recording(*arguments):
+        passes.append(found := count(*arguments))
+        return found
+
+    monkeypatch.setattr(growth, "_histograms", recording)
+    grid = {
+        "min_child_weight": (1,),
+        "subsample": (0.6, 1.0),
+        "learning_rate": (0.3, 0.8),
+        "max_depth": (3,),
+    }
+    results = search_grid(planted, INPUTS, rounds=2, grid=grid)
+    assert len(passes) == 2 * 3 and len({error for _, error in results}) == 4
+    for settings, error in results:
+        separate = fit_model(settings, planted, INPUTS)
+        assert error == pytest.approx(split_errors(separate, planted).validation_rmse)
