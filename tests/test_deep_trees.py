@@ -1,10 +1,13 @@
 """Deep randomised trees on tables too large for MLlib."""
 
+import numpy as np
 import pytest
 
 from tests.planted import INPUTS, best_tree_predictions, predictions
 from tillcast.models import deep_trees
+from tillcast.models.bundles import BINS
 from tillcast.models.fitted import TreeModel
+from tillcast.models.growth import TreeRecipe, as_cells
 from tillcast.models.presets import ExtraTrees
 from tillcast.models.training import fit_model, split_errors
 from tillcast.models.training_set import TrainingSet
@@ -33,3 +36,24 @@ def test_deep_trees_differ_hold_all_rows_and_ignore_the_layout(planted, monkeypa
     monkeypatch.setattr(deep_trees, "SHUFFLED_ROWS", 1800)
     again = fit_model(settings, planted.repartition(5), INPUTS)
     assert predictions(again, planted) == predictions(model, planted)
+
+
+def test_large_nodes_are_subtracted_instead_of_counted_and_give_the_same_tree(monkeypatch):
+    rng = np.random.default_rng(4)
+    bins = rng.integers(BINS, size=(20_000, 9), dtype=np.uint8)
+    cells = as_cells(rng.poisson(bins[:, 0] / 40 + (bins[:, 1] > 25)) / 3, 2.0**-20)
+    edges, recipe = np.tile(np.arange(BINS) + 0.5, (9, 1)), TreeRecipe(0, 0, 12, input_share=1 / 3)
+    counted, count = [], deep_trees._level_splits
+
+    def recording(bins, cells, rows, *nodes):
+        counted[-1] += len(rows)
+        return count(bins, cells, rows, *nodes)
+
+    def grown(subtracted_rows: int) -> list[bytes]:
+        counted.append(0)
+        monkeypatch.setattr(deep_trees, "SUBTRACTED_ROWS", subtracted_rows)
+        return [part.tobytes() for part in deep_trees._grow_branch(bins, cells, edges, recipe, 1)]
+
+    monkeypatch.setattr(deep_trees, "_level_splits", recording)
+    assert grown(100) == grown(len(cells))
+    assert counted[0] < counted[1] / 3
