@@ -62,3 +62,11 @@ def test_one_pass_serves_a_level_of_all_combinations(planted, monkeypatch):
     for settings, error in results:
         separate = fit_model(settings, planted, INPUTS)
         assert error == pytest.approx(split_errors(separate, planted).validation_rmse)
+
+
+def test_an_unshrunk_first_tree_needs_no_vectors_either(spark):
+    records = [("train", a, b, 10.0 * a + b) for a in (0, 1) for b in (0, 1)]
+    table = report_table(spark, records, "split string, a int, b int, label double")
+    model = fit_model(dataclasses.replace(STUMPS, from_mean=False), table, ["a", "b"])
+    scored = rows_of(model.predict(table), "label", "prediction")
+    assert [prediction for _, prediction in scored] == pytest.approx([0.35, 0.65, 10.35, 10.65])
