@@ -6,7 +6,9 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from tillcast.operators import grid
+from tillcast.functions.demand import rmse
+from tillcast.models.least_squares import fit_least_squares, linear_error
+from tillcast.operators import grid, panel
 from tillcast.operators.panel import Panel
 from tillcast.plans.lag_features import lag_training_features
 from tillcast.plans.lag_forecast import LagJob
@@ -68,3 +70,16 @@ def test_the_checkpoint_holds_all_rows_in_far_fewer_values(spark, tmp_path):
         for column in group["columns"]
     )
     assert 0 < values < stored.count() * len(stored.columns) / 3
+
+
+def test_a_linear_model_is_fitted_and_judged_on_nested_cells(either_size, gappy_grid, monkeypatch):
+    monkeypatch.setattr(panel, "ITEMS_AT_ONCE", 3)
+    monkeypatch.delattr(Panel, "rows")
+    wanted = (1, 2), F.col("date_block_num") > 0, FILLS
+    nested, plain = gappy_grid.nest(*wanted), gappy_grid.expand(*wanted)
+    inputs = [name for name in plain.columns if name != "units"]
+    model, expected = (fit_least_squares(rows, inputs, "units") for rows in (nested, plain))
+    assert model.weights == pytest.approx(expected.weights, abs=1e-9)
+    error = expected.predict(plain).agg(rmse(F.col("prediction"), F.col("units"))).first()[0]
+    assert linear_error(model, nested, "units") == pytest.approx(error, rel=1e-9)
+    assert linear_error(model, nested.where(F.col("date_block_num") > 9), "units") is None
