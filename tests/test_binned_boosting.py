@@ -9,6 +9,7 @@ from tests.planted import INPUTS
 from tillcast.models import growth
 from tillcast.models.presets import BoostedTrees
 from tillcast.models.training import fit_model, split_errors
+from tillcast.models.training_set import TrainingSet
 from tillcast.models.tuning import search_grid
 from tillcast.sources.tables import report_table
 
@@ -70,3 +71,20 @@ def test_an_unshrunk_first_tree_needs_no_vectors_either(spark):
     model = fit_model(dataclasses.replace(STUMPS, from_mean=False), table, ["a", "b"])
     scored = rows_of(model.predict(table), "label", "prediction")
     assert [prediction for _, prediction in scored] == pytest.approx([0.35, 0.65, 10.35, 10.65])
+
+
+@pytest.mark.parametrize("subsample, first_read", [(0.5, range(250, 350)), (1e-9, [0])])
+def test_the_levels_of_a_round_read_only_its_sample(planted, monkeypatch, subsample, first_read):
+    """A round whose sample is empty falls back on all 600 rows."""
+    read, count = [], growth._histograms
+
+    def recording(rows, *arguments):
+        read.append(rows.blocks.map(lambda block: len(block[1])).sum())
+        return count(rows, *arguments)
+
+    settings = BoostedTrees(max_depth=3, min_child_weight=5, subsample=subsample)
+    with TrainingSet(planted, INPUTS) as data:
+        [expected] = growth.grow_trees(data.binned(), [settings.recipe(1)])
+        monkeypatch.setattr(growth, "_histograms", recording)
+        assert settings.grow(data.binned(), 1) == expected
+    assert read[0] in first_read and set(read[1:]) == {read[0] or 600}
