@@ -51,6 +51,10 @@ def test_encoding_by_word_gives_the_ids_of_whole_texts(encoders, texts):
     assert_encoded_plainly(encoders, texts)
 
 
+def test_white_space_at_the_end_of_a_text_ignores_the_next_text(encoders):
+    assert_encoded_plainly(encoders, ["\n\n", "a", "b\n", "\n", "c"])
+
+
 def test_forgetting_words_changes_no_ids(encoders, monkeypatch):
     monkeypatch.setattr(tokenizing, "MEMORY_BYTES", 2000)
     rng = random.Random(0)

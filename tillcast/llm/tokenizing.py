@@ -50,7 +50,7 @@ class TextEncoder:
             encoded = self._encode_each(_strings(content, bounds))
             offsets = encoded.offsets.to_numpy()
         else:
-            cut_here = _word_starts(content)
+            cut_here = _word_starts(content, bounds)
             cut_here[bounds] = True
             cuts = np.flatnonzero(cut_here)
             words = _strings(content, cuts).dictionary_encode()
@@ -75,7 +75,7 @@ class TextEncoder:
     def _encode_words(self, words: pa.Array) -> pa.Array:
         """Many words go into one string, and their ids are told apart by the bytes they cover."""
         content, bounds = utf8_bytes(words)
-        begins_string = ~_word_starts(content)[bounds]
+        begins_string = ~_word_starts(content, bounds)[bounds]
         begins_string[::WORDS_PER_STRING] = True
         ids = self._encode_each(_strings(content, bounds[begins_string])).flatten()
         bytes_before = np.append(0, np.cumsum(self.token_bytes[ids.to_numpy()]))
@@ -91,11 +91,12 @@ class TextEncoder:
         return pa.concat_arrays(parts)
 
 
-def _word_starts(content: np.ndarray) -> np.ndarray:
-    """For each position and the end: is it white space that something visible follows?"""
+def _word_starts(content: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """By position, with the end: is it white space that something visible follows in its text?"""
     low = np.flatnonzero(content[:-1] <= 0x20)
     starts = np.zeros(len(content) + 1, bool)
     starts[low] = IS_SPACE[content[low]] & BEGINS_VISIBLE[content[low + 1]]
+    starts[bounds - 1] = False
     return starts
 
 
